@@ -12,3 +12,11 @@ and Spark distributes the whole chain.
 from lexiflow.session import checkpoint_root, new_scratch_dir, read_table
 
 __all__ = ["checkpoint_root", "new_scratch_dir", "read_table"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's pandas UDF code to Python workers by value, so executors
+# need no installed copy of lexiflow.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
