@@ -39,3 +39,31 @@ def row_number_by(df: DataFrame, by: list[str], order: list[Column | str], out:
     return ranked.withColumn(out, F.col("_offset") + F.col("_local") - F.col("_first")).drop(
         "_mid", "_pid", "_local", "_offset", "_first"
     )
+
+
+def running_totals(df: DataFrame, by: list[str], order: list[Column | str], values: list[str]) -> DataFrame:
+    """Add ``cum_<v>``: the sum of ``v`` over rows up to and including this one in ``order``.
+
+    Same layout as :func:`row_number_by`: a range-partitioned, checkpointed
+    sort; running sums inside each partition (a window keyed by the partition
+    number, whose groups are single partitions) plus per-partition totals of
+    earlier partitions, joined by broadcast.
+    """
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    keyed = df.repartitionByRange(*[F.col(c) for c in by], *order_cols).sortWithinPartitions(
+        *[F.col(c) for c in by], *order_cols
+    )
+    keyed = materialize(keyed.withColumn("_mid", F.monotonically_increasing_id()))
+    keyed = keyed.withColumn("_pid", F.shiftright("_mid", _LOW_BITS))
+    totals = keyed.groupBy(*by, "_pid").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    earlier = Window.partitionBy(*[F.col(c) for c in by]).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *by, "_pid", *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in values]
+    )
+    local = Window.partitionBy("_pid", *by).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    with_local = keyed.select("*", *[F.sum(v).over(local).alias(f"_l_{v}") for v in values])
+    joined = with_local.join(F.broadcast(offsets), on=[*by, "_pid"])
+    out = joined.select(
+        *[c for c in df.columns], *[(F.col(f"_o_{v}") + F.col(f"_l_{v}")).alias(f"cum_{v}") for v in values]
+    )
+    return out
