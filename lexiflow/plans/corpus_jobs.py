@@ -209,3 +209,66 @@ def token_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     n_tokens, n_types = CS.token_type_counts(F.col("tokens"))
     return toks.select("path", n_tokens.alias("n_tokens"), n_types.alias("n_types"))
 
+
+
+# --- reference SQL ---------------------------------------------------------------
+# Plain-SQL statements of some jobs above, over the tables registered as views
+# under their own names.  Tests run them in an independent SQL engine and
+# compare the results with the Spark jobs.
+
+CURRENT_DOCUMENTS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY arrived_at DESC, file_id DESC) AS rn
+  FROM corpus_files
+), decoded AS (
+  SELECT *, try(decode(content)) AS raw FROM ranked WHERE rn = 1
+)
+SELECT path, file_id, root, corpus, lang, folder, file_name,
+       CASE WHEN root = 'labelled' THEN folder END AS label_name,
+       CASE WHEN starts_with(raw, chr(65279)) THEN substr(raw, 2) ELSE raw END AS text,
+       modified_at, arrived_at
+FROM decoded WHERE raw IS NOT NULL
+"""
+
+READ_LABELLED_CORPUS_SQL = f"""
+SELECT path, file_name, label_name, text FROM ({CURRENT_DOCUMENTS_SQL}) WHERE root = 'labelled'
+"""
+
+READ_DOCUMENTS_SQL = f"""
+SELECT path, file_name, text FROM ({CURRENT_DOCUMENTS_SQL}) WHERE root = 'incoming'
+"""
+
+QUARANTINE_REPORT_SQL = """
+WITH deliveries AS (
+  SELECT file_id, any_value(path) AS path, any_value(arrived_at) AS arrived_at, any_value(file_name) AS file_name,
+         any_value(size_bytes) AS size_bytes, bool_or(try(decode(content)) IS NULL) AS invalid, count(*) AS copies
+  FROM corpus_files GROUP BY file_id
+), flagged AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY arrived_at DESC, file_id DESC) AS rn FROM deliveries
+)
+SELECT file_id, path, 'invalid_utf8' AS reason FROM flagged WHERE invalid
+UNION ALL SELECT file_id, path, 'empty' FROM flagged WHERE size_bytes = 0
+UNION ALL SELECT file_id, path, 'hidden_name' FROM flagged WHERE starts_with(file_name, '_') OR starts_with(file_name, '.')
+UNION ALL SELECT file_id, path, 'redelivered' FROM flagged WHERE copies > 1
+UNION ALL SELECT file_id, path, 'superseded' FROM flagged WHERE rn > 1
+"""
+
+CLASS_INDEX_SQL = f"""
+WITH docs AS ({READ_LABELLED_CORPUS_SQL.replace("SELECT path, file_name, label_name, text", "SELECT corpus, label_name")}),
+classes AS (SELECT corpus, label_name, count(*) AS n_docs FROM docs GROUP BY corpus, label_name)
+SELECT corpus, label_name,
+       CAST(row_number() OVER (PARTITION BY corpus ORDER BY label_name) - 1 AS INTEGER) AS class_id,
+       n_docs, CAST(count(*) OVER (PARTITION BY corpus) AS INTEGER) AS n_classes
+FROM classes
+"""
+
+FILTER_CLASSES_SQL = f"""
+SELECT path, label_name FROM ({CURRENT_DOCUMENTS_SQL})
+WHERE root = 'labelled' AND corpus = 'forum' AND label_name IN ('bikes', 'ham radio', 'pets')
+"""
+
+DUPLICATE_TEXTS_SQL = f"""
+SELECT corpus, md5(text) AS text_md5, count(*) AS n_docs, count(DISTINCT label_name) AS n_classes
+FROM ({CURRENT_DOCUMENTS_SQL}) WHERE root = 'labelled'
+GROUP BY corpus, md5(text) HAVING count(*) >= 2
+"""

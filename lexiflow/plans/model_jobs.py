@@ -282,3 +282,18 @@ def fold_score_summary(
         )
     )
     return per_fold.unionByName(stats)
+
+
+# --- reference SQL ---------------------------------------------------------------
+
+DECODE_LABELS_SQL = """
+WITH ids AS (
+  SELECT DISTINCT model_id, class_id AS id FROM model_weights
+  UNION SELECT DISTINCT model_id, other_id FROM model_weights WHERE other_id IS NOT NULL
+)
+SELECT i.model_id, CAST(i.id AS INTEGER) AS class_id, coalesce(c.class_name, CAST(i.id AS VARCHAR)) AS label
+FROM ids i LEFT JOIN (SELECT DISTINCT model_id, class_id, class_name FROM model_classes) c
+  ON c.model_id = i.model_id AND c.class_id = i.id
+"""
+
+SAVED_WEIGHTS_SQL = "SELECT model_id, class_id, other_id, term, idf, coef FROM model_weights"

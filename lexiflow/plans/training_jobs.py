@@ -348,3 +348,20 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, corpus: str = "review
         tables = model_tables_of(spark, result.refit, int(split), outer + 1, corpus, lang, result.best[outer], True, result.class_names)
         _write_model(os.path.join(out_dir, "models", f"outer_fold={outer}"), tables)
     return _outer_summary(result)
+
+
+# --- reference SQL ---------------------------------------------------------------
+
+RANK_CANDIDATES_SQL = """
+WITH scores AS (
+  SELECT candidate_id, ((candidate_id * 37 + f * 11) % 101) / 100.0 AS score
+  FROM (SELECT DISTINCT candidate_id FROM grid_candidates WHERE grid = 'full'), range(3) t(f)
+), summary AS (
+  SELECT candidate_id, avg(score) AS mean_score, stddev_pop(score) AS std_score FROM scores GROUP BY candidate_id
+), ranked AS (
+  SELECT *, CAST(rank() OVER (ORDER BY mean_score DESC) AS INTEGER) AS rank FROM summary
+)
+SELECT candidate_id, mean_score, std_score, rank,
+       row_number() OVER (ORDER BY rank, candidate_id) = 1 AS is_best
+FROM ranked
+"""
