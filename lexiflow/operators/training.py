@@ -30,7 +30,7 @@ from lexiflow.session import materialize
 
 # Smoothing widths used while ranking candidates: enough to order them, far
 # cheaper than the exact fit used for a final model.
-SELECTION_SMOOTHING = (1.0, 0.1, 1e-2)
+SELECTION_SMOOTHING = (0.1, 1e-2)
 
 
 @dataclass(frozen=True)
@@ -259,12 +259,23 @@ def predict_held_out(spark: SparkSession, docs: DataFrame, plan: SplitPlan, fitt
     def score(batches):
         w, b, task_split = shipped.value
         for pdf in batches:
-            for split, idx, val, path in zip(pdf["split"], pdf["idx"], pdf["val"], pdf["path"]):
+            splits = pdf["split"].to_numpy(np.int64)
+            for split in np.unique(splits):
+                sub = pdf[splits == split]
                 cols = np.where(task_split == split)[0]
-                ids = np.asarray(idx, dtype=np.int64)
-                x = np.asarray(val, dtype=np.float64)
-                s = (x[:, None] * w[ids][:, cols]).sum(axis=0) + b[cols] if len(ids) else b[cols]
-                yield pd.DataFrame({"split": np.int32(split), "path": path, "task": cols.astype(np.int32), "score": s})
+                lengths = sub["idx"].map(len).to_numpy()
+                scores = np.tile(b[cols], (len(sub), 1))
+                if lengths.sum():
+                    rows_ = np.repeat(np.arange(len(sub)), lengths)
+                    ids = np.concatenate([np.asarray(a, dtype=np.int64) for a in sub["idx"]])
+                    vals = np.concatenate([np.asarray(a, dtype=np.float64) for a in sub["val"]])
+                    np.add.at(scores, rows_, vals[:, None] * w[ids][:, cols])
+                yield pd.DataFrame({
+                    "split": np.full(scores.size, split, dtype=np.int32),
+                    "path": np.repeat(sub["path"].to_numpy(), len(cols)),
+                    "task": np.tile(cols.astype(np.int32), len(sub)),
+                    "score": scores.ravel(),
+                })
 
     scored = rows.mapInPandas(score, SCORE_SCHEMA)
     meta = spark.createDataFrame(tasks[["task", "candidate_id", "class_id", "other_id"]].astype("int64")).select(
