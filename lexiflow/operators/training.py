@@ -31,6 +31,8 @@ from lexiflow.session import materialize
 # Smoothing widths used while ranking candidates: enough to order them, far
 # cheaper than the exact fit used for a final model.
 SELECTION_SMOOTHING = (0.1, 1e-2)
+# Iterations per smoothing stage while ranking candidates.
+SELECTION_MAX_ITER = 60
 
 
 @dataclass(frozen=True)
@@ -141,6 +143,7 @@ def fit_plan(
     plan: SplitPlan,
     resources: LanguageResources,
     smoothing: tuple[float, ...] = SELECTION_SMOOTHING,
+    max_iter: int = SELECTION_MAX_ITER,
 ) -> FittedSplits:
     """Fit vocabularies and every classifier of every split and candidate in one solver run.
 
@@ -217,7 +220,7 @@ def fit_plan(
     loss = "hinge" if plan.scheme == "ovo" else "squared_hinge"
     models = SVM.fit_linear_models(
         spark, rows, d, table, tasks.c.to_numpy(np.float64), loss, penalize_bias=(plan.scheme == "ovr"),
-        mask=mask, smoothing=smoothing,
+        mask=mask, smoothing=smoothing, max_iter=max_iter,
     )
     nz_t, nz_j = np.nonzero(models.w)
     coef_pd = pd.DataFrame({"term_id": nz_t.astype(np.int64), "task": nz_j.astype(np.int64), "coef": models.w[nz_t, nz_j]})

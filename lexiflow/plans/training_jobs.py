@@ -38,7 +38,7 @@ def _fit_single(
     docs, names = corpus_for_training(spark, data_dir, corpus)
     cand = TR.Candidate(0, None, 1.0, settings.ngram_lo, settings.ngram_hi, settings.stop_words, use_idf, c, class_weight)
     plan = TR.SplitPlan(_single_split(docs), {0: [cand]}, len(names), scheme, settings.stemmed)
-    return TR.fit_plan(spark, docs, plan, language_resources(spark, data_dir), SVM.HINGE_SMOOTHING), names
+    return TR.fit_plan(spark, docs, plan, language_resources(spark, data_dir), SVM.HINGE_SMOOTHING, 300), names
 
 
 def _coefficient_table(spark: SparkSession, fitted: TR.FittedSplits) -> DataFrame:
@@ -176,7 +176,7 @@ def nested_search(
     refit_groups = {(o, 0): [best[o]] for o in range(k_outer)}
     _, refit_cands, refit_keys = _plan_splits(refit_groups)
     refit_plan = TR.SplitPlan(_membership(spark, outer_rows, refit_keys), refit_cands, len(names), scheme, stemmed)
-    refit = TR.fit_plan(spark, docs, refit_plan, resources, (*TR.SELECTION_SMOOTHING, 1e-3))
+    refit = TR.fit_plan(spark, docs, refit_plan, resources, (*TR.SELECTION_SMOOTHING, 1e-3), 150)
     rkeys = spark.createDataFrame([(s, o) for s, (o, _) in refit_keys.items()], "split int, outer_fold int")
     outer_pred = TR.predict_held_out(spark, docs, refit_plan, refit, resources).join(F.broadcast(rkeys), on="split")
     return NestedResult(inner_scores, ranking, outer_pred.select("outer_fold", "path", "label_id", "prediction"), best, refit, names, score_name)
@@ -299,7 +299,7 @@ def final_model_fit(spark: SparkSession, data_dir: str, corpus: str = "reviews",
     best = cands[best_id]
     docs, names = corpus_for_training(spark, data_dir, corpus)
     plan = TR.SplitPlan(_single_split(docs), {0: [best]}, len(names), "ovo", True)
-    fitted = TR.fit_plan(spark, docs, plan, language_resources(spark, data_dir), SVM.HINGE_SMOOTHING)
+    fitted = TR.fit_plan(spark, docs, plan, language_resources(spark, data_dir), SVM.HINGE_SMOOTHING, 300)
     tables = model_tables_of(spark, fitted, 0, model_id, corpus, _corpus_lang(spark, data_dir, corpus), best, True, names)
     out_dir = out_dir or new_scratch_dir(spark, "final-model")
     _write_model(out_dir, tables)
