@@ -25,7 +25,7 @@ def corpus_for_training(spark: SparkSession, data_dir: str, corpus: str) -> tupl
     if len(classes) < 2:
         raise ValueError(f"corpus {corpus!r} has fewer than two classes")
     ids = docs.sparkSession.createDataFrame([(r["label_name"], int(r["class_id"])) for r in classes], "label_name string, label_id int")
-    return docs.join(F.broadcast(ids), on="label_name"), [r["label_name"] for r in classes]
+    return docs.join(F.broadcast(ids), on="label_name").persist(), [r["label_name"] for r in classes]
 
 
 def _single_split(docs: DataFrame) -> DataFrame:
@@ -365,3 +365,73 @@ SELECT candidate_id, mean_score, std_score, rank,
        row_number() OVER (ORDER BY rank, candidate_id) = 1 AS is_best
 FROM ranked
 """
+
+
+# --- model selection with caller-supplied stages ----------------------------------
+
+SCORE_METRICS = {
+    "accuracy": ("accuracy", None),
+    "f1_weighted": ("f1", None),
+    "precision_weighted": ("weightedPrecision", None),
+    "recall_weighted": ("weightedRecall", None),
+    "f1": ("fMeasureByLabel", 1.0),
+    "precision": ("precisionByLabel", 1.0),
+    "recall": ("recallByLabel", 1.0),
+}
+
+
+def default_stages():
+    """Built-in stages over ``text``: lower-case word tokens, counts, IDF, a linear SVM."""
+    from pyspark.ml.classification import LinearSVC
+    from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer
+
+    return [
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)[^\p{L}\p{Nd}]+", toLowercase=True),
+        CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=1 << 20),
+        IDF(inputCol="counts", outputCol="features"),
+        LinearSVC(featuresCol="features", labelCol="label", standardization=False, maxIter=50),
+    ]
+
+
+def custom_model_selection(
+    spark: SparkSession, data_dir: str, corpus: str = "reviews", stages=None, param_maps=None,
+    score_name: str | None = None, grid: str = "small", k: int = 3, seed: str = "0",
+) -> DataFrame:
+    """Select among a caller's pipeline settings by stratified k-fold cross-validation.
+
+    ``stages`` are ``pyspark.ml`` stages reading ``text`` and ``label``;
+    ``param_maps`` a list of parameter maps (default: the grid's costs as
+    regularization of the last stage, ``1 / (C * N)``).  ``score_name`` is one
+    of the selection menu (default ``f1`` for two classes, else
+    ``f1_weighted``).  Returns one row per parameter map with its mean fold
+    score and the flag of the chosen one.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator
+
+    docs, names = corpus_for_training(spark, data_dir, corpus)
+    folds = stratified_folds(docs.select("path", "label_name"), k=k, seed=seed).select("path", "fold")
+    data = docs.join(folds, on="path").select("text", F.col("label_id").cast("double").alias("label"), F.col("fold").cast("int"))
+    stages = stages or default_stages()
+    estimator = stages[-1]
+    if param_maps is None:
+        n = data.count()
+        costs = sorted({c.c for c in TR.load_grid(read_table(spark, data_dir, "grid_candidates"), grid)})
+        param_maps = [{estimator.regParam: 1.0 / (c * n)} for c in costs]
+    score_name = score_name or ("f1" if len(names) == 2 else "f1_weighted")
+    if score_name not in SCORE_METRICS:
+        raise ValueError(f"unknown score {score_name!r}; choose one of {sorted(SCORE_METRICS)}")
+    metric, label = SCORE_METRICS[score_name]
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric)
+    if label is not None:
+        evaluator = evaluator.setMetricLabel(label)
+    cv = CrossValidator(estimator=Pipeline(stages=stages), estimatorParamMaps=param_maps, evaluator=evaluator,
+                        foldCol="fold", numFolds=k, parallelism=2, seed=0)
+    model = cv.fit(data)
+    best = max(range(len(model.avgMetrics)), key=lambda i: (model.avgMetrics[i], -i))
+    rows = [
+        (i, ", ".join(f"{p.name}={v}" for p, v in pm.items()), float(model.avgMetrics[i]), float(model.stdMetrics[i]) if model.stdMetrics else None, i == best, score_name)
+        for i, pm in enumerate(param_maps)
+    ]
+    return spark.createDataFrame(rows, "candidate int, params string, mean_score double, std_score double, is_best boolean, score_name string")
