@@ -95,7 +95,7 @@ def decode_ids(ids: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _decide(rule: str, scores: Column) -> Column:
+def decide(rule: str, scores: Column) -> Column:
     """Predicted class id from an array of ``(class_id, other_id, score)``."""
     if rule == "sign":
         first = F.element_at(scores, 1)
@@ -155,4 +155,4 @@ def score_documents(
         ),
     )
     scored = with_dots.withColumn("scores", scores)
-    return scored.withColumn("class_id", _decide(model.rule, F.col("scores")).cast("int")).drop("classifiers", "dots")
+    return scored.withColumn("class_id", decide(model.rule, F.col("scores")).cast("int")).drop("classifiers", "dots")

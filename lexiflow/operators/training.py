@@ -25,7 +25,7 @@ from lexiflow.operators import features as FE
 from lexiflow.operators import svm as SVM
 from lexiflow.operators.analysis import AnalysisSettings, LanguageResources, analyze
 from lexiflow.operators.ranking import row_number_by
-from lexiflow.operators.scoring import _decide
+from lexiflow.operators.scoring import decide
 from lexiflow.session import materialize
 
 # Smoothing widths used while ranking candidates: enough to order them, far
@@ -289,7 +289,7 @@ def predict_held_out(spark: SparkSession, docs: DataFrame, plan: SplitPlan, fitt
     grouped = joined.groupBy("split", "candidate_id", "path").agg(
         F.array_sort(F.collect_list(F.struct("class_id", "other_id", "score"))).alias("scores")
     )
-    decided = grouped.withColumn("prediction", _decide(fitted.rule, F.col("scores")).cast("int")).drop("scores")
+    decided = grouped.withColumn("prediction", decide(fitted.rule, F.col("scores")).cast("int")).drop("scores")
     return decided.join(test_docs.select("split", "path", "label_id"), on=["split", "path"])
 
 
