@@ -48,17 +48,16 @@ class ChangeLog:
         """Write (or rewrite, on replay) the rows of one micro-batch."""
         rows.write.mode("overwrite").parquet(os.path.join(self.dir, f"batch={batch_id}"))
 
-    def read(self, before: int | None = None, schema: str | None = None) -> DataFrame | None:
-        """All committed rows (of batches before ``before``), with a ``batch`` column; None when empty."""
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """All committed rows (of batches before ``before``), with a ``batch`` column; None when empty.
+
+        One partitioned read of the whole log, pruned to committed batch folders.
+        """
         batches = [b for b in committed_batches(self.spark, self.dir) if before is None or b < before]
         if not batches:
             return None
-        paths = [os.path.join(self.dir, f"batch={b}") for b in batches]
-        frames = [self.spark.read.parquet(p).withColumn("batch", F.lit(b)) for p, b in zip(paths, batches)]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
-        return out
+        rows = self.spark.read.option("basePath", self.dir).parquet(self.dir)
+        return rows.filter(F.col("batch").isin(batches))
 
     def latest(self) -> DataFrame | None:
         """Latest row per path (latest ``arrived_at``, then largest ``file_id``)."""
