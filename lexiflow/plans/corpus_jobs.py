@@ -28,9 +28,14 @@ def language_resources(spark: SparkSession, data_dir: str) -> LanguageResources:
     return LanguageResources(read_table(spark, data_dir, "stems"), read_table(spark, data_dir, "stop_words"))
 
 
-def labelled(spark: SparkSession, data_dir: str, corpus: str | None) -> DataFrame:
-    """Current labelled documents of ``corpus`` (every corpus when None)."""
-    return C.read_labelled_corpus(corpus_files(spark, data_dir), corpus)
+def labelled(spark: SparkSession, data_dir: str, corpus: str | None, with_class: bool = True) -> DataFrame:
+    """Current labelled documents of ``corpus`` (every corpus when None).
+
+    Files directly under a labelled corpus folder have no class; they are left
+    out of training and class statistics unless ``with_class`` is False.
+    """
+    docs = C.read_labelled_corpus(corpus_files(spark, data_dir), corpus)
+    return docs.filter(F.col("label_name").isNotNull()) if with_class else docs
 
 
 def all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_labelled_corpus(spark: SparkSession, data_dir: str, corpus: str | None = None) -> DataFrame:
     """Path, file name, class (the folder as written) and text of each labelled document."""
-    return labelled(spark, data_dir, corpus).select("path", "file_name", "label_name", "text")
+    return labelled(spark, data_dir, corpus, with_class=False).select("path", "file_name", "label_name", "text")
 
 
 def read_documents(spark: SparkSession, data_dir: str, corpus: str | None = None) -> DataFrame:
@@ -255,7 +260,7 @@ UNION ALL SELECT file_id, path, 'superseded' FROM flagged WHERE rn > 1
 
 CLASS_INDEX_SQL = f"""
 WITH docs AS ({READ_LABELLED_CORPUS_SQL.replace("SELECT path, file_name, label_name, text", "SELECT corpus, label_name")}),
-classes AS (SELECT corpus, label_name, count(*) AS n_docs FROM docs GROUP BY corpus, label_name)
+classes AS (SELECT corpus, label_name, count(*) AS n_docs FROM docs WHERE label_name IS NOT NULL GROUP BY corpus, label_name)
 SELECT corpus, label_name,
        CAST(row_number() OVER (PARTITION BY corpus ORDER BY label_name) - 1 AS INTEGER) AS class_id,
        n_docs, CAST(count(*) OVER (PARTITION BY corpus) AS INTEGER) AS n_classes
@@ -269,6 +274,6 @@ WHERE root = 'labelled' AND corpus = 'forum' AND label_name IN ('bikes', 'ham ra
 
 DUPLICATE_TEXTS_SQL = f"""
 SELECT corpus, md5(text) AS text_md5, count(*) AS n_docs, count(DISTINCT label_name) AS n_classes
-FROM ({CURRENT_DOCUMENTS_SQL}) WHERE root = 'labelled'
+FROM ({CURRENT_DOCUMENTS_SQL}) WHERE root = 'labelled' AND label_name IS NOT NULL
 GROUP BY corpus, md5(text) HAVING count(*) >= 2
 """

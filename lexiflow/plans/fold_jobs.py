@@ -49,7 +49,8 @@ WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY path ORDER BY arrived_at DESC, file_id DESC) AS rn FROM corpus_files
 )
 SELECT path, folder AS label_name, file_name, try(decode(content)) AS raw
-FROM ranked WHERE rn = 1 AND root = 'labelled' AND corpus = 'reviews' AND try(decode(content)) IS NOT NULL
+FROM ranked WHERE rn = 1 AND root = 'labelled' AND corpus = 'reviews' AND folder IS NOT NULL
+  AND try(decode(content)) IS NOT NULL
 """
 
 STRATIFIED_FOLDS_SQL = f"""
