@@ -13,7 +13,7 @@ from lexiflow.operators import corpus_stats as CS
 from lexiflow.operators.analysis import AnalysisSettings, LanguageResources, analyze
 from lexiflow.operators.features import term_counts as count_terms
 from lexiflow.operators.folds import class_index as index_classes
-from lexiflow.session import read_table
+from lexiflow.session import new_scratch_dir, read_table
 from lexiflow.sources import corpus as C
 from lexiflow.sources.store import DocumentStore
 
@@ -70,12 +70,11 @@ def corpus_ingest_upsert(spark: SparkSession, data_dir: str, store_dir: str | No
 
 
 def quarantine_bad_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unusable or suspicious deliveries with a reason each; written as a table when ``out_dir`` is given."""
+    """Unusable or suspicious deliveries with a reason each, written as a table and read back."""
     report = C.quarantine_report(corpus_files(spark, data_dir))
-    if out_dir is not None:
-        report.write.mode("errorifexists").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return report
+    out_dir = out_dir or new_scratch_dir(spark, "quarantine")
+    report.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def filter_classes(

@@ -76,6 +76,8 @@ class DocumentStore:
         merged = current_state_of_states(combined)
         version = (self.latest_version() or 0) + 1
         merged.write.mode("overwrite").parquet(self._version_dir(version))
+        # The quarantine of this version (undecodable current deliveries) as its own table.
+        self.quarantine().write.mode("overwrite").parquet(os.path.join(self.root, "quarantine", f"v={version:09d}"))
         return version
 
     def documents(self) -> DataFrame:
