@@ -2,10 +2,11 @@
 
 Each merge reads the newest committed version, unions the new deliveries,
 keeps the latest delivery per path (latest ``arrived_at``, then largest
-``file_id``) and writes the result as the next version.  Spark's job commit
-writes ``_SUCCESS`` last, so a version without it is an interrupted write and
-is ignored; rerunning a merge over the same or a later input gives the table
-one run over all input would give.  Undecodable current deliveries stay in the
+``file_id``) and writes the result as the next version, in a new folder that
+no other write uses.  Spark's job commit writes ``_SUCCESS`` last, so a
+version without it is an interrupted write and is ignored; nothing is
+overwritten or deleted.  Rerunning a merge over the same or a later input
+gives the table one run over all input would give.  Undecodable current deliveries stay in the
 state (so an older valid copy cannot come back) but are exposed only through
 :meth:`DocumentStore.quarantine`.
 """
@@ -13,6 +14,7 @@ state (so an older valid copy cannot come back) but are exposed only through
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -28,19 +30,21 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers below ``root`` whose write committed (``_SUCCESS`` present)."""
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed version folders below ``root`` (``_SUCCESS`` present), by version number."""
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
-        return []
-    versions = []
+        return {}
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    versions: dict[int, str] = {}
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                versions.append(int(name[2:]))
-    return sorted(versions)
+        number = name[2:].split("-", 1)[0]
+        if name.startswith("v=") and number.isdigit() and fs.exists(path_cls(status.getPath(), "_SUCCESS")):
+            version = int(number)
+            if version not in versions or name > os.path.basename(versions[version]):
+                versions[version] = os.path.join(root, name)
+    return versions
 
 
 class DocumentStore:
@@ -54,19 +58,19 @@ class DocumentStore:
     def open_or_new(cls, spark: SparkSession, root: str | None, label: str) -> "DocumentStore":
         return cls(spark, root or new_scratch_dir(spark, label))
 
-    def _version_dir(self, version: int) -> str:
-        return os.path.join(self.root, f"v={version:09d}")
+    def _new_version_dir(self, version: int) -> str:
+        return os.path.join(self.root, f"v={version:09d}-{uuid.uuid4().hex[:8]}")
 
     def latest_version(self) -> int | None:
         versions = committed_versions(self.spark, self.root)
-        return versions[-1] if versions else None
+        return max(versions) if versions else None
 
     def state(self) -> DataFrame | None:
         """Newest committed state (documents and quarantined paths), or None."""
-        version = self.latest_version()
-        if version is None:
+        versions = committed_versions(self.spark, self.root)
+        if not versions:
             return None
-        return self.spark.read.parquet(self._version_dir(version))
+        return self.spark.read.parquet(versions[max(versions)])
 
     def merge(self, files: DataFrame) -> int:
         """Merge raw deliveries into the table; returns the new version number."""
@@ -75,9 +79,11 @@ class DocumentStore:
         combined = incoming if previous is None else previous.select(*STATE_COLUMNS).unionByName(incoming)
         merged = current_state_of_states(combined)
         version = (self.latest_version() or 0) + 1
-        merged.write.mode("overwrite").parquet(self._version_dir(version))
+        folder = self._new_version_dir(version)
+        merged.write.mode("errorifexists").parquet(folder)
         # The quarantine of this version (undecodable current deliveries) as its own table.
-        self.quarantine().write.mode("overwrite").parquet(os.path.join(self.root, "quarantine", f"v={version:09d}"))
+        quarantine_dir = os.path.join(self.root, "quarantine", os.path.basename(folder))
+        self.quarantine().write.mode("errorifexists").parquet(quarantine_dir)
         return version
 
     def documents(self) -> DataFrame:
