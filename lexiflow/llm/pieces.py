@@ -75,12 +75,12 @@ class PieceCodec:
         ids: list[int] = []
         normal = self.model.normalize(text) if text else ""
         if not self.whole_words:
-            return [i for part in self.segments(normal) for i in part]
+            return self._joined(normal)
         known = self.known
         for word in _WORDS.findall(normal):
             found = known.get(word)
             if found is None:
-                found = tuple(i for part in self.segments(word) for i in part)
+                found = tuple(self._joined(word))
                 if len(word) <= 4 * self.longest:
                     if len(known) >= CACHED_WORDS:
                         known.clear()
@@ -88,6 +88,14 @@ class PieceCodec:
             ids += found
         return ids
 
+    def _joined(self, text: str) -> list[int]:
+        """All ids of ``text``; unknown characters in a row are one unknown piece, as within a part."""
+        ids: list[int] = []
+        for part in self.segments(text):
+            again = not self.bytes and ids and ids[-1] == self.unknown == part[0]
+            ids += part[1:] if again else part
+        return ids
+
     def segments(self, text: str) -> Iterator[list[int]]:
         """Ids of ``text`` in parts, each given out as soon as no later character can change it."""
         last_piece = self._last_merged if self.merges else self._last_scored
