@@ -32,7 +32,9 @@ FEATURES = ("strong_density", "strong_words", "strong_kinds", "mean_weight", "to
 #: Words that address the reader, in English, German, French, Spanish and Dutch.
 _ADDRESS = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu toi te ton ta tes vous votre vos tú ti tuyo usted ustedes vosotros jij je jou jouw jullie".split())
 _WORDS = re.compile(r"[^\W_]+")
-_DISGUISED = re.compile(r"[^\W\d_]+[@$!|*0134578]+[^\W\d_]+|\b(?:[^\W\d_][.\-*_ ]){3,}[^\W\d_]\b")
+#: Signs inside a word, as in "id1ot" or "i.d.i.o.t".
+_INNER_SIGNS = re.compile(r"(?<=[^\W\d_])[@$!|*0134578._\-]+(?=[^\W\d_])")
+_CAPITALS = bytes(range(65, 91))
 _PLAIN = str.maketrans("@$!|0134578", "asiloieastb")
 
 
@@ -74,28 +76,44 @@ def learn_lexicon(counts: DataFrame, sizes: dict[tuple[int, int], int], folds: I
     return {row.stem: row.weight for row in rows}
 
 
+def _weight(word: str, lexicon: dict[str, float]) -> float:
+    """Log odds of a word's stem; 0 for a word that marks nothing."""
+    return max(lexicon.get(word[:4], 0.0), lexicon.get(word[:5], 0.0))
+
+
+def _disguised_words(text: str) -> list[str]:
+    """Words with signs inside, with the signs removed or read as the letters they look like."""
+    tokens, end = [], 0
+    for sign in _INNER_SIGNS.finditer(text):
+        if sign.start() >= end:
+            start = max(text.rfind(" ", 0, sign.start()), text.rfind("\n", 0, sign.start())) + 1
+            stops = [stop for stop in (text.find(" ", sign.end()), text.find("\n", sign.end())) if stop >= 0]
+            end = min(stops, default=len(text))
+            tokens.append(re.sub(r"[.\-*_]", "", text[start:end].lower().translate(_PLAIN)))
+    return tokens
+
+
 def features_of(text: str | None, lexicon: dict[str, float]) -> tuple[float, ...]:
     """The values of FEATURES for one text; all zero for a null or empty one."""
     text = text or ""
     words = _WORDS.findall(text.lower())
     if not words:
         return (0.0,) * len(FEATURES)
-    weights = {word: max(lexicon.get(word[:length], 0.0) for length in STEM_LENGTHS) for word in set(words)}
-    disguised = _DISGUISED.findall(text) if len(text) != len(words) else []
-    revealed = [max(lexicon.get(word[:length], 0.0) for length in STEM_LENGTHS) for found in disguised for word in [re.sub(r"[.\-*_ ]", "", found.lower().translate(_PLAIN))]]
-    strong = [place for place, word in enumerate(words) if weights[word] > 0]
+    weights = {word: weight for word in set(words) if (weight := _weight(word, lexicon))}
+    strong = [place for place, word in enumerate(words) if word in weights] if weights else []
     addressed = sum(not _ADDRESS.isdisjoint(words[max(0, place - NEAR_WORDS) : place + NEAR_WORDS + 1]) for place in strong)
-    values = [weights[words[place]] for place in strong] + [weight for weight in revealed if weight > 0]
-    letters = len(text)
+    disguised = _disguised_words(text)
+    values = [weights[words[place]] for place in strong] + [weight for word in disguised if (weight := _weight(word, lexicon))]
+    octets = text.encode("utf-8", "replace")
     return (
         len(values) / len(words),
         float(len(values)),
-        float(len({words[place] for place in strong})),
+        float(len(weights)),
         sum(values) / len(words),
         max(values, default=0.0),
         addressed / len(words),
-        sum(map(str.isupper, text)) / letters,
-        (text.count("!") + text.count("?") + text.count("*")) / letters,
+        1 - len(octets.translate(None, _CAPITALS)) / len(octets),
+        (text.count("!") + text.count("?") + text.count("*")) / len(text),
         len(disguised) / len(words),
         float(np.log1p(len(words))),
     )
