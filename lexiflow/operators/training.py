@@ -19,7 +19,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from lexiflow.operators import features as FE
 from lexiflow.operators import svm as SVM
@@ -28,13 +27,6 @@ from lexiflow.operators.ranking import row_number_by
 from lexiflow.operators.scoring import decide
 from lexiflow.session import materialize
 
-# Smoothing widths used while ranking candidates: enough to order them, far
-# cheaper than the exact fit used for a final model.
-SELECTION_SMOOTHING = (0.1, 1e-2)
-# Iterations per smoothing stage while ranking candidates.
-SELECTION_MAX_ITER = 60
-
-
 @dataclass(frozen=True)
 class Candidate:
     """One point of a parameter grid."""
@@ -108,8 +100,7 @@ class FittedSplits:
     coefficients: DataFrame  # task, term, coef (non-zero)
     intercepts: pd.DataFrame  # task, b
     vocab: DataFrame  # split, term, df, idf
-    term_ids: DataFrame  # term, term_id
-    models: SVM.LinearModels
+    terms: DataFrame  # split, role, path, label_id, term, tf
     rule: str
 
 
@@ -137,18 +128,21 @@ def _split_params(spark: SparkSession, plan: SplitPlan) -> DataFrame:
     return spark.createDataFrame(rows, "split int, min_df double, use_idf boolean")
 
 
+def _scaled(terms: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Unit-length weights of the vocabulary's terms per split and document."""
+    weight = F.when(F.col("use_idf"), F.col("tf") * F.col("idf")).otherwise(F.col("tf").cast("double"))
+    return FE.l2_normalize(terms.join(vocab, on=["split", "term"]).withColumn("weight", weight), ["split", "path"])
+
+
 def fit_plan(
-    spark: SparkSession,
-    docs: DataFrame,
-    plan: SplitPlan,
-    resources: LanguageResources,
-    smoothing: tuple[float, ...] = SELECTION_SMOOTHING,
-    max_iter: int = SELECTION_MAX_ITER,
+    spark: SparkSession, docs: DataFrame, plan: SplitPlan, resources: LanguageResources, max_rows: int = SVM.MAX_ROWS
 ) -> FittedSplits:
-    """Fit vocabularies and every classifier of every split and candidate in one solver run.
+    """Fit vocabularies and every classifier of every split and candidate in one job.
 
     Candidates sharing a split must share its analysis setting, ``min_df``
     and ``use_idf``; they may differ in ``k``, ``c`` and ``class_weight``.
+    Classifiers train on at most ``max_rows`` documents of a split, vocabularies
+    and term scores on all of them.
     """
     terms = materialize(_split_terms(docs, plan, resources))
     train_docs = plan.membership.filter(F.col("role") == "train").join(docs.select("path", "label_id"), on="path")
@@ -163,18 +157,15 @@ def fit_plan(
     )
     vocab = materialize(vocab)
 
-    def scaled_of(rows: DataFrame) -> DataFrame:
-        kept = rows.join(vocab, on=["split", "term"])
-        weight = F.when(F.col("use_idf"), F.col("tf") * F.col("idf")).otherwise(F.col("tf").cast("double"))
-        return FE.l2_normalize(kept.withColumn("weight", weight), ["split", "path"])
-
-    scaled_train = scaled_of(train)
-    scores = FE.chi2_scores(scaled_train.select("split", "path", "label_id", "term", "weight"), train_docs, ["split"], "label_id")
-    ranks = row_number_by(scores, ["split"], [F.col("chi2").desc_nulls_last(), F.col("term").desc()], "rank")
-    term_ids = row_number_by(vocab.select("term").distinct(), [], ["term"], "term_id")
-    d = term_ids.count()
-    if d == 0:
+    if vocab.isEmpty():
         raise ValueError("empty vocabulary: no training split has any term")
+    weighted = _scaled(train, vocab).select("split", "path", "label_id", "term", "weight")
+    if any(cand.k is not None for cands in plan.candidates.values() for cand in cands):
+        scores = FE.chi2_scores(weighted, train_docs, ["split"], "label_id")
+        ranks = row_number_by(scores, ["split"], [F.col("chi2").desc_nulls_last(), F.col("term").desc()], "rank")
+        weighted = weighted.join(ranks.select("split", "term", "rank"), on=["split", "term"])
+    else:
+        weighted = weighted.withColumn("rank", F.lit(0))
 
     tasks_rows = []
     classifiers = plan.classifiers()
@@ -194,103 +185,52 @@ def fit_plan(
             total, k = part.n.sum(), len(part)
             for _, r in part.iterrows():
                 class_weight[row, int(r.label_id)] = total / (k * r.n)
-    table = SVM.TaskTable(
-        tasks.split.to_numpy(np.int64), tasks.class_id.to_numpy(np.int64), tasks.other_id.to_numpy(np.int64),
-        tasks.wrow.to_numpy(np.int64), class_weight,
+    fitted_tasks = [
+        SVM.Classifier(
+            int(t.task), int(t.split), int(t.class_id), int(t.other_id), float(t.c), tuple(class_weight[t.wrow]),
+            None if pd.isna(t.k) or t.k < 0 else int(t.k),
+        )
+        for t in tasks.itertuples()
+    ]
+    entry = F.struct("term", "weight", "rank")
+    vectors = weighted.groupBy("split", "path").agg(F.collect_list(entry).alias("entries"))
+    chosen = SVM.bounded_rows(train_docs.select("split", "path", F.col("label_id").cast("int").alias("label")), max_rows)
+    part = lambda name, kind: F.coalesce(F.col(f"entries.{name}"), F.array().cast(kind))
+    rows = chosen.join(vectors, on=["split", "path"], how="left").select(
+        "split", "label", part("term", "array<string>").alias("terms"), part("weight", "array<double>").alias("weights"),
+        part("rank", "array<int>").cast("array<int>").alias("ranks"),
     )
+    solved = materialize(SVM.fit_classifiers(rows, fitted_tasks, "hinge" if plan.scheme == "ovo" else "squared_hinge"))
+    intercepts = solved.filter("term is null").select("task", F.col("coef").alias("b")).toPandas()
+    return FittedSplits(tasks, solved.filter("term is not null"), intercepts, vocab, terms, plan.rule)
 
-    mask = None
-    if tasks.k.notna().any():
-        rank_pd = ranks.join(term_ids, on="term").select("split", "term_id", "rank").toPandas()
-        mask = np.ones((d, len(tasks)))
-        for j, task in tasks.iterrows():
-            if pd.notna(task.k) and task.k >= 0:
-                keep = rank_pd[(rank_pd.split == task.split) & (rank_pd["rank"] < task.k)].term_id.to_numpy()
-                col = np.zeros(d)
-                col[keep] = 1.0
-                mask[:, j] = col
-
-    rows = SVM.sparse_rows(scaled_train.select(F.concat_ws("\u0000", F.col("split").cast("string"), "path").alias("_key"), "term", "weight"), term_ids, "_key")
-    labels = train_docs.select(F.concat_ws("\u0000", F.col("split").cast("string"), "path").alias("_key"), F.col("split").cast("int"), F.col("label_id").cast("int").alias("label"))
-    rows = rows.join(labels, on="_key", how="right").select(
-        F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
-        F.coalesce("val", F.array().cast("array<double>")).alias("val"),
-        "split", "label",
-    )
-    loss = "hinge" if plan.scheme == "ovo" else "squared_hinge"
-    models = SVM.fit_linear_models(
-        spark, rows, d, table, tasks.c.to_numpy(np.float64), loss, penalize_bias=(plan.scheme == "ovr"),
-        mask=mask, smoothing=smoothing, max_iter=max_iter,
-    )
-    nz_t, nz_j = np.nonzero(models.w)
-    coef_pd = pd.DataFrame({"term_id": nz_t.astype(np.int64), "task": nz_j.astype(np.int64), "coef": models.w[nz_t, nz_j]})
-    coef_df = spark.createDataFrame(coef_pd, "term_id long, task long, coef double") if len(coef_pd) else spark.createDataFrame([], "term_id long, task long, coef double")
-    coefficients = coef_df.join(term_ids, on="term_id").select("task", "term", "coef")
-    intercepts = pd.DataFrame({"task": tasks.task, "b": models.b})
-    return FittedSplits(tasks, coefficients, intercepts, vocab, term_ids, models, plan.rule)
-
-
-SCORE_SCHEMA = StructType(
-    [
-        StructField("split", IntegerType()),
-        StructField("path", StringType()),
-        StructField("task", IntegerType()),
-        StructField("score", DoubleType()),
-    ]
-)
 
+def predict_held_out(spark: SparkSession, docs: DataFrame, plan: SplitPlan, fitted: FittedSplits) -> DataFrame:
+    """``(split, candidate_id, path, label_id, prediction)`` for every test document of every split.
 
-def predict_held_out(spark: SparkSession, docs: DataFrame, plan: SplitPlan, fitted: FittedSplits, resources: LanguageResources) -> DataFrame:
-    """``(split, candidate_id, path, label_id, prediction)`` for every test document of every split."""
-    terms = _split_terms(docs, plan, resources).filter(F.col("role") == "test")
-    kept = terms.join(fitted.vocab, on=["split", "term"])
-    weight = F.when(F.col("use_idf"), F.col("tf") * F.col("idf")).otherwise(F.col("tf").cast("double"))
-    scaled = FE.l2_normalize(kept.withColumn("weight", weight), ["split", "path"])
-    test_docs = plan.membership.filter(F.col("role") == "test").join(docs.select("path", "label_id"), on="path")
-    key = F.concat_ws("\u0000", F.col("split").cast("string"), "path").alias("_key")
-    rows = SVM.sparse_rows(scaled.select(key, "term", "weight"), fitted.term_ids, "_key")
-    rows = rows.join(test_docs.select(key, "split", "path"), on="_key", how="right").select(
-        F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
-        F.coalesce("val", F.array().cast("array<double>")).alias("val"),
-        F.col("split").cast("int").alias("split"), "path",
-    )
-    tasks = fitted.tasks
-    shipped = spark.sparkContext.broadcast(
-        (fitted.models.w, fitted.models.b, tasks.split.to_numpy(np.int64))
+    Reuses the terms counted for training.  The coefficients of a split's
+    classifiers are joined to the test documents by term; documents without any
+    known term score the intercept.
+    """
+    names = F.broadcast(
+        spark.createDataFrame(
+            [(int(t.task), int(t.split), int(t.candidate_id), int(t.class_id), None if t.other_id < 0 else int(t.other_id), float(b))
+             for t, b in zip(fitted.tasks.itertuples(), fitted.tasks.task.map(fitted.intercepts.set_index("task").b))],
+            "task int, split int, candidate_id int, class_id int, other_id int, b double",
+        )
     )
-
-    def score(batches):
-        w, b, task_split = shipped.value
-        for pdf in batches:
-            splits = pdf["split"].to_numpy(np.int64)
-            for split in np.unique(splits):
-                sub = pdf[splits == split]
-                cols = np.where(task_split == split)[0]
-                lengths = sub["idx"].map(len).to_numpy()
-                scores = np.tile(b[cols], (len(sub), 1))
-                if lengths.sum():
-                    rows_ = np.repeat(np.arange(len(sub)), lengths)
-                    ids = np.concatenate([np.asarray(a, dtype=np.int64) for a in sub["idx"]])
-                    vals = np.concatenate([np.asarray(a, dtype=np.float64) for a in sub["val"]])
-                    np.add.at(scores, rows_, vals[:, None] * w[ids][:, cols])
-                yield pd.DataFrame({
-                    "split": np.full(scores.size, split, dtype=np.int32),
-                    "path": np.repeat(sub["path"].to_numpy(), len(cols)),
-                    "task": np.tile(cols.astype(np.int32), len(sub)),
-                    "score": scores.ravel(),
-                })
-
-    scored = rows.mapInPandas(score, SCORE_SCHEMA)
-    meta = spark.createDataFrame(tasks[["task", "candidate_id", "class_id", "other_id"]].astype("int64")).select(
-        F.col("task").cast("int"), F.col("candidate_id").cast("int"), F.col("class_id").cast("int"),
-        F.when(F.col("other_id") >= 0, F.col("other_id")).cast("int").alias("other_id"),
+    coefficients = fitted.coefficients.join(names.select("task", "split"), on="task")
+    weighted = _scaled(fitted.terms.filter(F.col("role") == "test"), fitted.vocab).select("split", "path", "term", "weight")
+    sums = weighted.join(coefficients, on=["split", "term"]).groupBy("split", "path", "task").agg(F.sum(F.col("weight") * F.col("coef")).alias("dot"))
+    test_docs = plan.membership.filter(F.col("role") == "test").join(docs.select("path", "label_id"), on="path").select(
+        F.col("split").cast("int").alias("split"), "path", "label_id"
     )
-    joined = scored.join(F.broadcast(meta), on="task")
-    grouped = joined.groupBy("split", "candidate_id", "path").agg(
-        F.array_sort(F.collect_list(F.struct("class_id", "other_id", "score"))).alias("scores")
+    scored = test_docs.join(names, on="split").join(sums, on=["split", "path", "task"], how="left")
+    score = F.struct("class_id", "other_id", (F.coalesce("dot", F.lit(0.0)) + F.col("b")).alias("score"))
+    grouped = scored.groupBy("split", "candidate_id", "path").agg(F.array_sort(F.collect_list(score)).alias("scores"), F.first("label_id").alias("label_id"))
+    return grouped.withColumn("prediction", decide(fitted.rule, F.col("scores")).cast("int")).select(
+        "split", "path", "candidate_id", "prediction", "label_id"
     )
-    decided = grouped.withColumn("prediction", decide(fitted.rule, F.col("scores")).cast("int")).drop("scores")
-    return decided.join(test_docs.select("split", "path", "label_id"), on=["split", "path"])
 
 
 def rank_scores(fold_scores: DataFrame, by: list[str]) -> DataFrame:

@@ -86,7 +86,7 @@ def filter_classes(
 
 def strip_message_markup(spark: SparkSession, data_dir: str, corpus: str = "forum") -> DataFrame:
     """Forum posts without header, signature block and quoted lines."""
-    docs = labelled(spark, data_dir, corpus)
+    docs = labelled(spark, data_dir, corpus, with_class=False)
     return docs.select("path", CS.strip_message_markup(F.col("text")).alias("text"))
 
 
@@ -158,7 +158,7 @@ def term_counts(
     spark: SparkSession, data_dir: str, corpus: str = "reviews", settings: AnalysisSettings = AnalysisSettings()
 ) -> DataFrame:
     """Occurrences of each term in each labelled document of ``corpus``."""
-    docs = labelled(spark, data_dir, corpus).select("path", "lang", "text")
+    docs = labelled(spark, data_dir, corpus, with_class=False).select("path", "lang", "text")
     analyzed = analyze(docs, settings, language_resources(spark, data_dir), keys=["path", "lang"])
     return count_terms(analyzed, ["path"]).select("path", "term", "tf")
 
@@ -174,7 +174,7 @@ def custom_tokenizer(spark: SparkSession, data_dir: str, corpus: str = "reviews"
     ``tokenizer`` maps a text Column to an array<string> Column (any Column
     expression or a pandas UDF).
     """
-    docs = labelled(spark, data_dir, corpus)
+    docs = labelled(spark, data_dir, corpus, with_class=False)
     tokens = docs.select("path", tokenizer(T.normalize_text(F.col("text"))).alias("terms")).repartition("path")
     return count_terms(tokens, ["path"]).select("path", "term", "tf")
 
@@ -194,7 +194,7 @@ def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts held by two or more labelled documents of a corpus."""
-    return CS.duplicate_texts(labelled(spark, data_dir, None)).select("corpus", "text_md5", "n_docs", "n_classes")
+    return CS.duplicate_texts(labelled(spark, data_dir, None, with_class=False)).select("corpus", "text_md5", "n_docs", "n_classes")
 
 
 def vocabulary_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

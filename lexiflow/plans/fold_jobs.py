@@ -18,13 +18,13 @@ def group_folds(
     spark: SparkSession, data_dir: str, corpus: str = "reviews", mode: str = "kfold", k: int = 3
 ) -> DataFrame:
     """Folds that keep all files of one author group together."""
-    docs = labelled(spark, data_dir, corpus).select("path", "file_name")
+    docs = labelled(spark, data_dir, corpus, with_class=False).select("path", "file_name")
     return FO.group_folds(docs, FO.author_group(F.col("file_name")), k, mode).select("path", "group", "fold")
 
 
 def copy_aware_folds(spark: SparkSession, data_dir: str, corpus: str = "reviews", k: int = 3) -> DataFrame:
     """Folds that keep byte-identical texts together (group = MD5 of the text)."""
-    docs = labelled(spark, data_dir, corpus).select("path", "text")
+    docs = labelled(spark, data_dir, corpus, with_class=False).select("path", "text")
     group = F.md5(F.encode(F.col("text"), "UTF-8"))
     return FO.group_folds(docs, group, k, "kfold").select("path", "group", "fold")
 

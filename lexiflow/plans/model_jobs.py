@@ -128,7 +128,7 @@ def vectorize_unseen(
 ) -> DataFrame:
     """Weights of new documents under a vocabulary and IDF fitted on the labelled documents."""
     resources = language_resources(spark, data_dir)
-    train = labelled(spark, data_dir, corpus).select("path", "lang", "text")
+    train = labelled(spark, data_dir, corpus, with_class=False).select("path", "lang", "text")
     train_counts = term_counts(analyze(train, settings, resources, keys=["path", "lang"]), ["path"])
     vocab = vocabulary(train_counts, train.select("path"), [], 1, with_ids=False)
     new = C.read_documents(corpus_files(spark, data_dir), corpus).select("path", "lang", "text")

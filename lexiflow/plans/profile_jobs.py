@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lexiflow.functions.text import clean_tokens
 from lexiflow.operators import profile as P
 from lexiflow.plans.corpus_jobs import all_documents, labelled
-from lexiflow.session import new_scratch_dir, read_table
+from lexiflow.session import materialize, new_scratch_dir, read_table
 from lexiflow.sources import sheets as SH
 
 COUNT_COLUMNS = ["char_count", "lexicon_count", "sentence_count", "syllable_count"]
@@ -73,7 +73,7 @@ def readability_profile(spark: SparkSession, data_dir: str, corpus: str) -> Data
 
 def readability_profile_job(spark: SparkSession, data_dir: str, corpus: str = "speech", out_dir: str | None = None) -> DataFrame:
     """Readability measures per labelled file, written as one tab-separated sheet per class."""
-    profile = readability_profile(spark, data_dir, corpus)
+    profile = materialize(readability_profile(spark, data_dir, corpus))
     out_dir = out_dir or new_scratch_dir(spark, "readability")
     SH.write_sheets(profile.drop("path").withColumnRenamed("file_name", "Filename"), out_dir, "label_name")
     return profile
@@ -154,9 +154,10 @@ def pronoun_noun_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select("path", ratio.alias("pnr"))
 
 
-def _tag_list(spark: SparkSession, data_dir: str, lang: str) -> list[str]:
-    sets = P.tag_sets(read_table(spark, data_dir, "tag_lexicon")).filter(F.col("lang") == lang).collect()
-    return list(sets[0]["tags"]) if sets else [P.UNKNOWN_TAG]
+def _tags_of(docs: DataFrame, known: DataFrame) -> list[str]:
+    """Every tag that ``known`` (``lang``, ``tag``) has for a language of ``docs``, and the tag of unknown tokens."""
+    rows = known.join(docs.select("lang").distinct(), on="lang").select("tag").distinct().collect()
+    return sorted({row["tag"] for row in rows} | {P.UNKNOWN_TAG})
 
 
 def _pivot_counts(counts: DataFrame, tags: list[str], prefix: str = "") -> DataFrame:
@@ -169,12 +170,11 @@ def pos_profile_job(spark: SparkSession, data_dir: str, corpus: str = "speech",
     """Weighted-tagger counts of every tag per labelled file, written as one sheet per class."""
     docs = labelled(spark, data_dir, corpus).select("path", "file_name", "label_name", "lang", "text")
     lexicon = read_table(spark, data_dir, "tag_lexicon")
-    tagger = P.weighted_tagger(spark, lexicon, read_table(spark, data_dir, "tag_weights"))
-    tagged = P.tag_weighted(docs, ["path"], tagger)
-    counts = P.tag_counts(docs, tagged, lexicon)
-    lang = docs.select("lang").limit(1).collect()
-    tags = _tag_list(spark, data_dir, lang[0]["lang"]) if lang else [P.UNKNOWN_TAG]
-    wide = docs.select("path", "file_name", "label_name").join(_pivot_counts(counts, tags), on="path")
+    weights = read_table(spark, data_dir, "tag_weights")
+    tagged = P.tag_weighted(docs, ["path"], P.weighted_tagger(spark, lexicon, weights))
+    known = lexicon.select("lang", "tag").union(weights.select("lang", "tag"))
+    counts = P.tag_counts(docs, tagged, known)
+    wide = materialize(docs.select("path", "file_name", "label_name").join(_pivot_counts(counts, _tags_of(docs, known)), on="path"))
     out_dir = out_dir or new_scratch_dir(spark, "pos-counts")
     SH.write_sheets(wide.drop("path").withColumnRenamed("file_name", "Filename"), out_dir, "label_name")
     return wide
@@ -188,8 +188,7 @@ def merge_feature_tables(spark: SparkSession, data_dir: str, corpus: str = "spee
     lexicon = read_table(spark, data_dir, "tag_lexicon")
     tagged = _lexicon_tags(spark, data_dir, docs)
     counts = P.tag_counts(docs, tagged, lexicon)
-    lang = docs.select("lang").limit(1).collect()
-    tags = _tag_list(spark, data_dir, lang[0]["lang"]) if lang else [P.UNKNOWN_TAG]
+    tags = _tags_of(docs, lexicon)
     stats = profile.select(
         "path", "label_name", F.col("file_name").alias("Filename"), *[F.col(c).alias(f"Stat_{c}") for c in P.READABILITY_COLUMNS]
     )
@@ -239,9 +238,9 @@ def clamp_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_feature_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derived feature rows (Brunet, PNR, rates, dropped and clamped columns), written per input sheet."""
     rows, _ = _sheets(spark, data_dir)
-    derived = SH.derive_features(rows)
+    derived = materialize(SH.derive_features(rows))
     out_dir = out_dir or new_scratch_dir(spark, "derived-sheets")
-    named = derived.withColumn("sheet_name", F.regexp_extract("sheet", r"([^/]+)$", 1))
+    named = derived.withColumn("sheet_name", F.col("sheet"))
     SH.write_sheets(named.drop("sheet", "line_no", "label_name"), out_dir, "sheet_name")
     return derived
 

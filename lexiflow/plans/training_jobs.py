@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lexiflow.operators import metrics as M
-from lexiflow.operators import svm as SVM
 from lexiflow.operators import training as TR
 from lexiflow.operators.analysis import AnalysisSettings
 from lexiflow.operators.folds import class_index, stratified_folds
@@ -37,15 +36,22 @@ def _fit_single(
     docs, names = corpus_for_training(spark, data_dir, corpus)
     cand = TR.Candidate(0, None, 1.0, settings.ngram_lo, settings.ngram_hi, settings.stop_words, use_idf, c, class_weight)
     plan = TR.SplitPlan(_single_split(docs), {0: [cand]}, len(names), scheme, settings.stemmed)
-    return TR.fit_plan(spark, docs, plan, language_resources(spark, data_dir), SVM.HINGE_SMOOTHING, 300), names
+    return TR.fit_plan(spark, docs, plan, language_resources(spark, data_dir)), names
+
+
+def _with_every_classifier(vocab: DataFrame, tasks) -> DataFrame:
+    """One row per term and classifier (``task``, ``class_id``, ``other_id``)."""
+    classifiers = [
+        F.struct(*[F.lit(int(value)).alias(name) for name, value in zip(("task", "class_id", "other_id"), row)])
+        for row in tasks[["task", "class_id", "other_id"]].itertuples(index=False)
+    ]
+    return vocab.select("*", F.inline(F.array(*classifiers)))
 
 
 def _coefficient_table(spark: SparkSession, fitted: TR.FittedSplits) -> DataFrame:
     """``(class_id, other_id, term, coef)`` for every vocabulary term of every classifier, zeros included."""
-    tasks = spark.createDataFrame(fitted.tasks[["task", "class_id", "other_id"]].astype("int64"))
     vocab = fitted.vocab.select("term").distinct()
-    # Every term meets every classifier of the model (a short list), by equi-join on a constant key.
-    grid = vocab.withColumn("_k", F.lit(0)).join(F.broadcast(tasks.withColumn("_k", F.lit(0))), on="_k").drop("_k")
+    grid = _with_every_classifier(vocab, fitted.tasks)
     joined = grid.join(fitted.coefficients, on=["task", "term"], how="left")
     return joined.select(
         F.col("class_id").cast("int"),
@@ -82,7 +88,7 @@ def train_svm_ovr(
     """One-vs-rest squared-hinge classifiers with penalized intercept (null-term rows hold b)."""
     fitted, _ = _fit_single(spark, data_dir, corpus, c, class_weight, use_idf, settings, "ovr")
     coefs = _coefficient_table(spark, fitted).select("class_id", "term", "coef")
-    tasks = fitted.tasks.assign(b=fitted.models.b)
+    tasks = fitted.tasks.merge(fitted.intercepts, on="task")
     bias = spark.createDataFrame([(int(r.class_id), None, float(r.b)) for r in tasks.itertuples()], "class_id int, term string, coef double")
     return coefs.unionByName(bias)
 
@@ -160,7 +166,7 @@ def nested_search(
     plan = TR.SplitPlan(_membership(spark, inner_rows, split_keys), split_cands, len(names), scheme, stemmed)
     fitted = TR.fit_plan(spark, docs, plan, resources)
     keys = spark.createDataFrame([(s, o, i) for s, (o, i) in split_keys.items()], "split int, outer_fold int, inner_fold int")
-    pred = TR.predict_held_out(spark, docs, plan, fitted, resources).join(F.broadcast(keys), on="split")
+    pred = TR.predict_held_out(spark, docs, plan, fitted).join(F.broadcast(keys), on="split")
     inner_scores, score_name = _scores(pred, ["outer_fold", "inner_fold", "candidate_id"], len(names))
     inner_scores = inner_scores.cache()
     ranking = TR.rank_scores(inner_scores.withColumnRenamed("inner_fold", "fold"), ["outer_fold"])
@@ -175,9 +181,9 @@ def nested_search(
     refit_groups = {(o, 0): [best[o]] for o in range(k_outer)}
     _, refit_cands, refit_keys = _plan_splits(refit_groups)
     refit_plan = TR.SplitPlan(_membership(spark, outer_rows, refit_keys), refit_cands, len(names), scheme, stemmed)
-    refit = TR.fit_plan(spark, docs, refit_plan, resources, (*TR.SELECTION_SMOOTHING, 1e-3), 150)
+    refit = TR.fit_plan(spark, docs, refit_plan, resources)
     rkeys = spark.createDataFrame([(s, o) for s, (o, _) in refit_keys.items()], "split int, outer_fold int")
-    outer_pred = TR.predict_held_out(spark, docs, refit_plan, refit, resources).join(F.broadcast(rkeys), on="split")
+    outer_pred = TR.predict_held_out(spark, docs, refit_plan, refit).join(F.broadcast(rkeys), on="split")
     return NestedResult(inner_scores, ranking, outer_pred.select("outer_fold", "path", "label_id", "prediction"), best, refit, names, score_name)
 
 
@@ -227,7 +233,7 @@ def grid_search(spark: SparkSession, data_dir: str, corpus: str = "reviews", gri
     plan = TR.SplitPlan(_membership(spark, rows, split_keys), split_cands, len(names), "ovo", True)
     fitted = TR.fit_plan(spark, docs, plan, resources)
     keys = spark.createDataFrame([(s, i) for s, (_, i) in split_keys.items()], "split int, fold int")
-    pred = TR.predict_held_out(spark, docs, plan, fitted, resources).join(F.broadcast(keys), on="split")
+    pred = TR.predict_held_out(spark, docs, plan, fitted).join(F.broadcast(keys), on="split")
     scores, name = _scores(pred, ["fold", "candidate_id"], len(names))
     ranked = TR.rank_scores(scores, [])
     params = spark.createDataFrame(
@@ -257,9 +263,8 @@ def model_tables_of(spark: SparkSession, fitted: TR.FittedSplits, split: int, mo
                     cand: TR.Candidate, stemmed: bool, class_names: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Saved-model tables (settings, weights, class names) of the classifiers trained on one split."""
     tasks = fitted.tasks[fitted.tasks.split == split]
-    task_df = spark.createDataFrame(tasks[["task", "class_id", "other_id"]].astype("int64"))
     vocab = fitted.vocab.filter(F.col("split") == split).select("term", F.when(F.col("use_idf"), F.col("idf")).alias("idf"))
-    grid = vocab.withColumn("_k", F.lit(0)).join(F.broadcast(task_df.withColumn("_k", F.lit(0))), on="_k").drop("_k")
+    grid = _with_every_classifier(vocab, tasks)
     weights = grid.join(fitted.coefficients, on=["task", "term"], how="left").select(
         F.lit(model_id).cast("long").alias("model_id"), F.col("class_id").cast("int"),
         F.when(F.col("other_id") >= 0, F.col("other_id")).when(F.lit(fitted.rule == "sign"), F.lit(0)).cast("int").alias("other_id"),
@@ -298,7 +303,7 @@ def final_model_fit(spark: SparkSession, data_dir: str, corpus: str = "reviews",
     best = cands[best_id]
     docs, names = corpus_for_training(spark, data_dir, corpus)
     plan = TR.SplitPlan(_single_split(docs), {0: [best]}, len(names), "ovo", True)
-    fitted = TR.fit_plan(spark, docs, plan, language_resources(spark, data_dir), SVM.HINGE_SMOOTHING, 300)
+    fitted = TR.fit_plan(spark, docs, plan, language_resources(spark, data_dir))
     tables = model_tables_of(spark, fitted, 0, model_id, corpus, _corpus_lang(spark, data_dir, corpus), best, True, names)
     out_dir = out_dir or new_scratch_dir(spark, "final-model")
     _write_model(out_dir, tables)
@@ -386,9 +391,9 @@ def default_stages():
 
     return [
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)[^\p{L}\p{Nd}]+", toLowercase=True),
-        CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=1 << 20),
+        CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=2**31 - 1),
         IDF(inputCol="counts", outputCol="features"),
-        LinearSVC(featuresCol="features", labelCol="label", standardization=False, maxIter=50),
+        LinearSVC(featuresCol="features", labelCol="label", standardization=False, maxIter=1000),
     ]
 
 

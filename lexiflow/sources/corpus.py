@@ -52,10 +52,9 @@ DOCUMENT_COLUMNS = [
 BOM = "\ufeff"  # byte-order mark, U+FEFF
 
 
-def decode_utf8(content: F.Column) -> F.Column:
-    """Strict UTF-8 text of ``content`` without one leading BOM; null when invalid."""
-    as_string = content.cast("string")
-    return F.when(F.is_valid_utf8(as_string), F.regexp_replace(as_string, "^" + BOM, ""))
+def is_utf8(content: F.Column) -> F.Column:
+    """Whether ``content`` is valid UTF-8; false for null."""
+    return F.coalesce(F.is_valid_utf8(content.cast("string")), F.lit(False))
 
 
 def latest_per_path(df: DataFrame) -> DataFrame:
@@ -64,23 +63,30 @@ def latest_per_path(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def decoded_deliveries(files: DataFrame) -> DataFrame:
-    """Add ``valid`` (content is UTF-8), ``text`` and ``label_name`` to raw deliveries."""
-    text = decode_utf8(F.col("content"))
-    return (
-        files.withColumn("text", text)
-        .withColumn("valid", F.col("text").isNotNull())
-        .withColumn("label_name", F.when(F.col("root") == "labelled", F.col("folder")))
+def current_state(files: DataFrame) -> DataFrame:
+    """Current delivery of every path, valid or not, with decoded text.
+
+    Validity is settled before the choice of the current delivery, so jobs that
+    need no text do not carry the content through the shuffle.
+    """
+    checked = files.select(*CORPUS_FILE_SCHEMA.fieldNames(), is_utf8(F.col("content")).alias("valid"))
+    text = F.regexp_replace(F.col("content").cast("string"), "^" + BOM, "")
+    return latest_per_path(checked).select(
+        *[name for name in CORPUS_FILE_SCHEMA.fieldNames() if name != "content"],
+        F.when(F.col("valid"), text).alias("text"),
+        "valid",
+        F.when(F.col("root") == "labelled", F.col("folder")).alias("label_name"),
     )
 
 
-def current_state(files: DataFrame) -> DataFrame:
-    """Current delivery of every path, valid or not, with decoded text.
+def _of_corpus(files: DataFrame, root: str, corpus: str | None) -> DataFrame:
+    """Deliveries of one root and corpus.
 
-    Only the content of the winning delivery per path is decoded.
+    A path starts with its root and corpus, so a path's deliveries all pass or
+    all fail, and the condition can be checked in the scan.
     """
-    keep = [c for c in CORPUS_FILE_SCHEMA.fieldNames() if c != "content"] + ["content"]
-    return decoded_deliveries(latest_per_path(files.select(*keep))).drop("content")
+    chosen = files.filter(F.col("root") == root)
+    return chosen if corpus is None else chosen.filter(F.col("corpus") == corpus)
 
 
 def current_documents(files: DataFrame) -> DataFrame:
@@ -95,18 +101,12 @@ def quarantined_current(files: DataFrame) -> DataFrame:
 
 def read_labelled_corpus(files: DataFrame, corpus: str | None = None) -> DataFrame:
     """One row per current labelled document; the class is the folder as written."""
-    docs = current_documents(files).filter(F.col("root") == "labelled")
-    if corpus is not None:
-        docs = docs.filter(F.col("corpus") == corpus)
-    return docs
+    return current_documents(_of_corpus(files, "labelled", corpus))
 
 
 def read_documents(files: DataFrame, corpus: str | None = None) -> DataFrame:
     """One row per current incoming (unlabelled) document, flat or in a subfolder."""
-    docs = current_documents(files).filter(F.col("root") == "incoming")
-    if corpus is not None:
-        docs = docs.filter(F.col("corpus") == corpus)
-    return docs
+    return current_documents(_of_corpus(files, "incoming", corpus))
 
 
 def quarantine_report(files: DataFrame) -> DataFrame:

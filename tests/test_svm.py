@@ -1,64 +1,78 @@
+"""Classifiers against an independent optimum: the primal conditions on the data itself."""
+
 import numpy as np
 import pytest
 
-from lexiflow.operators import svm as SVM
+from lexiflow.operators import svm
+from lexiflow.plans import training_jobs
 
 
-def _two_points(spark):
-    # x = 1 in class 1, x = -1 in class 0: one feature, one split.
-    return spark.createDataFrame([([0], [1.0], 0, 1), ([0], [-1.0], 0, 0)], "idx array<int>, val array<double>, split int, label int")
+def fit(spark, x, labels, cost, loss, weights=(1.0, 1.0), k=None):
+    """Coefficients by term and the intercept of one classifier of class 1 against class 0."""
+    rows = [(0, int(label), [f"t{j}" for j in range(len(row))], [float(v) for v in row], list(range(len(row)))) for row, label in zip(x, labels)]
+    frame = spark.createDataFrame(rows, "split int, label int, terms array<string>, weights array<double>, ranks array<int>")
+    found = {row.term: row.coef for row in svm.fit_classifiers(frame, [svm.Classifier(0, 0, 1, 0, cost, weights, k)], loss).collect()}
+    return np.array([found.get(f"t{j}", 0.0) for j in range(x.shape[1])]), found[None]
 
 
-def _tasks(s):
-    return SVM.TaskTable(np.array([0]), np.array([1]), np.array([0]), np.array([0]), np.array([[s, s]]))
+@pytest.mark.parametrize("c,s", [(0.25, 1.0), (0.1, 3.0), (2.0, 1.0)])
+def test_two_points(spark, c, s):
+    x = np.array([[1.0], [-1.0]])
+    w, _ = fit(spark, x, [1, 0], c, "hinge", (s, s))
+    assert abs(w[0] - min(1.0, 2 * c * s)) < 1e-6
+    w, b = fit(spark, x, [1, 0], c, "squared_hinge", (s, s))
+    assert abs(w[0] - 4 * c * s / (1 + 4 * c * s)) < 1e-6 and abs(b) < 1e-6
 
 
-@pytest.mark.parametrize("c,s", [(0.25, 1.0), (0.1, 3.0), (2.0, 1.0)])
-def test_hinge_two_points(spark, c, s):
-    fit = SVM.fit_linear_models(spark, _two_points(spark), 1, _tasks(s), [c], "hinge")
-    assert abs(fit.w[0, 0] - min(1.0, 2 * c * s)) < 1e-3
-
-
-@pytest.mark.parametrize("c,s", [(0.25, 1.0), (1.0, 2.0)])
-def test_squared_hinge_two_points(spark, c, s):
-    fit = SVM.fit_linear_models(spark, _two_points(spark), 1, _tasks(s), [c], "squared_hinge", penalize_bias=True)
-    assert abs(fit.w[0, 0] - 4 * c * s / (1 + 4 * c * s)) < 1e-6
-    assert abs(fit.b[0]) < 1e-6
-
-
-def test_hinge_matches_exact_dual_on_random_problem(spark):
-    rng = np.random.default_rng(7)
-    n, d = 40, 6
-    x = rng.normal(size=(n, d))
-    y = np.where(x[:, 0] + 0.5 * rng.normal(size=n) > 0, 1, 0)
-    rows = spark.createDataFrame(
-        [(list(range(d)), [float(v) for v in x[i]], 0, int(y[i])) for i in range(n)],
-        "idx array<int>, val array<double>, split int, label int",
-    )
-    fit = SVM.fit_linear_models(spark, rows, d, _tasks(1.0), [1.0], "hinge")
-    # Exact optimum by maximal-violating-pair SMO on the dual with sum(alpha * y) = 0.
-    ys = np.where(y == 1, 1.0, -1.0)
-    q = (ys[:, None] * ys[None, :]) * (x @ x.T)
-    a, g, u = np.zeros(n), -np.ones(n), 1.0
-    for _ in range(200000):
-        yg = -ys * g
-        up = ((ys > 0) & (a < u)) | ((ys < 0) & (a > 0))
-        low = ((ys > 0) & (a > 0)) | ((ys < 0) & (a < u))
-        i = np.where(up)[0][np.argmax(yg[up])]
-        j = np.where(low)[0][np.argmin(yg[low])]
-        if yg[i] - yg[j] < 1e-12:
-            break
-        # Move along y_i a_i + y_j a_j = const, clipped to the box.
-        quad = max(q[i, i] + q[j, j] - 2 * ys[i] * ys[j] * q[i, j], 1e-12)
-        step = (yg[i] - yg[j]) / quad
-        lo_i = 0 - a[i] if ys[i] > 0 else a[i] - u
-        hi_i = u - a[i] if ys[i] > 0 else a[i] - 0
-        lo_j = a[j] - u if ys[j] > 0 else 0 - a[j]
-        hi_j = a[j] - 0 if ys[j] > 0 else u - a[j]
-        step = min(step, hi_i, hi_j)
-        step = max(step, 0.0) if min(lo_i, lo_j) <= 0 else step
-        a[i] += ys[i] * step
-        a[j] -= ys[j] * step
-        g += step * (ys[i] * q[:, i] - ys[j] * q[:, j])
-    w_star = (a * ys) @ x
-    assert np.max(np.abs(fit.w[:, 0] - w_star)) <= 1e-3 * np.max(np.abs(w_star))
+def objective(x, y, scale, w, b, squared):
+    slack = np.maximum(0, 1 - y * (x @ w + b))
+    return 0.5 * w @ w + (0.5 * b * b + scale @ slack**2 if squared else scale @ slack)
+
+
+@pytest.mark.parametrize("loss", ["hinge", "squared_hinge"])
+def test_no_nearby_point_is_better(spark, loss):
+    source = np.random.default_rng(7)
+    x = source.normal(size=(120, 6))
+    labels = (x[:, 0] + 0.5 * source.normal(size=120) > 0).astype(int)
+    weights = (1.0, 2.5)
+    w, b = fit(spark, x, labels, 0.7, loss, weights)
+    y, scale = 2.0 * labels - 1, 0.7 * np.array(weights)[labels]
+    best = objective(x, y, scale, w, b, loss != "hinge")
+    for size in (1e-1, 1e-2, 1e-3):
+        for _ in range(300):
+            moved = objective(x, y, scale, w + size * source.normal(size=6), b + size * source.normal(), loss != "hinge")
+            assert moved >= best - 1e-9
+
+
+def test_dropped_terms_have_no_weight(spark):
+    x = np.random.default_rng(1).normal(size=(30, 5))
+    w, _ = fit(spark, x, x[:, 4] > 0, 1.0, "hinge", k=2)
+    assert (w[2:] == 0).all() and (w[:2] != 0).any()
+
+
+def test_rows_of_a_group_are_bounded_by_class_share(spark):
+    docs = spark.createDataFrame([(0, f"p{i}", int(i % 4 == 0)) for i in range(400)], "split int, path string, label int")
+    kept = svm.bounded_rows(docs, 100).groupBy("label").count().collect()
+    assert {row.label: row["count"] for row in kept} == {0: 75, 1: 25}
+    assert svm.bounded_rows(docs).count() == 400
+
+
+def test_trained_model_is_optimal_for_its_corpus(spark, sf001):
+    """The coefficients follow from the documents outside the margin: w is a sum of their vectors."""
+    coefs = {row.term: row.coef for row in training_jobs.train_svm(spark, sf001).collect()}
+    from lexiflow.plans import corpus_jobs, feature_jobs
+
+    classes = {row.label_name: 2 * row.class_id - 1 for row in corpus_jobs.class_index(spark, sf001).where("corpus = 'reviews'").collect()}
+    documents = {row.path: (classes[row.label_name], {}) for row in feature_jobs.training_terms(spark, sf001, "reviews").docs.collect()}
+    for row in feature_jobs.l2_normalize(spark, sf001).collect():
+        if row.path in documents:
+            documents[row.path][1][row.term] = row.weight
+    terms = {term: place for place, term in enumerate(coefs)}
+    x = np.zeros((len(documents), len(terms)))
+    for number, (_, weights) in enumerate(documents.values()):
+        for term, weight in weights.items():
+            x[number, terms[term]] = weight
+    y = np.array([label for label, _ in documents.values()], dtype=float)
+    dual, _ = svm.solve_hinge(x @ x.T, y, np.ones(len(y)), 1e-9)
+    w = dual @ x
+    assert np.abs(w - np.array(list(coefs.values()))).max() <= 1e-3 * np.abs(w).max()
