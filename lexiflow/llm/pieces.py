@@ -72,21 +72,41 @@ class PieceCodec:
 
     def encode(self, text: str | None) -> list[int]:
         """Piece ids of ``text``; a null or empty text has none."""
-        ids: list[int] = []
-        normal = self.model.normalize(text) if text else ""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[list[int]]:
+        """Piece ids of each text.  Where no piece crosses a word boundary, each different word is segmented once."""
+        normal = [self.model.normalize(text) if text else "" for text in texts]
         if not self.whole_words:
-            return self._joined(normal)
+            return [self._joined(text) for text in normal]
+        words = [_WORDS.findall(text) for text in normal]
+        fresh = {word for row in words for word in row if word not in self.known}
+        if len(self.known) + len(fresh) > CACHED_WORDS:
+            self.known.clear()
+            fresh = {word for row in words for word in row}
+        self._learn(sorted(fresh))
         known = self.known
-        for word in _WORDS.findall(normal):
-            found = known.get(word)
-            if found is None:
-                found = tuple(self._joined(word))
-                if len(word) <= 4 * self.longest:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[word] = found
-            ids += found
-        return ids
+        return [[i for word in row for i in known[word]] for row in words]
+
+    def _learn(self, words: list[str]) -> None:
+        """Segment sorted words; what two neighbours have in common at their beginning is walked over once."""
+        advance = self._advance_merged if self.merges else self._advance_scored
+        starts, pieces, scores = [0], [-1], [0.0]
+        before = ""
+        for word in words:
+            if len(word) > 8 * self.longest:
+                self.known[word] = tuple(self._joined(word))
+                continue
+            shared = 0
+            for mine, other in zip(word, before):
+                if mine != other:
+                    break
+                shared += 1
+            for column in (starts, pieces, scores):
+                del column[shared + 1 :]
+            advance(word, shared, len(word), 0, starts, pieces, scores)
+            self.known[word] = tuple(self._path(word, starts, pieces, 0, len(word)))
+            before = word
 
     def _joined(self, text: str) -> list[int]:
         """All ids of ``text``; unknown characters in a row are one unknown piece, as within a part."""
@@ -98,55 +118,64 @@ class PieceCodec:
 
     def segments(self, text: str) -> Iterator[list[int]]:
         """Ids of ``text`` in parts, each given out as soon as no later character can change it."""
-        last_piece = self._last_merged if self.merges else self._last_scored
-        done, window = 0, self.longest
+        advance = self._advance_merged if self.merges else self._advance_scored
         # of each boundary from ``done`` on: where the last piece before it starts, its id, and the score so far
         starts, pieces, scores = [0], [-1], [0.0]
-        for end in range(1, len(text) + 1):
-            start, piece, score = last_piece(text, end, done, pieces, scores)
+        done = end = 0
+        while end < len(text):
+            stop = min(len(text), end + 8 * self.longest)
+            advance(text, end, stop, done, starts, pieces, scores)
+            end = stop
+            meeting = self._meeting(starts, done, end) if end < len(text) else end
+            if meeting > done:
+                yield self._path(text, starts, pieces, done, meeting)
+                cut = meeting - done
+                starts, pieces, scores, done = starts[cut:], pieces[cut:], scores[cut:], meeting
+
+    def _advance_scored(self, text: str, end: int, stop: int, done: int, starts: list[int], pieces: list[int], scores: list[float]) -> None:
+        """Add the boundaries after ``end`` up to ``stop``, each reached by the path of the highest score."""
+        for end in range(end + 1, stop + 1):
+            found = (end - 1, self.unknown, -float("inf"))
+            for start in range(max(done, end - self.longest), end):
+                piece = self.ids.get(text[start:end])
+                if piece is not None and (score := scores[start - done] + self.scores[piece]) > found[2]:
+                    found = (start, piece, score)
+            if text[end - 1] not in self.ids and (score := scores[end - 1 - done] + self.unknown_score) > found[2]:
+                found = (end - 1, self.unknown, score)
+            for column, value in zip((starts, pieces, scores), found):
+                column.append(value)
+
+    def _advance_merged(self, text: str, end: int, stop: int, done: int, starts: list[int], pieces: list[int], scores: list[float]) -> None:
+        """Add the boundaries after ``end`` up to ``stop``, each with the one last piece that merging leaves beside its predecessor.
+
+        Short pieces are tried first, and the search ends where no longer piece
+        has the text's last three characters.
+        """
+        piece_of, pairs, endings, longest = self.ids.get, self.pairs, self.endings, self.longest
+        for end in range(end + 1, stop + 1):
+            start, limit = end, max(done, end - longest)
+            while start > limit:
+                start -= 1
+                part = text[start:end]
+                piece = piece_of(part)
+                if piece is not None:
+                    pair = pieces[start - done] << 24 | piece
+                    if pair not in pairs:
+                        if len(pairs) >= CACHED_PAIRS:
+                            pairs.clear()
+                        pairs[pair] = pieces[start - done] < 0 or self._stays(pieces[start - done], piece)
+                    if pairs[pair]:
+                        break
+                if end - start == 3 and part not in endings:
+                    start = limit
+                    piece = None
+            else:
+                piece = None
+            if piece is None:
+                start, piece = end - 1, self.unknown
             starts.append(start)
             pieces.append(piece)
-            scores.append(score)
-            if end - done >= 8 * window:
-                meeting = self._meeting(starts, done, end)
-                if meeting > done:
-                    yield self._path(text, starts, pieces, done, meeting)
-                    cut = meeting - done
-                    starts, pieces, scores, done = starts[cut:], pieces[cut:], scores[cut:], meeting
-        yield self._path(text, starts, pieces, done, len(text))
-
-    def _last_scored(self, text: str, end: int, done: int, pieces: list[int], scores: list[float]) -> tuple[int, int, float]:
-        """Start and id of the last piece on the path of the highest score to ``end``, and that score."""
-        found = (end - 1, self.unknown, -float("inf"))
-        for start in range(max(done, end - self.longest), end):
-            piece = self.ids.get(text[start:end])
-            if piece is not None and (score := scores[start - done] + self.scores[piece]) > found[2]:
-                found = (start, piece, score)
-        if text[end - 1] not in self.ids and (score := scores[end - 1 - done] + self.unknown_score) > found[2]:
-            found = (end - 1, self.unknown, score)
-        return found
-
-    def _last_merged(self, text: str, end: int, done: int, pieces: list[int], scores: list[float]) -> tuple[int, int, float]:
-        """Start and id of the one last piece before ``end`` that merging leaves beside its predecessor."""
-        ids, pairs = self.ids, self.pairs
-        start, limit = end, max(done, end - self.longest)
-        while start > limit:
-            start -= 1
-            piece = ids.get(text[start:end])
-            if piece is None:
-                if end - start == 3 and text[start:end] not in self.endings:
-                    break
-                continue
-            left = pieces[start - done]
-            pair = left << 24 | piece
-            stays = pairs.get(pair)
-            if stays is None:
-                if len(pairs) >= CACHED_PAIRS:
-                    pairs.clear()
-                stays = pairs[pair] = left < 0 or self._stays(left, piece)
-            if stays:
-                return start, piece, 0.0
-        return end - 1, self.unknown, 0.0
+        scores += [0.0] * (stop + 1 - done - len(scores))
 
     def _meeting(self, starts: list[int], done: int, end: int) -> int:
         """Last boundary that the paths back from all positions still in reach share."""
@@ -242,7 +271,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         codec = _codec(model.value)
         for batch in slices(batches):
             texts = batch["text"].to_pylist()
-            ids = [codec.encode(text) for text in texts]
+            ids = codec.encode_all(texts)
             exact = [codec.decode(row) == (text or "") for row, text in zip(ids, texts)]
             columns = [batch["doc_id"], ids, [len(row) for row in ids], exact]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "ids", "n_tokens", "exact"])
