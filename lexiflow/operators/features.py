@@ -208,7 +208,7 @@ def top_terms(scores: DataFrame, n: int, by: list[str] | None = None) -> DataFra
     return valid.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
 
 
-def _nine_digits(x: Column) -> Column:
+def nine_digits(x: Column) -> Column:
     """``x`` rounded to 9 significant digits (so float noise in sums ties)."""
     return F.format_string("%.8e", x).cast("double")
 
@@ -216,9 +216,9 @@ def _nine_digits(x: Column) -> Column:
 def top_terms_with_ties(scores: DataFrame, n: int, by: list[str] | None = None) -> DataFrame:
     """Top ``n`` terms plus every term tied with the n-th score (9 significant digits)."""
     by = list(by or [])
-    valid = scores.filter(F.col("chi2").isNotNull() & ~F.isnan("chi2")).withColumn("_key", _nine_digits(F.col("chi2")))
+    valid = scores.filter(F.col("chi2").isNotNull() & ~F.isnan("chi2")).withColumn("_key", nine_digits(F.col("chi2")))
     ranked = top_terms(scores, n, by)
-    cutoff = ranked.filter(F.col("rank") == F.lit(n)).select(*by, _nine_digits(F.col("chi2")).alias("_cut"))
+    cutoff = ranked.filter(F.col("rank") == F.lit(n)).select(*by, nine_digits(F.col("chi2")).alias("_cut"))
     valid_g, g = _with_group(valid, by)
     cutoff_g, _ = _with_group(cutoff, by)
     joined = valid_g.join(F.broadcast(cutoff_g), on=g, how="left")

@@ -133,6 +133,13 @@ def classification_report(confusion: DataFrame, names: DataFrame, by: list[str])
     return classes.unionByName(tail).select(*by, "row", "precision", "recall", "f1", F.col("support").cast("long"))
 
 
+#: Scores by which candidates can be ranked; the binary ones judge class id 1 of two.
+BINARY_SCORES = ("f1", "precision", "recall")
+SELECTION_SCORES = (
+    "accuracy", *BINARY_SCORES, "f1_weighted", "precision_weighted", "recall_weighted", "f1_macro", "f1_micro", "balanced_accuracy", "jaccard_weighted",
+)
+
+
 def selection_scores(confusion: DataFrame, n_classes: DataFrame, by: list[str]) -> DataFrame:
     """``by + (score_name, value, selected)`` for every score of the selection menu.
 

@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lexiflow.operators.analysis import AnalysisSettings, LanguageResources, analyze
-from lexiflow.operators.features import l2_normalize, term_counts
+from lexiflow.operators.features import l2_normalize, nine_digits, term_counts
 from lexiflow.session import broadcast_if_small
 
 
@@ -120,14 +120,23 @@ def score_documents(
     if "path" not in keys:
         keys = ["path", *keys]
     analyzed = analyze(docs.select(*keys, "text"), model.settings, resources, keys=keys, lang=model.lang)
+    return score_analyzed(analyzed, known_terms(analyzed, model), model)
+
+
+def known_terms(analyzed: DataFrame, model: SavedModel) -> DataFrame:
+    """``path``, ``term``, ``tf`` and unit-length ``weight`` of the terms that the model knows."""
     counts = term_counts(analyzed.select("path", "terms"), ["path"])
     vocab = broadcast_if_small(model.vocabulary())
     kept = counts.join(vocab, on="term", how="inner")
     weight = F.col("tf") * F.coalesce(F.col("idf"), F.lit(1.0)) if model.use_idf else F.col("tf").cast("double")
-    scaled = l2_normalize(kept.withColumn("weight", weight), ["path"])
+    return l2_normalize(kept.withColumn("weight", weight), ["path"])
+
+
+def score_analyzed(analyzed: DataFrame, known: DataFrame, model: SavedModel) -> DataFrame:
+    """Scores and decision for analyzed documents and their :func:`known_terms`."""
     coefs = broadcast_if_small(model.coefficients())
     dots = (
-        scaled.join(coefs, on="term")
+        known.join(coefs, on="term")
         .groupBy("path", "class_id", "other_id")
         .agg(F.sum(F.col("weight") * F.col("coef")).alias("dot"))
         .groupBy("path")
@@ -156,3 +165,19 @@ def score_documents(
     )
     scored = with_dots.withColumn("scores", scores)
     return scored.withColumn("class_id", decide(model.rule, F.col("scores")).cast("int")).drop("classifiers", "dots")
+
+
+def supporting_terms(known: DataFrame, scored: DataFrame, model: SavedModel, n: int) -> DataFrame:
+    """The ``n`` terms of each document that spoke most for its predicted class.
+
+    A term's contribution is its weight times the coefficients in favour of the
+    class, less those against it.  Returns ``path``, ``rank``, ``term`` and
+    ``contribution``; terms that did not speak for the class are left out.
+    """
+    coefs = model.coefficients()
+    against = coefs.where("other_id is not null").select(F.col("other_id").alias("class_id"), "term", (-F.col("coef")).alias("coef"))
+    effects = coefs.select("class_id", "term", "coef").unionByName(against).groupBy("class_id", "term").agg(F.sum("coef").alias("effect"))
+    joined = known.join(scored.select("path", "class_id"), on="path").join(broadcast_if_small(effects), on=["class_id", "term"])
+    found = joined.select("path", "term", (F.col("weight") * F.col("effect")).alias("contribution")).where("contribution > 0")
+    order = Window.partitionBy("path").orderBy(nine_digits(F.col("contribution")).desc(), "term")
+    return found.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= n)

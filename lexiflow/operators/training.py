@@ -205,8 +205,8 @@ def fit_plan(
     return FittedSplits(tasks, solved.filter("term is not null"), intercepts, vocab, terms, plan.rule)
 
 
-def predict_held_out(spark: SparkSession, docs: DataFrame, plan: SplitPlan, fitted: FittedSplits) -> DataFrame:
-    """``(split, candidate_id, path, label_id, prediction)`` for every test document of every split.
+def score_held_out(spark: SparkSession, docs: DataFrame, plan: SplitPlan, fitted: FittedSplits) -> DataFrame:
+    """``(split, candidate_id, path, scores, label_id)`` for every test document of every split.
 
     Reuses the terms counted for training.  The coefficients of a split's
     classifiers are joined to the test documents by term; documents without any
@@ -227,8 +227,12 @@ def predict_held_out(spark: SparkSession, docs: DataFrame, plan: SplitPlan, fitt
     )
     scored = test_docs.join(names, on="split").join(sums, on=["split", "path", "task"], how="left")
     score = F.struct("class_id", "other_id", (F.coalesce("dot", F.lit(0.0)) + F.col("b")).alias("score"))
-    grouped = scored.groupBy("split", "candidate_id", "path").agg(F.array_sort(F.collect_list(score)).alias("scores"), F.first("label_id").alias("label_id"))
-    return grouped.withColumn("prediction", decide(fitted.rule, F.col("scores")).cast("int")).select(
+    return scored.groupBy("split", "candidate_id", "path").agg(F.array_sort(F.collect_list(score)).alias("scores"), F.first("label_id").alias("label_id"))
+
+
+def predict_held_out(spark: SparkSession, docs: DataFrame, plan: SplitPlan, fitted: FittedSplits) -> DataFrame:
+    """``(split, path, candidate_id, prediction, label_id)`` for every test document of every split."""
+    return score_held_out(spark, docs, plan, fitted).withColumn("prediction", decide(fitted.rule, F.col("scores")).cast("int")).select(
         "split", "path", "candidate_id", "prediction", "label_id"
     )
 

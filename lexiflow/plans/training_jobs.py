@@ -13,7 +13,7 @@ from lexiflow.operators.analysis import AnalysisSettings
 from lexiflow.operators.folds import class_index, stratified_folds
 from lexiflow.plans.corpus_jobs import labelled, language_resources
 from lexiflow.plans.feature_jobs import REPORT_SETTINGS, keyword_table, per_development_set, training_terms
-from lexiflow.session import new_scratch_dir, read_table
+from lexiflow.session import materialize, new_scratch_dir, read_table
 
 
 def corpus_for_training(spark: SparkSession, data_dir: str, corpus: str) -> tuple[DataFrame, list[str]]:
@@ -134,18 +134,21 @@ def _membership(spark, assignments: DataFrame, split_keys: dict[int, tuple[int,
     return assignments.join(F.broadcast(table), on=["outer", "inner"]).select("split", "path", "role")
 
 
-def _scores(pred: DataFrame, by: list[str], n_classes: int) -> tuple[DataFrame, str]:
+def _scores(pred: DataFrame, by: list[str], n_classes: int, score_name: str | None = None) -> tuple[DataFrame, str]:
+    """``by + (score)`` under one score of the selection menu, and the score's name."""
     classes = pred.select(*by).distinct().withColumn("class_id", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))))
     conf = M.confusion_matrix(pred, classes, by)
     n = pred.select(*by).distinct().withColumn("n_classes", F.lit(n_classes))
-    name = "f1" if n_classes == 2 else "f1_weighted"
+    name = score_name or ("f1" if n_classes == 2 else "f1_weighted")
+    if name not in M.SELECTION_SCORES or n_classes != 2 and name in M.BINARY_SCORES:
+        raise ValueError(f"unknown score {name!r} for {n_classes} classes")
     sel = M.selection_scores(conf, n, by).filter(F.col("score_name") == name)
     return sel.select(*by, F.col("value").alias("score")), name
 
 
 def nested_search(
     spark: SparkSession, data_dir: str, corpus: str, grid: str, k_outer: int = 3, k_inner: int = 3,
-    seed: str = "0", scheme: str = "ovo", stemmed: bool = True,
+    seed: str = "0", scheme: str = "ovo", stemmed: bool = True, score_name: str | None = None,
 ) -> NestedResult:
     """Grid search inside each stratified outer fold, then refit the best and predict the held-out fold."""
     docs, names = corpus_for_training(spark, data_dir, corpus)
@@ -167,7 +170,7 @@ def nested_search(
     fitted = TR.fit_plan(spark, docs, plan, resources)
     keys = spark.createDataFrame([(s, o, i) for s, (o, i) in split_keys.items()], "split int, outer_fold int, inner_fold int")
     pred = TR.predict_held_out(spark, docs, plan, fitted).join(F.broadcast(keys), on="split")
-    inner_scores, score_name = _scores(pred, ["outer_fold", "inner_fold", "candidate_id"], len(names))
+    inner_scores, score_name = _scores(pred, ["outer_fold", "inner_fold", "candidate_id"], len(names), score_name)
     inner_scores = inner_scores.cache()
     ranking = TR.rank_scores(inner_scores.withColumnRenamed("inner_fold", "fold"), ["outer_fold"])
     best_rows = ranking.filter("is_best").select("outer_fold", "candidate_id").collect()
@@ -190,7 +193,7 @@ def nested_search(
 def _outer_summary(result: NestedResult) -> DataFrame:
     pred = result.outer_predictions
     n = len(result.class_names)
-    scores, _ = _scores(pred, ["outer_fold"], n)
+    scores, _ = _scores(pred, ["outer_fold"], n, result.score_name)
     acc = M.accuracy(pred, ["outer_fold"]).select("outer_fold", "accuracy")
     best = pred.sparkSession.createDataFrame(
         [(o, c.candidate_id) for o, c in result.best.items()], "outer_fold int, candidate_id int"
@@ -215,13 +218,24 @@ def _outer_summary(result: NestedResult) -> DataFrame:
     return folds.unionByName(stats).withColumn("score_name", F.lit(result.score_name))
 
 
-def nested_cv(spark: SparkSession, data_dir: str, corpus: str = "reviews", grid: str = "small", k: int = 3, seed: str = "0") -> DataFrame:
+def nested_cv(
+    spark: SparkSession, data_dir: str, corpus: str = "reviews", grid: str = "small", k: int = 3, seed: str = "0",
+    scheme: str = "ovo", stemmed: bool = True, score_name: str | None = None,
+) -> DataFrame:
     """Held-out score of the best inner candidate in every outer fold, with mean and deviation."""
-    return _outer_summary(nested_search(spark, data_dir, corpus, grid, k, k, seed))
+    return _outer_summary(nested_search(spark, data_dir, corpus, grid, k, k, seed, scheme, stemmed, score_name))
+
 
+def grid_search(
+    spark: SparkSession, data_dir: str, corpus: str = "reviews", grid: str = "small", k: int = 3, seed: str = "0",
+    scheme: str = "ovo", stemmed: bool = True, score_name: str | None = None, out_dir: str | None = None, model_id: int = 1,
+) -> DataFrame:
+    """Rank every grid candidate on stratified folds of the labelled corpus, and refit the best on all of it.
 
-def grid_search(spark: SparkSession, data_dir: str, corpus: str = "reviews", grid: str = "small", k: int = 3, seed: str = "0") -> DataFrame:
-    """Rank every grid candidate on stratified folds of the whole labelled corpus; flag the best."""
+    ``score_name`` is one of the selection menu (default: ``f1`` for two
+    classes, else ``f1_weighted``).  The refitted model is saved as model tables
+    in ``out_dir``.
+    """
     docs, names = corpus_for_training(spark, data_dir, corpus)
     cands = TR.load_grid(read_table(spark, data_dir, "grid_candidates"), grid)
     resources = language_resources(spark, data_dir)
@@ -230,12 +244,18 @@ def grid_search(spark: SparkSession, data_dir: str, corpus: str = "reviews", gri
         F.lit(0).alias("outer"), "inner", "path", F.when(F.col("fold") == F.col("inner"), "test").otherwise("train").alias("role")
     )
     _, split_cands, split_keys = _plan_splits({(0, i): cands for i in range(k)})
-    plan = TR.SplitPlan(_membership(spark, rows, split_keys), split_cands, len(names), "ovo", True)
+    plan = TR.SplitPlan(_membership(spark, rows, split_keys), split_cands, len(names), scheme, stemmed)
     fitted = TR.fit_plan(spark, docs, plan, resources)
     keys = spark.createDataFrame([(s, i) for s, (_, i) in split_keys.items()], "split int, fold int")
     pred = TR.predict_held_out(spark, docs, plan, fitted).join(F.broadcast(keys), on="split")
-    scores, name = _scores(pred, ["fold", "candidate_id"], len(names))
-    ranked = TR.rank_scores(scores, [])
+    scores, name = _scores(pred, ["fold", "candidate_id"], len(names), score_name)
+    ranked = materialize(TR.rank_scores(scores, []))
+    best_id = ranked.where("is_best").first()["candidate_id"]
+    best = next(c for c in cands if c.candidate_id == best_id)
+    refit = TR.fit_plan(spark, docs, TR.SplitPlan(_single_split(docs), {0: [best]}, len(names), scheme, stemmed), resources)
+    tables = model_tables_of(spark, refit, 0, model_id, corpus, _corpus_lang(spark, data_dir, corpus), best, stemmed, names)
+    _write_model(out_dir or new_scratch_dir(spark, "best-model"), tables)
+    docs.unpersist()
     params = spark.createDataFrame(
         [(c.candidate_id, c.k, c.min_df, c.ngram_lo, c.ngram_hi, c.stop_words, c.use_idf, c.c, c.class_weight) for c in cands],
         "candidate_id int, k int, min_df double, ngram_lo int, ngram_hi int, stop_words boolean, use_idf boolean, c double, class_weight string",
@@ -296,17 +316,9 @@ def _corpus_lang(spark: SparkSession, data_dir: str, corpus: str) -> str:
 
 def final_model_fit(spark: SparkSession, data_dir: str, corpus: str = "reviews", grid: str = "small", k: int = 3,
                     seed: str = "0", out_dir: str | None = None, model_id: int = 1) -> DataFrame:
-    """Pick the best candidate on all labelled documents, refit it exactly and save it as model tables."""
-    ranked = grid_search(spark, data_dir, corpus, grid, k, seed)
-    best_id = int(ranked.filter("is_best").select("candidate_id").collect()[0]["candidate_id"])
-    cands = {c.candidate_id: c for c in TR.load_grid(read_table(spark, data_dir, "grid_candidates"), grid)}
-    best = cands[best_id]
-    docs, names = corpus_for_training(spark, data_dir, corpus)
-    plan = TR.SplitPlan(_single_split(docs), {0: [best]}, len(names), "ovo", True)
-    fitted = TR.fit_plan(spark, docs, plan, language_resources(spark, data_dir))
-    tables = model_tables_of(spark, fitted, 0, model_id, corpus, _corpus_lang(spark, data_dir, corpus), best, True, names)
+    """Pick the best candidate on all labelled documents and return the weights of its saved refit."""
     out_dir = out_dir or new_scratch_dir(spark, "final-model")
-    _write_model(out_dir, tables)
+    grid_search(spark, data_dir, corpus, grid, k, seed, out_dir=out_dir, model_id=model_id)
     return spark.read.parquet(os.path.join(out_dir, "model_weights"))
 
 
