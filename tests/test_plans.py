@@ -25,7 +25,7 @@ def test_no_row_at_a_time_python(spark, sf0001, job):
 def test_corpus_filter_reaches_the_scan_and_content_stays_out_of_the_shuffle(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line]
-    assert scans and all("(root" in line and "= labelled)" in line for line in scans)
-    assert job is corpus_jobs.class_index or all("= reviews)" in line for line in scans)
+    assert scans and all("EqualTo(root,labelled)" in line for line in scans)
+    assert job is corpus_jobs.class_index or all("EqualTo(corpus,reviews)" in line for line in scans)
     above_window = plan[: plan.index("WindowGroupLimit")]
     assert "content" not in above_window
