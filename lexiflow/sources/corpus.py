@@ -57,6 +57,11 @@ def is_utf8(content: F.Column) -> F.Column:
     return F.coalesce(F.is_valid_utf8(content.cast("string")), F.lit(False))
 
 
+def decoded(content: F.Column) -> F.Column:
+    """Text of valid UTF-8 ``content``, without a leading byte-order mark."""
+    return F.regexp_replace(content.cast("string"), "^" + BOM, "")
+
+
 def latest_per_path(df: DataFrame) -> DataFrame:
     """Keep, for each path, the row with the latest ``arrived_at``, then largest ``file_id``."""
     w = Window.partitionBy("path").orderBy(F.col("arrived_at").desc(), F.col("file_id").desc())
@@ -70,10 +75,9 @@ def current_state(files: DataFrame) -> DataFrame:
     need no text do not carry the content through the shuffle.
     """
     checked = files.select(*CORPUS_FILE_SCHEMA.fieldNames(), is_utf8(F.col("content")).alias("valid"))
-    text = F.regexp_replace(F.col("content").cast("string"), "^" + BOM, "")
     return latest_per_path(checked).select(
         *[name for name in CORPUS_FILE_SCHEMA.fieldNames() if name != "content"],
-        F.when(F.col("valid"), text).alias("text"),
+        F.when(F.col("valid"), decoded(F.col("content"))).alias("text"),
         "valid",
         F.when(F.col("root") == "labelled", F.col("folder")).alias("label_name"),
     )

@@ -1,14 +1,16 @@
 """A document table keyed by path, kept as committed Parquet versions.
 
-Each merge reads the newest committed version, unions the new deliveries,
-keeps the latest delivery per path (latest ``arrived_at``, then largest
-``file_id``) and writes the result as the next version, in a new folder that
-no other write uses.  Spark's job commit writes ``_SUCCESS`` last, so a
-version without it is an interrupted write and is ignored; nothing is
-overwritten or deleted.  Rerunning a merge over the same or a later input
-gives the table one run over all input would give.  Undecodable current deliveries stay in the
-state (so an older valid copy cannot come back) but are exposed only through
-:meth:`DocumentStore.quarantine`.
+Paths are dealt by hash into a fixed number of buckets.  A merge reads the
+current rows of the buckets that its deliveries fall into, keeps the latest
+delivery per path (latest ``arrived_at``, then largest ``file_id``) and writes
+these buckets as the next version, in a new folder that no other write uses.
+The table is the newest version of every bucket, so a merge costs what its
+buckets hold, not what the table holds.  Spark's job commit writes ``_SUCCESS``
+last, so a version without it is an interrupted write and is ignored; nothing
+is overwritten or deleted.  Rerunning a merge over the same or a later input
+gives the table one run over all input would give.  Undecodable current
+deliveries stay in the state (so an older valid copy cannot come back) but are
+exposed only through :meth:`DocumentStore.quarantine`.
 """
 
 from __future__ import annotations
@@ -16,12 +18,19 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lexiflow.session import new_scratch_dir
-from lexiflow.sources.corpus import DOCUMENT_COLUMNS, current_state
+from lexiflow.sources.corpus import CORPUS_FILE_SCHEMA, DOCUMENT_COLUMNS, current_state, latest_per_path
 
 STATE_COLUMNS = [*DOCUMENT_COLUMNS, "valid"]
+# Fixed for the life of a store: a path must always fall into the same bucket.
+BUCKETS = 64
+
+
+def path_bucket(path: Column) -> Column:
+    """The bucket of a path."""
+    return F.pmod(F.xxhash64(path), F.lit(BUCKETS)).cast("int")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,44 +74,49 @@ class DocumentStore:
         versions = committed_versions(self.spark, self.root)
         return max(versions) if versions else None
 
-    def state(self) -> DataFrame | None:
-        """Newest committed state (documents and quarantined paths), or None."""
-        versions = committed_versions(self.spark, self.root)
-        if not versions:
-            return None
-        return self.spark.read.parquet(versions[max(versions)])
+    def bucket_folders(self) -> dict[int, str]:
+        """Folder with the newest committed rows of each bucket."""
+        folders: dict[int, str] = {}
+        for _, version in sorted(committed_versions(self.spark, self.root).items()):
+            fs, path = _fs(self.spark, version)
+            names = [status.getPath().getName() for status in fs.listStatus(path)]
+            folders |= {int(name.removeprefix("bucket=")): os.path.join(version, name) for name in names if name.startswith("bucket=")}
+        return folders
+
+    def state(self, buckets: set[int] | None = None) -> DataFrame:
+        """Current rows (documents and quarantined paths) of the given buckets, by default of all."""
+        nothing = current_state(self.spark.createDataFrame([], CORPUS_FILE_SCHEMA)).select(*STATE_COLUMNS)
+        folders = [folder for bucket, folder in self.bucket_folders().items() if buckets is None or bucket in buckets]
+        return self.spark.read.schema(nothing.schema).parquet(*folders) if folders else nothing
 
     def merge(self, files: DataFrame) -> int:
         """Merge raw deliveries into the table; returns the new version number."""
+        touched = {row.bucket for row in files.select(path_bucket(F.col("path")).alias("bucket")).distinct().collect()}
         incoming = current_state(files).select(*STATE_COLUMNS)
-        previous = self.state()
-        combined = incoming if previous is None else previous.select(*STATE_COLUMNS).unionByName(incoming)
-        merged = current_state_of_states(combined)
+        known = touched & self.bucket_folders().keys()
+        merged = latest_per_path(self.state(known).unionByName(incoming)) if known else incoming
         version = (self.latest_version() or 0) + 1
         folder = self._new_version_dir(version)
-        merged.write.mode("errorifexists").parquet(folder)
-        # The quarantine of this version (undecodable current deliveries) as its own table.
+        dealt = merged.withColumn("bucket", path_bucket(F.col("path"))).hint("rebalance", F.col("bucket"))
+        dealt.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+        # The undecodable current deliveries of the buckets written, as a table of their own.
         quarantine_dir = os.path.join(self.root, "quarantine", os.path.basename(folder))
-        self.quarantine().write.mode("errorifexists").parquet(quarantine_dir)
+        self._undecodable(self.state(touched)).write.mode("errorifexists").parquet(quarantine_dir)
         return version
 
-    def documents(self) -> DataFrame:
-        """Current decodable documents (empty schema-less error if nothing merged yet)."""
-        state = self.state()
-        if state is None:
+    def _committed(self) -> DataFrame:
+        if self.latest_version() is None:
             raise RuntimeError(f"document store {self.root} holds no committed version")
-        return state.filter(F.col("valid")).select(*DOCUMENT_COLUMNS)
+        return self.state()
 
-    def quarantine(self) -> DataFrame:
-        """Paths whose current delivery is not valid UTF-8, with its file id."""
-        state = self.state()
-        if state is None:
-            raise RuntimeError(f"document store {self.root} holds no committed version")
+    @staticmethod
+    def _undecodable(state: DataFrame) -> DataFrame:
         return state.filter(~F.col("valid")).select("path", "file_id", "corpus", "arrived_at")
 
+    def documents(self) -> DataFrame:
+        """Current decodable documents; an error if nothing was merged yet."""
+        return self._committed().filter("valid").select(*DOCUMENT_COLUMNS)
 
-def current_state_of_states(states: DataFrame) -> DataFrame:
-    """Latest row per path of already decoded state rows."""
-    from lexiflow.sources.corpus import latest_per_path
-
-    return latest_per_path(states)
+    def quarantine(self) -> DataFrame:
+        """Paths whose current delivery is not valid UTF-8, with its file id."""
+        return self._undecodable(self._committed())

@@ -12,14 +12,17 @@ path is decided by ``(arrived_at, file_id)``, not by processing order.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexiflow.functions.text import clean_tokens
 from lexiflow.operators.analysis import LanguageResources
 from lexiflow.operators.profile import readability
 from lexiflow.operators.scoring import SavedModel, score_documents
-from lexiflow.sources.corpus import CORPUS_FILE_SCHEMA, DOCUMENT_COLUMNS, current_state, latest_per_path
+from lexiflow.sources.corpus import CORPUS_FILE_SCHEMA, DOCUMENT_COLUMNS, current_state, decoded, is_utf8
 from lexiflow.streaming.changelog import ChangeLog
 
 
@@ -137,47 +140,44 @@ def current_readability(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- document frequency --------------------------------------------------------------
 
 
+def _term_changes(_, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Terms that a path's current document gains (+1) and loses (-1) by new deliveries."""
+    known = state.get if state.exists else None
+    current = known
+    for part in deliveries:
+        for row in part.itertuples():
+            if current is None or (row.arrived, row.file_id) > tuple(current[:2]):
+                current = (row.arrived, row.file_id, row.corpus, list(row.terms))
+    if current is not known:
+        state.update(current)
+        for version, delta in ((known, -1), (current, 1)):
+            if version is not None and len(version[3]):
+                yield pd.DataFrame({"corpus": version[2], "term": list(version[3]), "delta": delta})
+
+
 def run_document_frequency(spark: SparkSession, source_dir: str, out_dir: str) -> None:
     """Keep per corpus and term the number of current labelled documents containing it.
 
-    Each batch compares its deliveries with the current version of their
-    paths: a newer delivery retracts the old document's terms (-1 each) and
-    adds its own (+1 each, if decodable); an older one changes nothing.
-    Accepted versions go to a ``documents`` log, term changes to a ``deltas`` log.
+    The state of the stream holds the terms of each path's current version: a
+    newer delivery retracts the old document's terms (-1 each) and adds its own
+    (+1 each, if decodable); an older one changes nothing.  A batch touches the
+    state of its own paths only.  Term changes go to a ``deltas`` log.
     """
-    docs_log = ChangeLog(spark, out_dir, "documents")
-    deltas_log = ChangeLog(spark, out_dir, "deltas")
+    log = ChangeLog(spark, out_dir, "deltas")
+    files = delivery_stream(spark, source_dir).filter(F.col("root") == "labelled")
+    text = F.when(is_utf8(F.col("content")), decoded(F.col("content"))).otherwise("")
+    versions = files.select(
+        "path", "file_id", F.unix_micros("arrived_at").alias("arrived"), "corpus", F.array_distinct(clean_tokens(text)).alias("terms")
+    )
+    changes = versions.groupBy("path").applyInPandasWithState(
+        _term_changes, "corpus string, term string, delta long", "arrived long, file_id long, corpus string, terms array<string>",
+        "append", GroupStateTimeout.NoTimeout,
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = current_state(batch.filter(F.col("root") == "labelled"))
-        new = state.select(
-            "path", "file_id", "arrived_at", "corpus", "valid",
-            F.when(F.col("valid"), F.array_distinct(clean_tokens(F.col("text")))).otherwise(F.array().cast("array<string>")).alias("terms"),
-        )
-        previous = docs_log.read(before=batch_id)
-        if previous is None:
-            accepted = new
-            retract = None
-        else:
-            old = latest_per_path(previous).select(
-                "path", F.col("file_id").alias("old_file_id"), F.col("arrived_at").alias("old_arrived_at"),
-                F.col("corpus").alias("old_corpus"), F.col("terms").alias("old_terms"),
-            )
-            joined = new.join(old, on="path", how="left")
-            newer = F.col("old_file_id").isNull() | (F.col("arrived_at") > F.col("old_arrived_at")) | (
-                (F.col("arrived_at") == F.col("old_arrived_at")) & (F.col("file_id") > F.col("old_file_id"))
-            )
-            accepted_rows = joined.filter(newer)
-            accepted = accepted_rows.select(*new.columns)
-            retract = accepted_rows.filter(F.col("old_file_id").isNotNull()).select(
-                F.col("old_corpus").alias("corpus"), F.explode("old_terms").alias("term"), F.lit(-1).alias("delta")
-            )
-        add = accepted.select("corpus", F.explode("terms").alias("term"), F.lit(1).alias("delta"))
-        changes = add if retract is None else add.unionByName(retract)
-        docs_log.write(accepted, batch_id)
-        deltas_log.write(changes.groupBy("corpus", "term").agg(F.sum("delta").cast("long").alias("delta")), batch_id)
+        log.write(batch.groupBy("corpus", "term").agg(F.sum("delta").alias("delta")), batch_id)
 
-    _run(delivery_stream(spark, source_dir), handle, os.path.join(out_dir, "_checkpoint"))
+    _run(changes, handle, os.path.join(out_dir, "_checkpoint"))
 
 
 def current_document_frequency(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -75,3 +75,16 @@ def test_store_merge_in_two_steps_equals_one(spark, files, tmp_path_factory):
     got = {r["path"]: r["text"] for r in store.documents().collect()}
     assert got == _expected()
     assert {r["path"] for r in store.quarantine().collect()} == {"labelled/reviews/pos/c.txt"}
+
+
+def test_a_merge_leaves_other_buckets_alone(spark, files, tmp_path_factory):
+    store = DocumentStore(spark, str(tmp_path_factory.mktemp("store") / "docs"))
+    store.merge(files.limit(0))
+    assert store.documents().count() == 0
+    store.merge(files)
+    before = store.bucket_folders()
+    store.merge(spark.createDataFrame([_row(50, "a.txt", b"new text", 60)], C.CORPUS_FILE_SCHEMA))
+    after = store.bucket_folders()
+    assert before.keys() == after.keys() and sum(before[bucket] != after[bucket] for bucket in before) == 1
+    got = {r["path"]: r["text"] for r in store.documents().collect()}
+    assert got == _expected() | {"labelled/reviews/pos/a.txt": "new text"}
