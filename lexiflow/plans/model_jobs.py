@@ -94,13 +94,10 @@ def write_prediction_outputs(spark: SparkSession, labels: DataFrame, out_dir: st
     table_dir = os.path.join(out_dir, "predictions")
     labels.write.mode("errorifexists").parquet(table_dir)
     header = f"{'File name':<{REPORT_NAME_WIDTH}}  |  {'Label':<{REPORT_LABEL_WIDTH}}"
-    head = spark.createDataFrame([(0, header), (1, "-" * len(header))], "k int, value string")
-    body = spark.read.parquet(table_dir).select(F.lit(2).alias("k"), report_line(F.col("file_name"), F.col("label")).alias("value"))
-    # A global sort puts the header and dash line at the start of the first part
-    # file; document lines spread over all parts (read the parts in name order).
-    head.unionByName(body).orderBy("k", "value").select("value").write.mode("errorifexists").text(
-        os.path.join(out_dir, "report")
-    )
+    head = spark.createDataFrame([(header + "\n" + "-" * len(header),)], "value string").coalesce(1)
+    body = spark.read.parquet(table_dir).select(report_line(F.col("file_name"), F.col("label")).alias("value"))
+    # The head is the first partition of the union and so the start of the first part file.
+    head.union(body).write.mode("errorifexists").text(os.path.join(out_dir, "report"))
     return spark.read.parquet(table_dir)
 
 
