@@ -141,8 +141,8 @@ def fit_plan(
 
     Candidates sharing a split must share its analysis setting, ``min_df``
     and ``use_idf``; they may differ in ``k``, ``c`` and ``class_weight``.
-    Classifiers train on at most ``max_rows`` documents of a split, vocabularies
-    and term scores on all of them.
+    All of them train on every document of the split; splits of more than
+    ``max_rows`` documents are solved over partitions instead of in one task.
     """
     terms = materialize(_split_terms(docs, plan, resources))
     train_docs = plan.membership.filter(F.col("role") == "train").join(docs.select("path", "label_id"), on="path")
@@ -194,13 +194,13 @@ def fit_plan(
     ]
     entry = F.struct("term", "weight", "rank")
     vectors = weighted.groupBy("split", "path").agg(F.collect_list(entry).alias("entries"))
-    chosen = SVM.bounded_rows(train_docs.select("split", "path", F.col("label_id").cast("int").alias("label")), max_rows)
+    labels = train_docs.select("split", "path", F.col("label_id").cast("int").alias("label"))
     part = lambda name, kind: F.coalesce(F.col(f"entries.{name}"), F.array().cast(kind))
-    rows = chosen.join(vectors, on=["split", "path"], how="left").select(
+    rows = labels.join(vectors, on=["split", "path"], how="left").select(
         "split", "label", part("term", "array<string>").alias("terms"), part("weight", "array<double>").alias("weights"),
         part("rank", "array<int>").cast("array<int>").alias("ranks"),
     )
-    solved = materialize(SVM.fit_classifiers(rows, fitted_tasks, "hinge" if plan.scheme == "ovo" else "squared_hinge"))
+    solved = materialize(SVM.fit_classifiers(materialize(rows), fitted_tasks, "hinge" if plan.scheme == "ovo" else "squared_hinge", max_rows))
     intercepts = solved.filter("term is null").select("task", F.col("coef").alias("b")).toPandas()
     return FittedSplits(tasks, solved.filter("term is not null"), intercepts, vocab, terms, plan.rule)
 
