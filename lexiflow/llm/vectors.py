@@ -4,8 +4,13 @@ Each pass gives every vector a key of random hyperplane signs and sorts the
 vectors by it; vectors at a small angle share long key prefixes and end up near
 each other.  Neighbours within a window are compared exactly, and the links of
 all passes are united.  The number of passes follows from the number of vectors
-and the wanted recall.  Links within each connected group are then counted by
-block-wise matrix products, so groups larger than a window lose none.
+and the wanted recall, if vectors spread evenly over the keys.  Where they
+crowd, as in a dense topic, a window reaches less far: each pass measures for
+every vector how likely it has missed a link.  Vectors above the allowed share
+go through further passes among themselves, and those that stay above it are
+compared with each other by block-wise matrix products.  Links within each
+connected group are counted in the same way, so groups larger than a window
+lose none.
 """
 
 from __future__ import annotations
@@ -25,6 +30,13 @@ WINDOW = 64
 MISSED_SHARE = 0.001
 BLOCK = 1024
 ROWS_AT_A_TIME = 2048
+KEY_BITS = 63
+# Passes over crowded vectors go on while each round of them settles this share.
+FURTHER_PASSES = 8
+SETTLED_SHARE = 0.3
+
+_DEVIATIONS = np.linspace(0, 8, 1601)
+_NORMAL_SHARES = np.array([(1 + math.erf(x / math.sqrt(2))) / 2 for x in _DEVIATIONS])
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -44,10 +56,31 @@ def passes_needed(count: int, threshold: float, window: int = WINDOW, missed: fl
     return math.ceil(math.log(missed) / math.log1p(-min(meets, 0.999)))
 
 
+def _log_missed(keys: np.ndarray, sides: np.ndarray, threshold: float, window: int) -> np.ndarray:
+    """For each but the first and last ``window`` of sorted vectors, the logarithm of the chance that a link at the threshold was missed.
+
+    ``sides`` are the dot products with the planes.  A partner is within the
+    window for certain if its key agrees on more bits than the keys a window
+    away do; each bit agrees with a chance that depends on how far the vector
+    is from the plane.
+    """
+    here = keys[window:-window]
+    apart = np.minimum(here ^ keys[: -2 * window], here ^ keys[2 * window :])
+    bits = np.minimum(KEY_BITS + 1 - np.frexp(apart.astype(np.float64))[1], KEY_BITS)
+    angle = math.acos(min(threshold, 1 - 1e-9))
+    agree = np.log(np.interp(np.abs(sides[window:-window]) / math.tan(angle), _DEVIATIONS, _NORMAL_SHARES))
+    meets = np.exp(np.cumsum(agree, axis=1)[np.arange(len(here)), bits - 1])
+    return np.log1p(-np.minimum(meets, 1 - 1e-12))
+
+
 def _neighbour_links(vectors: DataFrame, number: int, dimension: int, threshold: float, window: int) -> DataFrame:
-    """Links that one sorted pass finds."""
-    planes = np.random.default_rng(number).standard_normal((dimension, 63))
-    weights = 1 << np.arange(62, -1, -1, dtype=np.int64)
+    """Links ``a``, ``b`` that one sorted pass finds, and rows with null ``b`` and the logarithm of the chance that ``a`` missed one.
+
+    Vectors near the end of a partition have no such row: their partners may be in the next one.
+    """
+    planes = np.random.default_rng(number).standard_normal((dimension, KEY_BITS))
+    weights = 1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64)
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("log_missed", pa.float64())])
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,6 +90,7 @@ def _neighbour_links(vectors: DataFrame, number: int, dimension: int, threshold:
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, units = np.empty(0, np.int64), np.empty((0, dimension))
+        recent, sorted_keys, sides = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, KEY_BITS))
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
                 part = batch.slice(start, ROWS_AT_A_TIME)
@@ -68,24 +102,32 @@ def _neighbour_links(vectors: DataFrame, number: int, dimension: int, threshold:
                     right, left = np.nonzero(units[first:high] @ units[low:high].T >= threshold)
                     right, left = right + first, left + low
                     near = (left < right) & (right - left <= window)
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes[left[near]]), pa.array(nodes[right[near]])], ["a", "b"])
+                    pairs = [pa.array(nodes[left[near]]), pa.array(nodes[right[near]]), pa.nulls(int(near.sum()), pa.float64())]
+                    yield pa.RecordBatch.from_arrays(pairs, schema=schema)
+                recent = np.concatenate([recent, nodes[old:]])
+                sorted_keys = np.concatenate([sorted_keys, part["key"].to_numpy()])
+                sides = np.concatenate([sides, units[old:] @ planes])
+                if len(recent) > 2 * window:
+                    missed = _log_missed(sorted_keys, sides, threshold, window)
+                    yield pa.RecordBatch.from_arrays([pa.array(recent[window:-window]), pa.nulls(len(missed), pa.int64()), pa.array(missed)], schema=schema)
+                    recent, sorted_keys, sides = recent[-2 * window :], sorted_keys[-2 * window :], sides[-2 * window :]
                 nodes, units = nodes[-window:], units[-window:]
 
     keyed = vectors.mapInArrow(keys, "key bigint, node bigint, vector array<float>")
-    return keyed.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(compare, "a bigint, b bigint")
+    return keyed.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(compare, "a bigint, b bigint, log_missed double")
 
 
-def _linked_counts(members: DataFrame, threshold: float) -> DataFrame:
-    """Number of vectors linked to each node within its component.
+def _met_blocks(members: DataFrame, block: int) -> DataFrame:
+    """``members`` dealt out so that each two of a component meet in a group of ``place``, ``parts``, ``i`` and ``j``.
 
     ``members`` has ``node``, ``component``, ``copies`` and ``vector``.  Small
     components share a block; large ones are dealt out to blocks, and each two
-    blocks of a component meet in one task of at most about twice BLOCK rows.
+    blocks of a component meet in one task of at most about twice ``block`` rows.
     """
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
-    small = sizes.where(F.col("size") <= BLOCK).agg(F.sum("size")).first()[0] or 0
-    bins = -(-small // BLOCK) or 1
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    small = sizes.where(F.col("size") <= block).agg(F.sum("size")).first()[0] or 0
+    bins = -(-small // block) or 1
+    parts = F.ceil(F.col("size") / block).cast("int")
     sized = members.join(sizes, "component").withColumn("parts", parts)
     mine = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     placed = sized.select(
@@ -93,10 +135,58 @@ def _linked_counts(members: DataFrame, threshold: float) -> DataFrame:
         F.when(F.col("parts") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bins))).alias("place"),
         "parts", mine.alias("mine"),
     ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    met = placed.select(
+    return placed.select(
         "node", "component", "copies", "vector", "mine", "parts", "place", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j")
     )
 
+
+def _links_among(vectors: DataFrame, count: int, threshold: float) -> DataFrame:
+    """Links that connect all of ``vectors`` that a comparison of each two of them would connect."""
+
+    def connect(table: pa.Table) -> pa.Table:
+        units, nodes = _unit_rows(table["vector"].combine_chunks()), table["node"].to_numpy()
+        first = np.arange(len(nodes))
+        for start in range(0, len(units), BLOCK):
+            rows, columns = np.nonzero(units[start : start + BLOCK] @ units.T >= threshold)
+            while True:
+                before = first.copy()
+                np.minimum.at(first, rows + start, before[columns])
+                np.minimum.at(first, before[columns], first[rows + start])
+                first = first[first]
+                if (first[rows + start] == first[columns]).all():
+                    break
+        moved = first != np.arange(len(nodes))
+        return pa.table({"a": nodes[moved], "b": nodes[first[moved]]})
+
+    one = vectors.select("node", F.lit(0).cast("bigint").alias("component"), F.lit(1).cast("bigint").alias("copies"), "vector")
+    met = _met_blocks(one, min(max(BLOCK, count // 32), 8 * BLOCK))
+    return met.groupBy("place", "parts", "i", "j").applyInArrow(connect, "a bigint, b bigint")
+
+
+def _all_links(vectors: DataFrame, count: int, dimension: int, threshold: float, window: int, missed: float) -> DataFrame:
+    """Links that connect the near-duplicates among ``count`` vectors (``node``, ``vector``) of equal length.
+
+    A pair is settled as soon as one of its vectors is, so only unsettled vectors go on.
+    """
+    links = vectors.sparkSession.createDataFrame([], "a bigint, b bigint")
+    chances = vectors.sparkSession.createDataFrame([], "node bigint, log_missed double")
+    rest, left, number, more = vectors, count, 0, passes_needed(count, threshold, window, missed)
+    while left > 1:
+        for number in range(number, number + more):
+            found = stored(_neighbour_links(rest, number, dimension, threshold, window), "neighbours")
+            links = links.union(found.where("b is not null").select("a", "b"))
+            chances = chances.union(found.where("b is null").select(F.col("a").alias("node"), "log_missed"))
+        settled = chances.groupBy("node").agg(F.sum("log_missed").alias("log_missed")).where(F.col("log_missed") <= math.log(missed))
+        rest = stored(rest.join(settled, "node", "left_anti"), "crowded")
+        before, left, number, more = left, rest.count(), number + 1, FURTHER_PASSES
+        if left <= BLOCK or left > (1 - SETTLED_SHARE) * before:
+            break
+    return links.union(stored(_links_among(rest, left, threshold), "crowded-links")) if left > 1 else links
+
+
+def _linked_counts(members: DataFrame, threshold: float) -> DataFrame:
+    """Number of vectors linked to each node within its component (see :func:`_met_blocks`)."""
+
     def count(table: pa.Table) -> pa.Table:
         units = _unit_rows(table["vector"].combine_chunks())
         component, copies, mine = (table[name].to_numpy() for name in ("component", "copies", "mine"))
@@ -111,7 +201,7 @@ def _linked_counts(members: DataFrame, threshold: float) -> DataFrame:
             totals[rows] = linked @ copies
         return pa.table({"node": table["node"], "linked": totals})
 
-    found = met.groupBy("place", "parts", "i", "j").applyInArrow(count, "node bigint, linked bigint")
+    found = _met_blocks(members, BLOCK).groupBy("place", "parts", "i", "j").applyInArrow(count, "node bigint, linked bigint")
     return found.groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
@@ -137,8 +227,7 @@ def near_duplicate_vectors(
     links = spark.createDataFrame([], "a bigint, b bigint")
     for dimension, count in nodes.groupBy(F.size("vector").alias("d")).count().collect():
         alike = nodes.where(F.size("vector") == dimension).select("node", "vector")
-        for number in range(passes_needed(count, threshold, window, missed) if count > 1 else 0):
-            links = links.union(stored(_neighbour_links(alike, number, dimension, threshold, window).distinct(), "neighbours"))
+        links = links.union(_all_links(alike, count, dimension, threshold, window, missed))
     groups = stored(connected_components(links), "vector-groups")
     members = nodes.join(groups, "node")
     counts = stored(_linked_counts(members, threshold), "link-counts")

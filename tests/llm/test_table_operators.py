@@ -46,6 +46,18 @@ def test_vector_links_equal_comparing_all_pairs(spark, monkeypatch):
     assert sum(row.kept for row in found.values()) == len({row.component_id for row in found.values()})
 
 
+def test_vector_links_in_a_dense_topic_are_found(spark):
+    source = np.random.default_rng(8)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    topic = unit(np.sqrt(0.88) * unit(source.normal(size=(1, 64))) + np.sqrt(0.12) * unit(source.normal(size=(6000, 64))))
+    aside = source.normal(size=(600, 64))
+    aside = unit(aside - (aside * topic[:600]).sum(1, keepdims=True) * topic[:600])
+    rows = np.concatenate([topic, 0.955 * topic[:600] + np.sqrt(1 - 0.955**2) * aside, unit(source.normal(size=(3000, 64)))]).astype(np.float32)
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id int, embedding array<float>")
+    found = {row.vec_id: row for row in vectors.near_duplicate_vectors(frame).collect()}
+    assert sum(found[i].component_id == found[6000 + i].component_id for i in range(600)) >= 597
+
+
 def test_archives_round_trip(spark):
     long, other = "<p>é" + "x" * 1200, "y" * 999
     rows = [(1, "http://a/\r\nb", long), (5, "u", long), (3, None, long), (7, "u", other), (8, "u", other), (9, "u", None), (None, "u", ""), (10, "u", "a\r\n\r\nWARC/1.1\n")]
