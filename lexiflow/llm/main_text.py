@@ -1,14 +1,16 @@
 """Main text of web pages by the distribution of text over the page's lines.
 
-Markup is stripped into one line per block element.  Lines of menus, adverts
-and the like count as empty.  The text lengths are summed over a sliding window
-of lines: a surge of the sum starts the main text, a dive to nothing ends it.
+Markup is stripped into one line per block element.  Menus, adverts and the like
+count as one empty line each, unless they hold most of the text.  The text
+lengths are summed over a sliding window of lines: a surge of the sum starts the
+main text, a dive to nothing ends it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -44,6 +46,28 @@ _ASIDE_WORDS = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _HEADER_WORDS = frozenset("header masthead topbar".split())
+#: Elements whose end tag may be left out: those whose start ends them, and the elements within which that holds.
+_P_ENDERS = frozenset(
+    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu "
+    "nav ol p pre section table ul li dt dd tr td th tbody thead tfoot".split()
+)
+_ROW_GROUPS = frozenset("tbody thead tfoot".split())
+_ENDED_BY = {
+    "p": (_P_ENDERS, frozenset("table td th caption button".split())),
+    "li": (frozenset(["li"]), frozenset("ul ol menu table td th".split())),
+    "dt": (frozenset(["dt", "dd"]), frozenset("dl table td th".split())),
+    "dd": (frozenset(["dt", "dd"]), frozenset("dl table td th".split())),
+    "td": (frozenset(["td", "th", "tr"]) | _ROW_GROUPS, frozenset(["table"])),
+    "th": (frozenset(["td", "th", "tr"]) | _ROW_GROUPS, frozenset(["table"])),
+    "tr": (frozenset(["tr"]) | _ROW_GROUPS, frozenset(["table"])),
+    **{name: (_ROW_GROUPS, frozenset(["table"])) for name in _ROW_GROUPS},
+    "option": (frozenset(["option", "optgroup"]), frozenset(["select"])),
+    "head": (frozenset(["body"]), frozenset()),
+}
+_ENDERS = {ender: [name for name, (enders, _) in _ENDED_BY.items() if ender in enders] for ender in frozenset().union(*(e for e, _ in _ENDED_BY.values()))}
+#: End tags within a table cell do not end elements around the table, save for those of the table itself.
+_CELLS = frozenset("td th caption".split())
+_AROUND_CELLS = frozenset("td th caption tr tbody thead tfoot table body html".split())
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
@@ -57,17 +81,84 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     return bool(words & _ASIDE_WORDS or not in_article and words & _HEADER_WORDS)
 
 
+def _element_ends(names: list[str], closing: list[bool]) -> list[int]:
+    """For each start tag, the number of the first tag after its element; end tags left out are where HTML implies them."""
+    ends = [len(names)] * len(names)
+    opened: list[int] = []
+    counts: Counter[str] = Counter()
+
+    def end(depth: int, following: int) -> None:
+        for number in opened[depth:]:
+            ends[number] = following
+            counts[names[number]] -= 1
+        del opened[depth:]
+
+    for number, name in enumerate(names):
+        if closing[number]:
+            if not counts[name]:
+                continue
+            for depth in range(len(opened) - 1, -1, -1):
+                other = names[opened[depth]]
+                if other == name:
+                    end(depth + 1, number)
+                    end(depth, number + 1)
+                    break
+                if other in _CELLS and name not in _AROUND_CELLS:
+                    break
+        elif name:
+            ended = [other for other in _ENDERS.get(name, ()) if counts[other]]
+            for other in ended:
+                for depth in range(len(opened) - 1, -1, -1):
+                    if names[opened[depth]] == other:
+                        end(depth, number)
+                        break
+                    if names[opened[depth]] in _ENDED_BY[other][1]:
+                        break
+            if name not in _VOID:
+                opened.append(number)
+                counts[name] += 1
+    return ends
+
+
+def _text_before(page: str, tags: list[re.Match], names: list[str], closing: list[bool]) -> list[int]:
+    """Characters of text outside links before each tag and, last, in the whole page."""
+    total, place, in_link, before = 0, 0, False, []
+    for tag, name, closes in zip(tags, names, closing):
+        if not in_link and tag.start() > place:
+            total += len(page[place : tag.start()].strip())
+        before.append(total)
+        place = tag.end()
+        if name == "a":
+            in_link = not closes
+    return [*before, total + (0 if in_link else len(page[place:].strip()))]
+
+
 def page_lines(page: str) -> tuple[list[str], np.ndarray]:
     """Text of each block of a page, and the length with which it counts.
 
     Text outside an article or main element counts nothing if the page has such
-    an element; otherwise text within links does not count.
+    an element; otherwise text within links does not count.  A part that is not
+    main text gives one empty line.  An element with most of the text of the
+    longest main element, of the longest article or, without these, of the page
+    is never such a part, whatever it is called.
     """
+    tags = list(_MARKUP.finditer(page))
+    names, closing = [(tag["name"] or "").lower() for tag in tags], [bool(tag["close"]) for tag in tags]
+    ends, before = _element_ends(names, closing), _text_before(page, tags, names, closing)
+    longest: dict[str, tuple[int, int, int]] = {}
+    for number, name in enumerate(names):
+        if name in ("main", "article") and not closing[number]:
+            longest[name] = max(longest.get(name, (-1, 0, 0)), (before[ends[number]] - before[number], number, ends[number]))
+    cores = list(longest.values()) or [(before[-1], 0, len(tags))]
+
+    def holds_most(start: int, end: int) -> bool:
+        return any(2 * (before[min(end, last)] - before[max(start, first)]) > size for size, first, last in cores if first < end and start < last)
+
     lines: list[str] = []
     weights: list[tuple[int, int]] = []
     parts: list[str] = []
-    linked = depth = articles = in_link = 0
-    skipped, seen_article = "", False
+    linked = articles = in_link = 0
+    seen_article = False
 
     def end_line() -> None:
         nonlocal linked
@@ -78,37 +169,34 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray]:
         parts.clear()
         linked = 0
 
-    place = 0
-    for tag in _MARKUP.finditer(page):
-        if not skipped and tag.start() > place:
+    place = following = 0
+    for number, (tag, name) in enumerate(zip(tags, names)):
+        if number < following:
+            continue
+        if tag.start() > place:
             parts.append(page[place : tag.start()])
             linked += in_link and tag.start() - place
         place = tag.end()
-        name = (tag["name"] or "").lower()
-        if skipped:
-            if name == skipped:
-                depth += -1 if tag["close"] else 1
-                if not depth:
-                    skipped = ""
-            continue
         if name in _BLOCKS:
             end_line()
         elif name == "br":
             parts.append(" ")
-        if tag["close"]:
+        if closing[number]:
             articles -= name in ("article", "main") and articles > 0
             in_link = in_link and name != "a"
-        elif name and name not in _VOID and _is_aside(name, tag["attributes"], articles > 0):
+        elif name and name not in _VOID and _is_aside(name, tag["attributes"], articles > 0) and not holds_most(number, ends[number]):
             end_line()
-            skipped, depth = name, 1
+            following = ends[number]
+            # an end tag belongs to its element, a tag that implies the end does not
+            ended = following > number + 1 and closing[following - 1] and names[following - 1] == name
+            place = tags[following - 1].end() if ended else tags[following].start() if following < len(tags) else len(page)
         elif name in ("article", "main"):
             articles += 1
             seen_article = True
         elif name == "a":
             in_link = 1
-    if not skipped:
-        parts.append(page[place:])
-        end_line()
+    parts.append(page[place:])
+    end_line()
     return lines, np.array([inside if seen_article else open_text for inside, open_text in weights], dtype=np.int64)
 
 
@@ -128,11 +216,9 @@ def main_text(page: str | None, window: int = WINDOW, surge_chars: int = SURGE_C
     sums = np.convolve(np.concatenate([lengths, np.zeros(window - 1, np.int64)]), np.ones(window, np.int64), "valid")
     surge = 1 if marked else min(surge_chars, int(sums.max()))
     flowing = np.concatenate([[0], (sums > 0).astype(np.int8), [0]])
-    kept: list[str] = []
-    for start, dive in zip(np.flatnonzero(np.diff(flowing) == 1), np.flatnonzero(np.diff(flowing) == -1)):
-        if sums[start:dive].max() >= surge:
-            kept += [lines[i] for i in range(start, dive) if lengths[i]]
-    return "\n".join(kept)
+    runs = zip(np.flatnonzero(np.diff(flowing) == 1), np.flatnonzero(np.diff(flowing) == -1))
+    surging = [(start, dive) for start, dive in runs if sums[start:dive].max() >= surge]
+    return "\n".join(lines[i] for start, dive in surging for i in range(start, dive) if lengths[i])
 
 
 def extract_main_text(pages: DataFrame, window: int = WINDOW, surge_chars: int = SURGE_CHARS) -> DataFrame:

@@ -206,6 +206,21 @@ def test_main_text_is_the_article():
     assert [main_text.main_text(page) for page in (None, "", "<p>", "<!-- a", "<a title='x", "plain")] == ["", "", "", "", "<a title='x", "plain"]
 
 
+def test_main_text_inside_elements_named_like_asides():
+    long = " ".join(["text"] * 40)
+    for name in ("main", "article"):
+        assert main_text.main_text(PAGE % f'<div class="content-sidebar-wrap"><{name}><p>{long}</p></{name}><div class="sidebar">Other</div></div>') == long
+    assert main_text.main_text(f'<body><div class="social-page"><p>{long}</p></div><div class="related">More</div></body>') == long
+    related = '<section class="related"><article>Another story</article></section>'
+    assert main_text.main_text(f"<article><p>{long}</p></article>{related}") == long
+
+
+def test_asides_end_where_html_implies_it():
+    long = " ".join(["text"] * 40)
+    assert main_text.main_text(f'<main><ul><li class="share">Share<li>One</ul><p class="notice">Old page<p>{long}</main>') == f"One\n{long}"
+    assert main_text.main_text(f'<main><div><p class="notice">Old page</div>{long}</main>') == long
+
+
 def test_main_text_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", 5), (1, None, None, 5), (None, "", "", 5)], "page_id int, url string, html string, n_chars int")
     assert sorted((row.text, row.n_chars) for row in main_text.extract_main_text(pages).collect()) == [("", 0), ("", 0), ("a", 1)]
