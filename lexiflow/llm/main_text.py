@@ -2,8 +2,8 @@
 
 Markup is stripped into one line per block element.  Menus, adverts and the like
 count as one empty line each, unless they hold most of the text.  The text
-lengths are summed over a sliding window of lines: a surge of the sum starts the
-main text, a dive to nothing ends it.
+lengths are summed over a sliding window of lines: the first surge of the sum
+starts the main text, the dive to nothing after the last surge ends it.
 """
 
 from __future__ import annotations
@@ -164,8 +164,9 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray]:
         nonlocal linked
         text = "".join(parts)
         text = " ".join((html.unescape(text) if "&" in text else text).split())
-        lines.append(text)
-        weights.append((len(text) if articles else 0, len(text) if 2 * linked <= len(text) else 0))
+        if text:
+            lines.append(text)
+            weights.append((len(text) if articles else 0, len(text) if 2 * linked <= len(text) else 0))
         parts.clear()
         linked = 0
 
@@ -186,6 +187,8 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray]:
             in_link = in_link and name != "a"
         elif name and name not in _VOID and _is_aside(name, tag["attributes"], articles > 0) and not holds_most(number, ends[number]):
             end_line()
+            lines.append("")
+            weights.append((0, 0))
             following = ends[number]
             # an end tag belongs to its element, a tag that implies the end does not
             ended = following > number + 1 and closing[following - 1] and names[following - 1] == name
@@ -204,8 +207,8 @@ def main_text(page: str | None, window: int = WINDOW, surge_chars: int = SURGE_C
     """Main text of one page, one line per block; empty if there is none.
 
     Sums of at least ``surge_chars`` characters over ``window`` lines are a
-    surge.  Pages with less text than that surge at their largest sum, and in a
-    marked article any text does.
+    surge; text between two surges is kept however short.  Pages with less text
+    than that surge at their largest sum, and in a marked article any text does.
     """
     if not page:
         return ""
@@ -218,7 +221,7 @@ def main_text(page: str | None, window: int = WINDOW, surge_chars: int = SURGE_C
     flowing = np.concatenate([[0], (sums > 0).astype(np.int8), [0]])
     runs = zip(np.flatnonzero(np.diff(flowing) == 1), np.flatnonzero(np.diff(flowing) == -1))
     surging = [(start, dive) for start, dive in runs if sums[start:dive].max() >= surge]
-    return "\n".join(lines[i] for start, dive in surging for i in range(start, dive) if lengths[i])
+    return "\n".join(lines[i] for i in range(surging[0][0], surging[-1][1]) if lengths[i])
 
 
 def extract_main_text(pages: DataFrame, window: int = WINDOW, surge_chars: int = SURGE_CHARS) -> DataFrame:

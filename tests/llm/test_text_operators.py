@@ -221,6 +221,14 @@ def test_asides_end_where_html_implies_it():
     assert main_text.main_text(f'<main><div><p class="notice">Old page</div>{long}</main>') == long
 
 
+def test_short_paragraphs_within_the_main_text_are_kept():
+    long = " ".join(["text"] * 40)
+    paragraphs = [long, "Short.", "Yes.", "No.", long]
+    assert main_text.main_text("".join(f"<div><div><p>{text}</p></div></div>" for text in paragraphs)) == "\n".join(paragraphs)
+    advert = '<div class="ad">Buy</div>' * 4
+    assert main_text.main_text(f"<p>{long}</p>{advert}<p>Short.</p>{advert}<p>{long}</p>") == f"{long}\nShort.\n{long}"
+
+
 def test_main_text_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", 5), (1, None, None, 5), (None, "", "", 5)], "page_id int, url string, html string, n_chars int")
     assert sorted((row.text, row.n_chars) for row in main_text.extract_main_text(pages).collect()) == [("", 0), ("", 0), ("a", 1)]
