@@ -1,9 +1,9 @@
 """License notices in documents, found by how well known wordings compress them.
 
 Parts of a text that speak of licensing are compressed twice: plainly, and with
-a license's wording as a raw dictionary.  The license that saves most bytes is
-the best candidate; it is confirmed or refused by the exact words in which the
-text and the wording differ.
+a license's wording as a raw dictionary.  Wordings are tried in the order of the
+bytes they save for their length; each that shares enough words with the text is
+confirmed or refused by the exact words in which the two differ.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -81,8 +82,8 @@ NOTICES = (
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC0-1.0", "To the extent possible under law, the author has dedicated all copyright to the public domain worldwide under CC0 1.0"),
 )
-#: Beginnings of words without which a text names no license.
-_HINTS = ("licen", "permission is", "redistribut", "free software", "public domain")
+#: Words without which a text names no license.
+_HINTS = re.compile(r"licen|permission\W+is|redistribut|free\W+software|public\W+domain", re.IGNORECASE)
 _WORDS = re.compile(r"\w+(?:\.\w+)*")
 #: Words of a wording that may be missing or different without changing which license is meant.
 _LOOSE = frozenset("a an the this work is are program software file released licensed under license by of or and to in".split())
@@ -92,55 +93,75 @@ def _words(text: str) -> list[str]:
     return [word.lower() for word in _WORDS.findall(text)]
 
 
+class _Wording(NamedTuple):
+    """A wording's words, the places of its hints among them, and a compressor that knows it."""
+
+    license: str
+    length: int
+    words: list[str]
+    distinct: frozenset[str]
+    hints: list[int]
+    primed: zstandard.ZstdCompressor
+
+
 @lru_cache(maxsize=4)
-def _compressors(notices: tuple[tuple[str, str], ...]) -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor], list[list[str]]]:
+def _prepared(notices: tuple[tuple[str, str], ...]) -> tuple[zstandard.ZstdCompressor, list[_Wording], int]:
+    """The plain compressor, the wordings, and how far from a hint a notice may reach."""
     options = {"level": 3, "write_content_size": False, "write_checksum": False}
-    primed = [
-        zstandard.ZstdCompressor(
-            dict_data=zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), write_dict_id=False, **options
-        )
-        for _, wording in notices
-    ]
-    return zstandard.ZstdCompressor(**options), primed, [_words(wording) for _, wording in notices]
+    wordings = []
+    for name, wording in notices:
+        known = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        primed = zstandard.ZstdCompressor(dict_data=known, write_dict_id=False, **options)
+        words = _words(wording)
+        hints = sorted({len(_words(wording[: hint.end()])) - 1 for hint in _HINTS.finditer(wording)})
+        wordings.append(_Wording(name, len(wording), words, frozenset(words), hints, primed))
+    return zstandard.ZstdCompressor(**options), wordings, 3 * max((len(wording) for _, wording in notices), default=0)
 
 
 def find_notices(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICES, max_changed: float = MAX_CHANGED_SHARE) -> list[tuple]:
     """Notices in one text: license, begin, end, bytes saved, missing words and added words.
 
-    A block starts at each line that hints at a license and is as long as the
-    wording needs.  A wording is confirmed if at most ``max_changed`` of its
-    words are missing or replaced, and none that tells licenses apart (names and
-    version numbers).
+    Every hint at a license is laid over each hint of each wording, so a notice
+    may begin before the hint and anywhere in a line; the search goes on right
+    after it.  A wording is confirmed if at most ``max_changed`` of its words are
+    missing or replaced, and none that tells licenses apart (names and version
+    numbers).  The longest confirmed wording counts.
     """
-    lower = text.lower() if text else ""
-    if not any(hint in lower for hint in _HINTS):
-        return []
-    plain, primed, wordings = _compressors(notices)
     found: list[tuple] = []
-    done = place = 0
-    for line in text.splitlines(keepends=True):
-        start, place = place, place + len(line)
-        if start < done or not any(hint in line.lower() for hint in _HINTS):
+    done = 0
+    plain, wordings, reach = _prepared(notices)
+    for hint in _HINTS.finditer(text or ""):
+        if hint.start() < done:
             continue
+        spans = list(_WORDS.finditer(text, max(done, hint.start() - reach), min(len(text), hint.end() + reach)))
+        words = [span[0].lower() for span in spans]
+        near = frozenset(words)
+        here = next((place for place, span in enumerate(spans) if span.end() >= hint.end()), len(spans))
+        ranked = []
+        for number, wording in enumerate(wordings):
+            allowed = int(max(1, max_changed * len(wording.words)))
+            if len(wording.distinct - near) > allowed:
+                continue
+            for place in wording.hints:
+                first, last = max(0, here - place - allowed), min(len(spans), here - place + len(wording.words) + allowed)
+                if last <= first or len(wording.distinct.difference(words[first:last])) > allowed:
+                    continue
+                block = text[spans[first].start() : spans[last - 1].end()].lower().encode("utf-8", "replace")
+                gain = len(plain.compress(block)) - len(wording.primed.compress(block))
+                ranked.append((gain, gain, number, first, last))
         best = None
-        saved = []
-        for number, (_, wording) in enumerate(notices):
-            block = text[start : start + max(len(line), 2 * len(wording))].lower().encode("utf-8", "replace")[: 2 * len(wording) + len(line)]
-            saved.append((len(plain.compress(block)) - len(primed[number].compress(block)), number))
-        for gain, number in sorted(saved, reverse=True)[:CANDIDATES]:
-            match = _differences(text, start, max(len(line), 2 * len(notices[number][1])), wordings[number], max_changed)
-            if match and (best is None or match[1] - match[0] > best[2] - best[1]):
-                best = (notices[number][0], match[0], match[1], gain, match[2], match[3])
+        for _, gain, number, first, last in sorted(ranked, reverse=True)[:CANDIDATES]:
+            match = _differences(spans[first:last], words[first:last], wordings[number].words, max_changed)
+            if match and match[0] <= hint.start() < match[1] and (best is None or match[1] - match[0] > best[2] - best[1]):
+                best = (wordings[number].license, match[0], match[1], gain, match[2], match[3])
         if best:
             found.append(best)
             done = best[2]
     return found
 
 
-def _differences(text: str, start: int, length: int, wording: list[str], max_changed: float) -> tuple | None:
-    """Place of ``wording`` in the block, with the words missing from and added to it; None if it differs too much."""
-    spans = list(_WORDS.finditer(text, start, min(len(text), start + length)))
-    words = [span[0].lower() for span in spans]
+def _differences(spans: list[re.Match], words: list[str], wording: list[str], max_changed: float) -> tuple | None:
+    """Place of ``wording`` among the words, with the words missing from and added to it; None if it differs too much."""
     runs = [run for run in SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks() if run.size]
     if not runs:
         return None

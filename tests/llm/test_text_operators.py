@@ -1,6 +1,7 @@
 """Text operators on small tables with null, empty, long and repeated texts and clashing column names."""
 
 import random
+import textwrap
 from itertools import pairwise
 
 import numpy as np
@@ -192,6 +193,19 @@ def test_licenses_are_told_apart_by_their_words():
         assert name in [found for found, _ in find(f"{prose(1, 9)}\n{wrapped}\n{prose(2, 9)}")]
 
 
+def test_licenses_are_found_anywhere_in_a_line():
+    names = lambda text: [notice[0] for notice in licenses.find_notices(text)]
+    for short in ("Licensed under CC BY 4.0", "Released under the MIT License"):
+        name = dict((wording, name) for name, wording in licenses.NOTICES)[short]
+        assert names(f"{prose(1, 300)}. {short}. {prose(2, 300)}") == [name]
+    each = [(name, wording) for name, wording in licenses.NOTICES]
+    assert names(f" {prose(3, 5)} ".join(wording for _, wording in each)) == [name for name, _ in each]
+    assert names("Released under the MIT License. Licensed under CC BY 4.0. Released under the MIT License.") == ["MIT", "CC-BY-4.0", "MIT"]
+    for width in (30, 50, 70):
+        for name, wording in [notice for notice in each if notice[0] == "MPL-2.0"]:
+            assert names("\n".join(f" * {line}" for line in textwrap.wrap(wording, width))) == [name]
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href="/">Home</a></nav>
 <div class="cookie-notice">We use cookies</div>%s<aside>Other news</aside><script>var a = "</p>";</script>
 <div id="comments"><p>Nice article, thanks for writing all of this down for us.</p></div><form><label>Mail</label></form><footer>&copy; 2020</footer></body></html>"""
