@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lexiflow.llm.common import slices
 from lexiflow.session import read_table
 
-CANDIDATES = 4
 MAX_CHANGED_SHARE = 0.1
 
 #: Wordings by which texts name their license: identifier and notice. "*" stands for any words.
@@ -148,9 +147,9 @@ def find_notices(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICE
                     continue
                 block = text[spans[first].start() : spans[last - 1].end()].lower().encode("utf-8", "replace")
                 gain = len(plain.compress(block)) - len(wording.primed.compress(block))
-                ranked.append((gain, gain, number, first, last))
+                ranked.append((gain / wording.length, gain, number, first, last))
         best = None
-        for _, gain, number, first, last in sorted(ranked, reverse=True)[:CANDIDATES]:
+        for _, gain, number, first, last in sorted(ranked, reverse=True):
             match = _differences(spans[first:last], words[first:last], wordings[number].words, max_changed)
             if match and match[0] <= hint.start() < match[1] and (best is None or match[1] - match[0] > best[2] - best[1]):
                 best = (wordings[number].license, match[0], match[1], gain, match[2], match[3])

@@ -202,7 +202,7 @@ def test_licenses_are_found_anywhere_in_a_line():
     assert names(f" {prose(3, 5)} ".join(wording for _, wording in each)) == [name for name, _ in each]
     assert names("Released under the MIT License. Licensed under CC BY 4.0. Released under the MIT License.") == ["MIT", "CC-BY-4.0", "MIT"]
     for width in (30, 50, 70):
-        for name, wording in [notice for notice in each if notice[0] == "MPL-2.0"]:
+        for name, wording in each:
             assert names("\n".join(f" * {line}" for line in textwrap.wrap(wording, width))) == [name]
 
 
