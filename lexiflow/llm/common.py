@@ -37,3 +37,18 @@ def discard(spark: SparkSession, table: DataFrame) -> None:
     for folder in {name.rpartition("/")[0] for name in table.inputFiles()}:
         path = jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def join_values(rows: DataFrame, values: DataFrame, key: str, weight: str) -> DataFrame:
+    """Inner join of ``rows`` with ``values``, which has one row per ``key``, when few keys may hold most rows.
+
+    ``weight`` is a column of ``values`` with the number of ``rows`` of its key;
+    it is left out of the result.  Keys with over a thousandth of all rows number
+    less than a thousand, so their values are broadcast; only the rows of other
+    keys are exchanged.
+    """
+    total = values.agg(F.sum(weight)).first()[0] or 0
+    common = F.col(weight) * 1000 > total
+    heavy = F.broadcast(values.where(common).drop(weight))
+    light = rows.join(heavy.select(key), key, "left_anti").join(values.where(~common).drop(weight), key)
+    return rows.join(heavy, key).unionByName(light)

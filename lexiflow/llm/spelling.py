@@ -64,7 +64,6 @@ class Acceptor:
         self.arcs: list[dict[str, int]] = []
         self.final: list[bool] = []
         self._states: dict[tuple, int] = {}
-        self._common: dict[tuple[int, int], list[str]] = {}
         self._edited: dict[int, list[tuple[str, str]]] = {}
         open_states: list[tuple[list[bool], dict[str, int]]] = [([False], {})]
         last = ""
@@ -92,24 +91,21 @@ class Acceptor:
 
     def common(self, left: int, right: int) -> list[str]:
         """Endings that both states accept."""
-        pair = (left, right) if left < right else (right, left)
-        if pair not in self._common:
-            found, waiting = [], [("", left, right)]
-            while waiting:
-                start, left, right = waiting.pop()
-                run: list[str] = []
-                while True:
-                    if self.final[left] and self.final[right]:
-                        found.append(start + "".join(run))
-                    letters = self.arcs[left].keys() & self.arcs[right].keys()
-                    if len(letters) != 1:
-                        break
-                    run.append(*letters)
-                    left, right = self.arcs[left][run[-1]], self.arcs[right][run[-1]]
-                start += "".join(run) if letters else ""
-                waiting.extend((start + letter, self.arcs[left][letter], self.arcs[right][letter]) for letter in letters)
-            self._common[pair] = found
-        return self._common[pair]
+        found, waiting = [], [("", left, right)]
+        while waiting:
+            start, left, right = waiting.pop()
+            run: list[str] = []
+            while True:
+                if self.final[left] and self.final[right]:
+                    found.append(start + "".join(run))
+                letters = self.arcs[left].keys() & self.arcs[right].keys()
+                if len(letters) != 1:
+                    break
+                run.append(*letters)
+                left, right = self.arcs[left][run[-1]], self.arcs[right][run[-1]]
+            start += "".join(run) if letters else ""
+            waiting.extend((start + letter, self.arcs[left][letter], self.arcs[right][letter]) for letter in letters)
+        return found
 
     def edited(self, state: int) -> list[tuple[str, str]]:
         """Pairs of accepted endings of ``state`` that differ by one edit at their first letter."""
