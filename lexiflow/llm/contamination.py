@@ -2,7 +2,7 @@
 
 An occurrence of an item of m characters with at most k edits shares at least
 m + 1 - q - kq character q-grams with it, and all of them lie within k diagonals
-of each other.  Shared q-grams are counted in overlapping diagonal bands, the
+of each other.  Short items take shorter q-grams, so that the bound stays above 0.  Shared q-grams are counted in overlapping diagonal bands, the
 bands that reach the bound are kept, and a banded alignment decides.
 """
 
@@ -20,7 +20,7 @@ from lexiflow.session import read_table
 
 GRAM = 8
 MAX_EDIT_SHARE = 0.1
-INDEX_CHARS = 20_000_000
+INDEX_CHARS = 5_000_000
 CHARS_AT_A_TIME = 1 << 20
 _FILTER_BITS = 20
 _MATCH = "doc_id bigint, item_id bigint, begin int, end int, edits int"
@@ -81,7 +81,7 @@ def aligned(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int
 
 @dataclass
 class ItemIndex:
-    """Sorted q-grams of the items of one block."""
+    """Sorted q-grams of items that are searched for by q-grams of the same size."""
 
     ids: list
     codes: list[np.ndarray]
@@ -95,24 +95,22 @@ class ItemIndex:
     reach: int
 
     @classmethod
-    def build(cls, items: list[tuple], gram: int, max_edit_share: float) -> ItemIndex:
-        """Items shorter than a q-gram are left out; items too short for the full budget get the largest that still filters."""
-        kept = [(item_id, codes) for item_id, text in items if len(codes := _trimmed(normalized(text)[0])) >= gram]
-        lengths = np.array([len(codes) for _, codes in kept], dtype=np.int64)
-        budgets = np.minimum((lengths * max_edit_share).astype(np.int64), (lengths - gram) // gram)
-        hashes = [gram_hashes(codes, gram) for _, codes in kept]
+    def build(cls, items: list[tuple[int, np.ndarray, int]], gram: int) -> ItemIndex:
+        """``items`` are ids, normalized codes and numbers of allowed edits."""
+        lengths = np.array([len(codes) for _, codes, _ in items], dtype=np.int64)
+        budgets = np.array([budget for *_, budget in items], dtype=np.int64)
+        hashes = [gram_hashes(codes, gram) for _, codes, _ in items]
         flat = np.concatenate([*hashes, np.empty(0, np.uint64)])
         order = np.argsort(flat, kind="stable")
-        owners = np.repeat(np.arange(len(kept)), [len(h) for h in hashes])[order]
-        offsets = np.concatenate([*[np.arange(len(h)) for h in hashes], np.empty(0, np.int64)])[order]
+        owners = np.repeat(np.arange(len(items), dtype=np.int32), [len(h) for h in hashes])[order]
+        offsets = np.concatenate([np.arange(len(h), dtype=np.int32) for h in hashes])[order]
         common = np.zeros(1 << _FILTER_BITS, dtype=bool)
         common[flat >> np.uint64(64 - _FILTER_BITS)] = True
         needed = lengths + 1 - gram - budgets * gram
-        return cls([i for i, _ in kept], [c for _, c in kept], budgets, needed, gram, flat[order], owners, offsets.astype(np.int64), common, int(lengths.max(initial=0)))
+        return cls([i for i, *_ in items], [c for _, c, _ in items], budgets, needed, gram, flat[order], owners, offsets, common, int(lengths.max()))
 
-    def find(self, text: str | None) -> list[tuple]:
-        """(item id, begin, end, edits) of every item found in ``text``, one row per separate occurrence."""
-        codes, places = normalized(text)
+    def find(self, codes: np.ndarray, places: np.ndarray) -> list[tuple]:
+        """(item id, begin, end, edits) of every item found in a normalized text, one row per separate occurrence."""
         found: dict[tuple, tuple] = {}
         for start in range(0, max(1, len(codes)), CHARS_AT_A_TIME):
             part = codes[start : start + CHARS_AT_A_TIME + 2 * self.reach]
@@ -133,7 +131,7 @@ class ItemIndex:
         if not sizes.any():
             return
         entry = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        item = self.owners[entry]
+        item = self.owners[entry].astype(np.int64)
         width = self.budgets[item] + 1
         band = (np.repeat(at, sizes) - self.offsets[entry] + self.reach) // width
         span = np.int64((len(codes) + 2 * self.reach) + 2)
@@ -148,6 +146,24 @@ class ItemIndex:
             yield which, max(0, first - slack), min(len(codes), first + len(self.codes[which]) + 2 * slack)
 
 
+def item_indexes(items: list[tuple], gram: int = GRAM, max_edit_share: float = MAX_EDIT_SHARE) -> list[ItemIndex]:
+    """Indexes of ``items`` (id and text), one for each size of q-grams; most items take the largest."""
+    by_size: dict[int, list] = {}
+    for item_id, text in items:
+        codes = _trimmed(normalized(text)[0])
+        budget = int(len(codes) * max_edit_share)
+        size = min(gram, len(codes) // (budget + 1))
+        if size:
+            by_size.setdefault(size, []).append((item_id, codes, budget))
+    return [ItemIndex.build(alike, size) for size, alike in sorted(by_size.items())]
+
+
+def find_items(indexes: list[ItemIndex], text: str | None) -> list[tuple]:
+    """(item id, begin, end, edits) of every item found in ``text``."""
+    codes, places = normalized(text)
+    return [match for index in indexes for match in index.find(codes, places)]
+
+
 def _trimmed(codes: np.ndarray) -> np.ndarray:
     return codes[:-1] if len(codes) and codes[-1] == 32 else codes
 
@@ -173,7 +189,7 @@ def benchmark_matches(
     characters, after lower-casing and joining white space.  Returns ``doc_id``,
     ``item_id``, the character range ``begin``, ``end`` in the document and
     ``edits``; a passage that two items share is reported for both.  Null and
-    empty texts, and items shorter than ``gram`` characters, match nothing.
+    empty texts and items match nothing; items too short for an edit match exactly.
 
     The items are sent to the tasks in blocks of about ``index_chars``
     characters; a larger benchmark takes more passes over the documents.
@@ -185,7 +201,7 @@ def benchmark_matches(
     result = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex.build([tuple(row) for row in rows], gram, max_edit_share))
+        index = docs.sparkSession.sparkContext.broadcast(item_indexes([tuple(row) for row in rows], gram, max_edit_share))
         found = texts.mapInArrow(_finder(index), _MATCH)
         result = found if result is None else result.union(found)
     return result
@@ -194,7 +210,7 @@ def benchmark_matches(
 def _finder(index):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [(doc, *match) for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]) for match in index.value.find(text.as_py())]
+            rows = [(doc, *match) for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]) for match in find_items(index.value, text.as_py())]
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 5, kinds)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "begin", "end", "edits"])
