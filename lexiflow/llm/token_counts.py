@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -24,6 +25,9 @@ from lexiflow.session import read_table
 #: How byte-level BPE vocabularies of this kind split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space that the split pattern's look-ahead can't take in one go.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 def ranks_path(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> str:
     """Path of a rank file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -31,12 +35,26 @@ def ranks_path(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -
 
 
 @lru_cache(maxsize=2)
-def _encoding(content: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoder, and the number of bytes of each token."""
+def _encoding(content: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The encoder, one that takes a text as a single word, and the number of bytes of each token."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    encoder, whole = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for name, pattern in (("ranks", SPLIT_PATTERN), ("whole", r"[\s\S]+")))
+    return encoder, whole, sizes
+
+
+def encode(text: str, encoder: tiktoken.Encoding, whole: tiktoken.Encoding, long_space: re.Pattern = _LONG_SPACE) -> list[int]:
+    """Tokens of a text, with long runs of white space cut out where the split pattern cuts them.
+
+    The pattern takes a run as one word, but leaves its last character to what follows.
+    """
+    tokens, start = [], 0
+    for run in long_space.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoder.encode_ordinary(text[start : run.start()]) + whole.encode_ordinary(text[run.start() : end])
+        start = end
+    return tokens + encoder.encode_ordinary(text[start:])
 
 
 def allocate(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -72,12 +90,12 @@ def section_token_counts(docs: DataFrame, ranks_file: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("section", pa.int32()), ("begin", pa.int32()), ("end", pa.int32()), ("n_tokens", pa.int32())])
 
     def count(text: str) -> np.ndarray:
-        encoder, sizes = _encoding(ranks.value)
+        encoder, whole, sizes = _encoding(ranks.value)
         data = text.encode("utf-8", "replace")
         bounds = _lines(data)
         if not data:
             return np.zeros((3, 1), np.int64)
-        ends = np.cumsum(sizes[np.asarray(encoder.encode_ordinary(text), dtype=np.int64)])
+        ends = np.cumsum(sizes[np.asarray(encode(text, encoder, whole), dtype=np.int64)])
         starts = np.concatenate([[0], ends[:-1]])
         counts = np.bincount(allocate(starts, ends, bounds), minlength=len(bounds) - 1)
         if len(data) > len(text):
