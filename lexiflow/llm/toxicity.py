@@ -20,12 +20,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lexiflow.llm.common import slices, stored
 from lexiflow.session import read_table
 
 MAX_TRAINING_ROWS = 20_000
-MAX_STEMS = 5_000
 STEM_LENGTHS = (4, 5)
 NEAR_WORDS = 5
 FEATURES = ("strong_density", "strong_words", "strong_kinds", "mean_weight", "top_weight", "addressed", "capitals", "punctuation", "disguised", "length")
@@ -64,7 +64,10 @@ def stem_counts(sample: DataFrame) -> DataFrame:
 
 
 def learn_lexicon(counts: DataFrame, sizes: dict[tuple[int, int], int], folds: Iterable[int], min_texts: int = 3) -> dict[str, float]:
-    """Stems that are much more frequent in toxic texts of ``folds``, with their log odds; at most MAX_STEMS."""
+    """Stems that are much more frequent in toxic texts of ``folds``, with their log odds.
+
+    The bound on labelled rows bounds the lexicon.
+    """
     folds = list(folds)
     total = [sum(size for (fold, toxic), size in sizes.items() if toxic == label and fold in folds) for label in (0, 1)]
     here = counts.where(F.col("fold").isin(folds)).groupBy("stem").agg(
@@ -72,8 +75,7 @@ def learn_lexicon(counts: DataFrame, sizes: dict[tuple[int, int], int], folds: I
     )
     odds = F.log((F.col("n1") + 0.5) / (total[1] + 1)) - F.log((F.col("n0") + 0.5) / (total[0] + 1))
     strong = here.where(F.col("n1") >= min_texts).withColumn("weight", odds).where("weight > 1.5")
-    rows = strong.orderBy(F.desc(F.col("weight") * F.sqrt("n1")), "stem").limit(MAX_STEMS).select("stem", "weight").collect()
-    return {row.stem: row.weight for row in rows}
+    return {row.stem: row.weight for row in strong.select("stem", "weight").collect()}
 
 
 def _weight(word: str, lexicon: dict[str, float]) -> float:
@@ -130,7 +132,7 @@ def _with_features(docs: DataFrame, lexicons: list[dict[str, float]], fold: Colu
             columns = [batch[name] for name in kept] + [pa.array(column, pa.float64()) for column in zip(*values)]
             yield pa.RecordBatch.from_arrays(columns, [*kept, *FEATURES])
 
-    schema = ", ".join([f"{field.name} {field.dataType.simpleString()}" for field in docs.schema if field.name in kept] + [f"{name} double" for name in FEATURES])
+    schema = StructType([*[docs.schema[name] for name in kept], *[StructField(name, DoubleType()) for name in FEATURES]])
     described = docs.withColumn("_lexicon", fold.cast("int")).mapInArrow(run, schema)
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
 
@@ -145,9 +147,9 @@ class ToxicityModel:
         """``docs`` without ``text``, with ``score``: the probability that a text is toxic."""
         if self.trees is None:
             return docs.drop("text").withColumn("score", F.lit(float(self.constant)))
-        raw = _raw_scores(self.trees, _with_features(docs, [self.lexicon], F.lit(0)))
-        kept = [name for name in docs.columns if name != "text"]
-        return self.curve.transform(raw).select(*kept, F.least(F.lit(1.0), F.greatest(F.lit(0.0), "prediction")).alias("score"))
+        others = F.struct(*[docs[name] for name in docs.columns if name != "text"]).alias("row")
+        raw = _raw_scores(self.trees, _with_features(docs.select(others, "text"), [self.lexicon], F.lit(0)))
+        return self.curve.transform(raw).select("row.*", F.least(F.lit(1.0), F.greatest(F.lit(0.0), "prediction")).alias("score"))
 
 
 def _raw_scores(trees, described: DataFrame) -> DataFrame:
