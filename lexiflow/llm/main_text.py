@@ -1,7 +1,7 @@
 """Main text of web pages by the distribution of text over the page's lines.
 
 Markup is stripped into one line per block element.  Menus, adverts and the like
-count as one empty line each, unless they hold most of the text.  The text
+count as one empty line between texts, unless they hold most of the text.  The text
 lengths are summed over a sliding window of lines: the first surge of the sum
 starts the main text, the dive to nothing after the last surge ends it.
 """
@@ -46,6 +46,12 @@ _ASIDE_WORDS = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _HEADER_WORDS = frozenset("header masthead topbar".split())
+#: Words that only say what kind of box a part is, as in "share-buttons" or "comment-body".
+_BOX_WORDS = frozenset(
+    "area bar block body bottom box button buttons card center column container content entry footer form frame global group head header "
+    "holder icon icons inner item items label left link links list main module outer page panel post posts primary right row secondary section "
+    "site slot small space strip tag text title top unit wrap wrapper zone".split()
+)
 #: Elements whose end tag may be left out: those whose start ends them, and the elements within which that holds.
 _P_ENDERS = frozenset(
     "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu "
@@ -77,8 +83,23 @@ def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
         found = _LABELS.findall(attributes) if name == "article" else []
     else:
         found = _LABELS.findall(attributes)
-    words = {word for label in found for word in re.split(r"[^a-z]+", "".join(label).lower())}
-    return bool(words & _ASIDE_WORDS or not in_article and words & _HEADER_WORDS)
+    marks = _ASIDE_WORDS if in_article else _ASIDE_WORDS | _HEADER_WORDS
+    labels = [frozenset(re.findall("[a-z]+", label)) for several in found for label in "".join(several).lower().split()]
+    return any(words & marks and words <= marks | _BOX_WORDS for words in labels)
+
+
+def _tags(page: str) -> Iterator[re.Match]:
+    """Tags and comments; after the last ``>`` only a comment can start, so no search runs to the end again and again."""
+    last, start = page.rfind(">"), page.find("<")
+    while start >= 0:
+        if start > last:
+            start = page.find("<!--", start)
+            if start < 0:
+                return
+        tag = _MARKUP.match(page, start)
+        if tag:
+            yield tag
+        start = page.find("<", tag.end() if tag else start + 1)
 
 
 def _element_ends(names: list[str], closing: list[bool]) -> list[int]:
@@ -137,12 +158,12 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray]:
     """Text of each block of a page, and the length with which it counts.
 
     Text outside an article or main element counts nothing if the page has such
-    an element; otherwise text within links does not count.  A part that is not
-    main text gives one empty line.  An element with most of the text of the
+    an element; otherwise text within links does not count.  Parts that are
+    not main text give one empty line between texts.  An element with most of the text of the
     longest main element, of the longest article or, without these, of the page
     is never such a part, whatever it is called.
     """
-    tags = list(_MARKUP.finditer(page))
+    tags = list(_tags(page))
     names, closing = [(tag["name"] or "").lower() for tag in tags], [bool(tag["close"]) for tag in tags]
     ends, before = _element_ends(names, closing), _text_before(page, tags, names, closing)
     longest: dict[str, tuple[int, int, int]] = {}
@@ -187,8 +208,9 @@ def page_lines(page: str) -> tuple[list[str], np.ndarray]:
             in_link = in_link and name != "a"
         elif name and name not in _VOID and _is_aside(name, tag["attributes"], articles > 0) and not holds_most(number, ends[number]):
             end_line()
-            lines.append("")
-            weights.append((0, 0))
+            if lines and lines[-1]:
+                lines.append("")
+                weights.append((0, 0))
             following = ends[number]
             # an end tag belongs to its element, a tag that implies the end does not
             ended = following > number + 1 and closing[following - 1] and names[following - 1] == name
@@ -207,7 +229,7 @@ def main_text(page: str | None, window: int = WINDOW, surge_chars: int = SURGE_C
     """Main text of one page, one line per block; empty if there is none.
 
     Sums of at least ``surge_chars`` characters over ``window`` lines are a
-    surge; text between two surges is kept however short.  Pages with less text
+    surge; text between two surges is kept however short, links included.  Pages with less text
     than that surge at their largest sum, and in a marked article any text does.
     """
     if not page:
@@ -221,7 +243,8 @@ def main_text(page: str | None, window: int = WINDOW, surge_chars: int = SURGE_C
     flowing = np.concatenate([[0], (sums > 0).astype(np.int8), [0]])
     runs = zip(np.flatnonzero(np.diff(flowing) == 1), np.flatnonzero(np.diff(flowing) == -1))
     surging = [(start, dive) for start, dive in runs if sums[start:dive].max() >= surge]
-    return "\n".join(lines[i] for i in range(surging[0][0], surging[-1][1]) if lengths[i])
+    counted = np.flatnonzero(lengths[surging[0][0] : surging[-1][1]]) + surging[0][0]
+    return "\n".join(lines[i] for i in (counted if marked else range(counted[0], counted[-1] + 1)) if lines[i])
 
 
 def extract_main_text(pages: DataFrame, window: int = WINDOW, surge_chars: int = SURGE_CHARS) -> DataFrame:
