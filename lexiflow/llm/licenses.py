@@ -1,9 +1,9 @@
 """License notices in documents, found by how well known wordings compress them.
 
 Parts of a text that speak of licensing are compressed twice: plainly, and with
-a license's wording as a raw dictionary.  Wordings are tried in the order of the
-bytes they save for their length; each that shares enough words with the text is
-confirmed or refused by the exact words in which the two differ.
+a license's wording as a raw dictionary.  The wording that saves most bytes names
+the license, if the exact words in which the two differ confirm it; else the next
+one is tried.
 """
 
 from __future__ import annotations
@@ -52,6 +52,19 @@ NOTICES = (
         "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
         "documentation and/or other materials provided with the distribution.",
     ),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+        "are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its "
+        "contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies.",
+    ),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
@@ -66,6 +79,21 @@ NOTICES = (
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
         "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     ),
+    (
+        "LGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    (
+        "LGPL-2.1-or-later",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    (
+        "AGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
@@ -82,10 +110,14 @@ NOTICES = (
     ("CC0-1.0", "To the extent possible under law, the author has dedicated all copyright to the public domain worldwide under CC0 1.0"),
 )
 #: Words without which a text names no license.
-_HINTS = re.compile(r"licen|permission\W+is|redistribut|free\W+software|public\W+domain", re.IGNORECASE)
+_HINTS = re.compile(r"licen|permission\W+is|hereby\W+granted|redistribut|free\W+software|public\W+domain", re.IGNORECASE)
 _WORDS = re.compile(r"\w+(?:\.\w+)*")
 #: Words of a wording that may be missing or different without changing which license is meant.
 _LOOSE = frozenset("a an the this work is are program software file released licensed under license by of or and to in".split())
+#: Words that tell licenses apart, or turn a notice into its opposite: none may be missing or added.
+_TELLING = frozenset("lesser library affero sharealike noncommercial noderivatives sa nc nd not no never neither nor".split())
+#: A notice is denied if its sentence says so in the words before it.
+_DENIED = re.compile(r"(?:\b(?:not|never|neither|nor|no longer)|n['’]t)(?:\s+\w+){0,2}\s*$", re.IGNORECASE)
 
 
 def _words(text: str) -> list[str]:
@@ -96,7 +128,6 @@ class _Wording(NamedTuple):
     """A wording's words, the places of its hints among them, and a compressor that knows it."""
 
     license: str
-    length: int
     words: list[str]
     distinct: frozenset[str]
     hints: list[int]
@@ -113,7 +144,7 @@ def _prepared(notices: tuple[tuple[str, str], ...]) -> tuple[zstandard.ZstdCompr
         primed = zstandard.ZstdCompressor(dict_data=known, write_dict_id=False, **options)
         words = _words(wording)
         hints = sorted({len(_words(wording[: hint.end()])) - 1 for hint in _HINTS.finditer(wording)})
-        wordings.append(_Wording(name, len(wording), words, frozenset(words), hints, primed))
+        wordings.append(_Wording(name, words, frozenset(words), hints, primed))
     return zstandard.ZstdCompressor(**options), wordings, 3 * max((len(wording) for _, wording in notices), default=0)
 
 
@@ -124,7 +155,8 @@ def find_notices(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICE
     may begin before the hint and anywhere in a line; the search goes on right
     after it.  A wording is confirmed if at most ``max_changed`` of its words are
     missing or replaced, and none that tells licenses apart (names and version
-    numbers).  The longest confirmed wording counts.
+    numbers).  Of those confirmed, the one that saves most bytes counts.  A notice
+    that is denied, as in "not released under", is passed over.
     """
     found: list[tuple] = []
     done = 0
@@ -147,15 +179,14 @@ def find_notices(text: str | None, notices: tuple[tuple[str, str], ...] = NOTICE
                     continue
                 block = text[spans[first].start() : spans[last - 1].end()].lower().encode("utf-8", "replace")
                 gain = len(plain.compress(block)) - len(wording.primed.compress(block))
-                ranked.append((gain / wording.length, gain, number, first, last))
-        best = None
-        for _, gain, number, first, last in sorted(ranked, reverse=True):
+                ranked.append((gain, number, first, last))
+        for gain, number, first, last in sorted(ranked, reverse=True):
             match = _differences(spans[first:last], words[first:last], wordings[number].words, max_changed)
-            if match and match[0] <= hint.start() < match[1] and (best is None or match[1] - match[0] > best[2] - best[1]):
-                best = (wordings[number].license, match[0], match[1], gain, match[2], match[3])
-        if best:
-            found.append(best)
-            done = best[2]
+            if match and match[0] <= hint.start() < match[1]:
+                if not _DENIED.search(text, max(done, match[0] - 60), match[0]):
+                    found.append((wordings[number].license, match[0], match[1], gain, match[2], match[3]))
+                done = match[1]
+                break
     return found
 
 
@@ -172,7 +203,7 @@ def _differences(spans: list[re.Match], words: list[str], wording: list[str], ma
     changed = max(len(missing), len(added))
     if changed > max(1, max_changed * len(wording)) or len(wording) < 12 and not set(missing) | set(added) <= _LOOSE:
         return None
-    if any(any(char.isdigit() for char in word) for word in missing + added):
+    if any(word in _TELLING or any(char.isdigit() for char in word) for word in missing + added):
         return None
     return spans[first].start(), spans[last - 1].end(), missing, added
 
