@@ -22,6 +22,7 @@ from lexiflow.session import new_scratch_dir, read_table
 
 MIN_REVISIT_BYTES = 1000
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_URN = "urn:page:"
 #: Columns that come from the record's headers, with the header's name.
 _HEADERS = {
@@ -41,6 +42,14 @@ SCHEMA = (
 )
 
 
+def arrow_path(path: str) -> str:
+    """``path`` with the name that Arrow has for the object store that Spark names."""
+    scheme, colon, rest = path.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return "s3" + colon + rest
+    return "/dbfs/" + rest.lstrip("/") if scheme == "dbfs" else path
+
+
 class ArchiveFile(InputPartition):
     """One archive file."""
 
@@ -66,13 +75,13 @@ class ArchiveReader(DataSourceReader):
                 yield condition
 
     def partitions(self) -> list[ArchiveFile]:
-        files, root = pa.fs.FileSystem.from_uri(self.path)
+        files, root = pa.fs.FileSystem.from_uri(arrow_path(self.path))
         found = files.get_file_info(pa.fs.FileSelector(root, recursive=True))
         names = [info.path for info in found if info.is_file and info.size and not info.base_name.startswith(("_", "."))]
         return [ArchiveFile(name) for name in sorted(names)]
 
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
-        files, _ = pa.fs.FileSystem.from_uri(self.path)
+        files, _ = pa.fs.FileSystem.from_uri(arrow_path(self.path))
         with files.open_input_stream(partition.path, compression="detect", buffer_size=1 << 20) as stream:
             yield from self._records(io.BufferedReader(stream, 1 << 20))
 
@@ -175,6 +184,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         header("WARC-Payload-Length", F.col("size").cast("string")),
         header("WARC-Refers-To", urn(F.col("owner"))),
+        header("WARC-Profile", F.when(revisit, REVISIT_PROFILE)),
         header("Content-Type", F.lit("application/http; msgtype=response")),
         header("Content-Length", (F.when(revisit, 0).otherwise(F.col("size")) + len(HTTP_HEAD)).cast("string")),
         F.lit("\r\n" + HTTP_HEAD),
@@ -194,12 +204,24 @@ def read_archive(spark: SparkSession, path: str, columns: str = SCHEMA) -> DataF
     return spark.read.format("warc").schema(columns).load(path)
 
 
+def archived_records(spark: SparkSession, path: str) -> DataFrame:
+    """Length and digest of the payload of every page archived below ``path``.
+
+    Those of responses come from the payloads as they are read, so damage shows;
+    revisits carry no payload, and their headers tell.  Returns ``page_id``,
+    ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.
+    """
+    number = lambda name: F.substring_index(name, ":", -1).cast("bigint").alias("page_id" if name == "record_id" else name)
+    responses = read_archive(spark, path, "record_type string, record_id string, refers_to string, payload string").where("record_type = 'response'")
+    revisits = read_archive(spark, path, "record_type string, record_id string, refers_to string, payload_digest string, payload_bytes bigint")
+    measured = responses.withColumns({"payload_bytes": F.octet_length("payload").cast("bigint"), "payload_digest": F.sha1("payload")})
+    return measured.unionByName(revisits.where("record_type = 'revisit'"), allowMissingColumns=True).select(
+        number("record_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to")
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the whole ``pages`` table and read the archives' records back."""
     path = new_scratch_dir(spark, "archive")
     write_archive(read_table(spark, data_dir, "pages"), path)
-    records = read_archive(spark, path, "record_type string, record_id string, refers_to string, payload_digest string, payload_bytes bigint")
-    number = lambda name: F.substring_index(name, ":", -1).cast("bigint")
-    return records.select(
-        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
-    )
+    return archived_records(spark, path)
