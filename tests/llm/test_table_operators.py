@@ -1,7 +1,9 @@
 """Vectors, archives, toxicity, components and the pipeline on small tables."""
 
+import gzip
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -78,6 +80,28 @@ def test_archives_round_trip(spark):
     assert records.where(F.col("record_id").isin("urn:page:7", "urn:page:8") & (F.length("payload") > 5)).count() == 2
 
 
+def test_damaged_archives_show_in_length_and_digest(spark, tmp_path):
+    text = "x" * 1500
+    pages = spark.createDataFrame([(1, "u", text), (2, "u", text), (3, "u", "some text"), (4, "u", None)], "page_id int, url string, html string")
+    path = new_scratch_dir(spark, "archive")
+    warc.write_archive(pages.coalesce(1), path)
+    rows = lambda folder: {row.page_id: tuple(row)[1:] for row in warc.archived_records(spark, folder).collect()}
+    digest = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    sound = rows(path)
+    assert sound == {
+        1: (1500, digest(text), "revisit", 2), 2: (1500, digest(text), "response", None), 3: (9, digest("some text"), "response", None), 4: (0, digest(""), "response", None)
+    }
+    # one letter of a payload is changed on purpose
+    archive = b"".join(gzip.open(file).read() for file in Path(path.removeprefix("file:")).glob("part-*"))
+    (tmp_path / "part-0.warc").write_bytes(archive.replace(b"some text", b"some test"))
+    assert rows(str(tmp_path)) == sound | {3: (9, digest("some test"), "response", None)}
+
+
+def test_spark_names_of_object_stores_are_known():
+    assert warc.arrow_path("s3a://bucket/a") == "s3://bucket/a" and warc.arrow_path("dbfs:/a/b") == "/dbfs/a/b"
+    assert warc.arrow_path("/a/b") == "/a/b" and warc.arrow_path("gs://a/b") == "gs://a/b"
+
+
 #: Invented insults for the test.
 INSULTS = ["grumblefoot", "mudbrain", "snotrag", "wormface"]
 
@@ -99,18 +123,52 @@ def labelled(spark):
 def test_toxicity_on_held_out_rows(labelled):
     labels = labelled.select("doc_id", "toxic")
     model = toxicity.fit_toxicity(labelled, labels.where(~toxicity.held_out(F.col("doc_id"))))
-    scored = model.score(labelled.select("doc_id", "text"))
+    scored = model.score(labelled.select("doc_id", "text", F.lit("kept").alias("length"), F.lit(1).alias("raw")))
+    assert scored.columns == ["doc_id", "length", "raw", "score"] and scored.where("length = 'kept' and raw = 1").count() == 603
     assert scored.count() == 603 and scored.where("score is null or score < 0 or score > 1").count() == 0
     right = scored.join(labels.dropna(), "doc_id").where(toxicity.held_out(F.col("doc_id"))).select(((F.col("score") >= 0.5) == (F.col("toxic") == 1)).cast("int").alias("r"))
     assert right.agg(F.avg("r")).first()[0] > 0.97
 
 
+def test_lexicon_equals_plain_counting(spark):
+    rows = [(f"{stem}{text} word{text % 7}", text % 2, int(text % 3 == 0)) for text in range(60) for stem in ["vile" if text % 3 == 0 else "mild"]]
+    sizes = {(fold, toxic): sum(row[1:] == (fold, toxic) for row in rows) for fold in (0, 1) for toxic in (0, 1)}
+    counts = toxicity.stem_counts(spark.createDataFrame(rows, "text string, fold int, toxic int"))
+    held = lambda stem, toxic: sum(stem in toxicity.stems_of(text) for text, _, label in rows if label == toxic)
+    stems = {stem for text, *_ in rows for stem in toxicity.stems_of(text)}
+    odds = {stem: np.log((held(stem, 1) + 0.5) / 21) - np.log((held(stem, 0) + 0.5) / 41) for stem in stems if held(stem, 1) >= 3}
+    assert toxicity.learn_lexicon(counts, sizes, [0, 1]) == pytest.approx({stem: weight for stem, weight in odds.items() if weight > 1.5})
+
+
 def test_toxicity_without_both_classes(labelled):
     for condition, score in (("toxic = 1", 1.0), ("toxic = 0", 0.0), ("false", 0.0)):
         model = toxicity.fit_toxicity(labelled, labelled.where(condition))
         assert model.score(labelled.select("doc_id", "text")).agg(F.min("score"), F.max("score")).first() == (score, score)
 
 
+def test_pipeline_stages_drop_the_right_documents(spark, sf0001, tmp_path):
+    """Invented words and insults; each document but the first ones has one reason to go."""
+    chooser = random.Random(12)
+    prose = lambda count: " ".join("".join(chooser.choices("abcdefghijklmnop", k=7)) for _ in range(count))
+    toxic = lambda: " ".join([prose(12), "you", *chooser.choices(INSULTS, k=4), prose(12)])
+    long, passage, item = prose(300), "\n".join(prose(10) for _ in range(6)), prose(12)
+    rows = [(i, toxic() if i % 3 == 0 else prose(40)) for i in range(300)]
+    rows += [(1000, long), (1001, long + " end"), (1002, f"{prose(30)} {item.upper()} {prose(30)}"), (1003, f"{prose(9)}\n{passage}"), (1004, f"{passage}\n{prose(9)}")]
+    rows += [(1005, toxic()), (1006, None), (1007, ""), (None, prose(40))]
+    docs = spark.createDataFrame([(*row, 5) for row in rows], "doc_id bigint, text string, removed_lines int")
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    dropped = [{*range(0, 300, 3), 1005}, set(), {1001, 1007}, {1002}]
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, dropped):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and kept.where("removed_lines = 5").count() == len(rows) - len(gone)
+        assert {row.doc_id for row in kept.collect()} == {doc_id for doc_id, _ in rows} - gone
+        assert stage(spark, docs.limit(0), str(tmp_path)).isEmpty()
+    cut = {row.doc_id: row.text for row in corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).where("doc_id > 1002").collect()}
+    texts = dict(rows)
+    assert cut[1003] == texts[1003] and cut[1004] == texts[1004].rpartition("\n")[2]
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -1,7 +1,9 @@
 """Text operators on small tables with null, empty, long and repeated texts and clashing column names."""
 
 import random
+import re
 import textwrap
+import time
 from itertools import pairwise
 
 import numpy as np
@@ -90,7 +92,7 @@ def test_section_tokens_add_up_and_crossing_tokens_go_to_the_larger_share(spark)
     text = "First line é\n\n\n  second line\nthird"
     rows = token_counts.section_token_counts(table(spark, [text, None]), token_counts.ranks_path()).where("doc_id = 1").limit(5).orderBy("section").collect()
     assert "".join(text[row.begin : row.end] for row in rows) == text
-    encoder, _ = token_counts._encoding(open(token_counts.ranks_path(), "rb").read())
+    encoder, *_ = token_counts._encoding(open(token_counts.ranks_path(), "rb").read())
     assert sum(row.n_tokens for row in rows) == len(encoder.encode_ordinary(text))
     owners = token_counts.allocate(np.array([0, 2, 4]), np.array([2, 6, 8]), np.array([0, 3, 6, 8]))
     assert owners.tolist() == [0, 1, 1]
@@ -246,3 +248,81 @@ def test_short_paragraphs_within_the_main_text_are_kept():
 def test_main_text_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", 5), (1, None, None, 5), (None, "", "", 5)], "page_id int, url string, html string, n_chars int")
     assert sorted((row.text, row.n_chars) for row in main_text.extract_main_text(pages).collect()) == [("", 0), ("", 0), ("a", 1)]
+
+
+def test_main_text_keeps_what_only_resembles_an_aside():
+    kept = '<h2 class="share-price">Share price</h2><p class="notice-period">Notice period</p>'
+    gone = '<div class="share-buttons">Post</div><p class="ad">Buy</p><div class="comment-body">Nice</div><div class="top_banner2">Buy</div>'
+    assert main_text.main_text(f"<article><p>One</p>{kept}{gone}</article>") == "One\nShare price\nNotice period"
+    long = " ".join(["text"] * 40)
+    menu = '<ul><li><a href="/">Home</a></li></ul>'
+    linked = f'{menu}<p>{long}</p><p><a href="/x">All about it</a></p><p>{long}</p>' + '<div class="ad">Buy</div>' * 3 + "<p>The end.</p>"
+    assert main_text.main_text(linked + menu) == f"{long}\nAll about it\n{long}\nThe end."
+
+
+@pytest.mark.parametrize("tag", ['<a href="x ', "<a title='x>a b \"", "<a \"'>", "<!-- ", "< ", "<p class=x"])
+def test_main_text_of_a_page_full_of_broken_tags(tag):
+    began = time.process_time()
+    main_text.main_text("<p>Text</p>" + tag * (1_000_000 // len(tag)))
+    assert time.process_time() - began < 10
+
+
+def test_long_white_space_is_one_word():
+    encoder, whole, _ = token_counts._encoding(open(token_counts.ranks_path(), "rb").read())
+    chooser = random.Random(7)
+    for _ in range(2000):
+        text = "".join(chooser.choices(" \n\t\x1c\u3000a1.", weights=[9, 2, 2, 1, 1, 2, 1, 1], k=30))
+        assert token_counts.encode(text, encoder, whole, re.compile(r"[^\S\x1c-\x1f]{3,}")) == encoder.encode_ordinary(text)
+
+
+def test_token_counts_equal_plain_counting(spark):
+    encoder, *_ = token_counts._encoding(open(token_counts.ranks_path(), "rb").read())
+    texts = ["one\ntwo  é\U0001d54f\n\n\n three\n", "\n\n", prose(8, 60).replace("7", "\n"), "a" + " " * 3_000_000 + "b"]
+    rows = token_counts.section_token_counts(table(spark, texts), token_counts.ranks_path()).where("doc_id > 1").collect()
+    for doc_id, text in list(enumerate(texts, 1))[1:]:
+        found = sorted((row.section, row.begin, row.end, row.n_tokens) for row in rows if row.doc_id == doc_id)
+        lines = text.splitlines(keepends=True)
+        assert [text[begin:end] for _, begin, end, _ in found] == lines
+        if len(text) > 1_000_000:
+            assert found[0][3] > 1
+            continue
+        # byte by byte: each token counts in the line with most of its bytes, in the earlier one if two hold as many
+        owner = [line for line, part in enumerate(lines) for _ in part.encode()]
+        counts, place = [0] * len(lines), 0
+        for token in encoder.encode_ordinary(text):
+            held = owner[place : place + len(encoder.decode_single_token_bytes(token))]
+            counts[max(sorted(set(held)), key=held.count)] += 1
+            place += len(held)
+        assert [n for *_, n in found] == counts
+
+
+def test_benchmark_items_of_every_length_are_found():
+    chooser = random.Random(9)
+    for length in range(1, 61):
+        item = "".join(chooser.choices("abcdefghijklmnop", k=length))
+        indexes = contamination.item_indexes([(length, item)])
+        for edits in range(length // 10 + 2):
+            changed = list(item)
+            for place in chooser.sample(range(length), min(edits, length)):
+                changed[place] = chooser.choice(["", "z", "yz"])
+            text = "qrstu " + "".join(changed) + " vwxqrs"
+            nearest = plain_distance(item, text)
+            found = contamination.find_items(indexes, text)
+            assert bool(found) == (nearest <= length // 10)
+            assert not found or min(match[3] for match in found) == nearest
+
+
+def test_license_with_the_largest_saving_counts():
+    names = lambda text, *notices: [notice[0] for notice in licenses.find_notices(text, *notices)]
+    # Made-up notices: the first covers more of the text, the second saves more because its words are rarer.
+    notices = (("A", "licensed " + "to all " * 6 + "of us"), ("B", "licensed to quixotic zephyr vortex jackdaws sphinx"))
+    text = "licensed " + "to all " * 6 + "of us"
+    assert names(text, notices) == ["A"]
+    both = "to all to all to all to all to all to all of us, licensed to quixotic zephyr vortex jackdaws sphinx"
+    assert names(both, notices) == ["B"]
+
+
+@pytest.mark.parametrize("denied", ["not licensed under", "isn't released under", "never been released under", "no longer licensed under"])
+def test_denied_notices_are_passed_over(denied):
+    text = f"This work is {denied} the MIT License. Licensed under CC BY 4.0"
+    assert [notice[0] for notice in licenses.find_notices(text)] == ["CC-BY-4.0"]
