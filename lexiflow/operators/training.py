@@ -1,15 +1,14 @@
 """Training and model selection over many training splits at once.
 
-A *split* is one training set (for example: inner fold i of outer fold o)
-with its own analysis setting, ``min_df`` and IDF choice.  Vocabulary, IDF,
-unit-length weights, chi-squared ranks and class weights are all fitted on
-the split's training documents only, as grouped aggregations keyed by
-``split``; held-out documents are vectorized with their split's vocabulary.
-Every classifier of every split and candidate becomes one task of a single
-distributed solver run (see :mod:`lexiflow.operators.svm`); a candidate's
-``k`` becomes a feature mask.  Scores of held-out documents are computed
-partition by partition and decided by the candidate's rule (pairwise vote,
-largest score, or sign).
+Folds overlap, so documents are analyzed and counted once for all of them
+(:func:`count_corpus`): each document keeps one array of terms, and each term
+holds its document frequency in every training set.  A *split* is one training
+set with one choice of analysis, ``min_df`` and IDF.  Vocabulary, IDF, unit
+length, chi-squared ranks and class weights follow from the frequencies of the
+split's own training set, for training and held-out documents alike.  Every
+classifier of every split and candidate becomes one task of a single distributed
+solver run (see :mod:`lexiflow.operators.svm`); a candidate's ``k`` becomes a
+feature mask.  A classifier that can't be fitted is reported and ends no other.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from lexiflow.operators import features as FE
 from lexiflow.operators import svm as SVM
@@ -41,9 +40,8 @@ class Candidate:
     c: float
     class_weight: str | None
 
-    @property
-    def settings(self) -> AnalysisSettings:
-        return AnalysisSettings(False, self.stop_words, self.ngram_lo, self.ngram_hi)
+    def settings(self, stemmed: bool) -> AnalysisSettings:
+        return AnalysisSettings(stemmed, self.stop_words, self.ngram_lo, self.ngram_hi)
 
 
 def load_grid(grid_candidates: DataFrame, grid: str) -> list[Candidate]:
@@ -67,15 +65,26 @@ def load_grid(grid_candidates: DataFrame, grid: str) -> list[Candidate]:
     ]
 
 
+@dataclass
+class TrainingCorpus:
+    """Documents with their terms, counted once for all training sets (see :func:`count_corpus`)."""
+
+    documents: DataFrame  # setting, path, label_id, roles (per set: 1 train, 2 test, 0 neither), entries (term, tf, df per set)
+    frequencies: DataFrame  # setting, term, df per set
+    settings: list[AnalysisSettings]
+    stemmed: bool
+    sizes: np.ndarray  # training documents per set and class
+    held_out: np.ndarray  # held-out documents per set
+
+
 @dataclass
 class SplitPlan:
     """Training splits, their candidates and the classifier scheme."""
 
-    membership: DataFrame  # (split, path, role) with role 'train' or 'test'
+    sets: dict[int, int]  # split -> training set of the corpus
     candidates: dict[int, list[Candidate]]  # split -> candidates trained on it
     n_classes: int
     scheme: str = "ovo"  # 'ovo': hinge, one per class pair; 'ovr': squared hinge, one per class
-    stemmed: bool = True
 
     def classifiers(self) -> list[tuple[int, int]]:
         k = self.n_classes
@@ -99,140 +108,154 @@ class FittedSplits:
     tasks: pd.DataFrame  # task, split, candidate_id, class_id, other_id
     coefficients: DataFrame  # task, term, coef (non-zero)
     intercepts: pd.DataFrame  # task, b
-    vocab: DataFrame  # split, term, df, idf
-    terms: DataFrame  # split, role, path, label_id, term, tf
+    vocab: DataFrame  # split, term, df, use_idf, idf
     rule: str
+    failures: dict[int, str]  # task -> why it could not be fitted
 
+    def failure(self, split: int) -> str | None:
+        """Why some classifier of a split could not be fitted."""
+        return next((self.failures[task] for task in self.tasks.task[self.tasks.split == split] if task in self.failures), None)
 
-def _split_terms(docs: DataFrame, plan: SplitPlan, resources: LanguageResources) -> DataFrame:
-    """``(split, role, path, label_id, term, tf)`` under each split's analysis setting."""
-    settings = {}
-    for split, cands in plan.candidates.items():
-        s = cands[0].settings
-        s = AnalysisSettings(plan.stemmed, s.stop_words, s.ngram_lo, s.ngram_hi)
-        settings.setdefault(s, []).append(split)
-    frames = []
-    for setting, splits in settings.items():
-        analyzed = analyze(docs.select("path", "label_id", "lang", "text"), setting, resources, keys=["path", "label_id", "lang"])
-        counts = FE.term_counts(analyzed, ["path", "label_id"])
-        members = plan.membership.filter(F.col("split").isin(splits))
-        frames.append(counts.join(members, on="path"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
 
+def count_corpus(
+    docs: DataFrame, membership: DataFrame, n_sets: int, n_classes: int, candidates: list[Candidate], resources: LanguageResources, stemmed: bool = True
+) -> TrainingCorpus:
+    """Analyze and count ``docs`` (``path``, ``label_id``, ``lang``, ``text``) once for every analysis setting of ``candidates``.
 
-def _split_params(spark: SparkSession, plan: SplitPlan) -> DataFrame:
-    rows = [(s, float(c[0].min_df), bool(c[0].use_idf)) for s, c in plan.candidates.items()]
-    return spark.createDataFrame(rows, "split int, min_df double, use_idf boolean")
+    ``membership`` holds ``set`` (from 0), ``path`` and ``role`` (``train`` or
+    ``test``).  The only table with a row per document and term is written once,
+    however many sets there are.
+    """
+    settings = list(dict.fromkeys(candidate.settings(stemmed) for candidate in candidates))
+    role = F.when(F.col("role") == "train", 1).otherwise(2)
+    roles = membership.groupBy("path").agg(F.array(*[F.coalesce(F.max(F.when(F.col("set") == number, role)), F.lit(0)) for number in range(n_sets)]).alias("roles"))
+    members = materialize(docs.select("path", "label_id").join(roles, on="path"))
+    counted = None
+    for number, setting in enumerate(settings):
+        analyzed = analyze(docs.select("path", "lang", "text"), setting, resources, keys=["path", "lang"])
+        terms = FE.term_counts(analyzed, ["path"]).select(F.lit(number).alias("setting"), "path", "term", "tf")
+        counted = terms if counted is None else counted.unionByName(terms)
+    counted = materialize(counted)
+    in_set = lambda number, role=1: F.count_if(F.get("roles", F.lit(number)) == role)
+    frequencies = counted.join(members.select("path", "roles"), on="path").groupBy("setting", "term").agg(F.array(*map(in_set, range(n_sets))).alias("df"))
+    frequencies = materialize(frequencies)
+    entries = counted.join(frequencies, on=["setting", "term"]).groupBy("setting", "path").agg(F.collect_list(F.struct("term", "tf", "df")).alias("entries"))
+    every = members.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))).alias("setting"))
+    sizes, held_out = np.zeros((n_sets, n_classes)), np.zeros(n_sets)
+    held_out_of = [in_set(number, 2) for number in range(n_sets)]
+    for row in members.groupBy("label_id").agg(F.array(*map(in_set, range(n_sets))).alias("train"), F.array(*held_out_of).alias("test")).collect():
+        sizes[:, row.label_id] = row.train
+        held_out += row.test
+    return TrainingCorpus(materialize(every.join(entries, on=["setting", "path"], how="left")), frequencies, settings, stemmed, sizes, held_out)
+
+
+def _split_table(spark: SparkSession, corpus: TrainingCorpus, plan: SplitPlan) -> DataFrame:
+    """``split``, ``setting``, ``set``, ``threshold``, ``use_idf`` and ``n_docs`` of every split."""
+    rows = []
+    for split, (first, *_) in plan.candidates.items():
+        number = plan.sets[split]
+        n_docs = float(corpus.sizes[number].sum())
+        threshold = max(first.min_df if first.min_df >= 1 else first.min_df * n_docs, 1.0)
+        rows.append((split, corpus.settings.index(first.settings(corpus.stemmed)), number, threshold, bool(first.use_idf), n_docs))
+    return F.broadcast(spark.createDataFrame(rows, "split int, setting int, set int, threshold double, use_idf boolean, n_docs double"))
+
+
+def _idf(df: Column) -> Column:
+    return F.log((1.0 + F.col("n_docs")) / (1.0 + df)) + 1.0
+
+
+def _weighted(documents: DataFrame, splits: DataFrame, role: int) -> DataFrame:
+    """Documents with ``role`` in each split: ``split``, ``path``, ``label_id``, ``norm`` and ``entries`` (``term``, ``weight``).
+
+    Weights are of unit length after division by ``norm``.  ``inline`` computes a column once for each row.
+    """
+    df = lambda entry: F.get(entry["df"], F.col("set"))
+    known = F.filter(F.coalesce("entries", F.array().cast(documents.schema["entries"].dataType)), lambda entry: df(entry) >= F.col("threshold"))
+    weight = lambda entry: entry["tf"] * F.when(F.col("use_idf"), _idf(df(entry))).otherwise(1.0)
+    entries = F.transform(known, lambda entry: F.struct(entry["term"].alias("term"), weight(entry).alias("weight")))
+    members = documents.join(splits, on="setting").where(F.get("roles", F.col("set")) == role)
+    vectors = members.select("split", "path", "label_id", F.inline(F.array(F.struct(entries.alias("entries")))))
+    norm = F.sqrt(F.aggregate("entries", F.lit(0.0), lambda total, entry: total + entry["weight"] * entry["weight"]))
+    return vectors.select("*", F.inline(F.array(F.struct(norm.alias("norm")))))
 
 
-def _scaled(terms: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Unit-length weights of the vocabulary's terms per split and document."""
-    weight = F.when(F.col("use_idf"), F.col("tf") * F.col("idf")).otherwise(F.col("tf").cast("double"))
-    return FE.l2_normalize(terms.join(vocab, on=["split", "term"]).withColumn("weight", weight), ["split", "path"])
+def _exploded(vectors: DataFrame) -> DataFrame:
+    """``split``, ``path``, ``label_id``, ``term`` and unit-length ``weight``."""
+    return vectors.select("split", "path", "label_id", "norm", F.inline("entries")).withColumn("weight", F.col("weight") / F.col("norm")).drop("norm")
 
 
-def fit_plan(
-    spark: SparkSession, docs: DataFrame, plan: SplitPlan, resources: LanguageResources, max_rows: int = SVM.MAX_ROWS
-) -> FittedSplits:
-    """Fit vocabularies and every classifier of every split and candidate in one job.
+def fit_plan(spark: SparkSession, corpus: TrainingCorpus, plan: SplitPlan, max_rows: int = SVM.MAX_ROWS) -> FittedSplits:
+    """Fit every classifier of every split and candidate in one job.
 
     Candidates sharing a split must share its analysis setting, ``min_df``
     and ``use_idf``; they may differ in ``k``, ``c`` and ``class_weight``.
     All of them train on every document of the split; splits of more than
     ``max_rows`` documents are solved over partitions instead of in one task.
     """
-    terms = materialize(_split_terms(docs, plan, resources))
-    train_docs = plan.membership.filter(F.col("role") == "train").join(docs.select("path", "label_id"), on="path")
-    train = terms.filter(F.col("role") == "train")
-    params = F.broadcast(_split_params(spark, plan))
-    n_docs = train_docs.groupBy("split").agg(F.count(F.lit(1)).alias("n_docs"))
-    df = train.groupBy("split", "term").agg(F.count(F.lit(1)).alias("df")).join(F.broadcast(n_docs), on="split").join(params, on="split")
-    threshold = F.when(F.col("min_df") >= 1, F.col("min_df")).otherwise(F.col("min_df") * F.col("n_docs"))
-    vocab = df.filter(F.col("df") >= threshold).select(
-        "split", "term", "df", "use_idf",
-        (F.log((F.lit(1.0) + F.col("n_docs")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
-    )
-    vocab = materialize(vocab)
-
-    if vocab.isEmpty():
-        raise ValueError("empty vocabulary: no training split has any term")
-    weighted = _scaled(train, vocab).select("split", "path", "label_id", "term", "weight")
+    splits = _split_table(spark, corpus, plan)
+    df = F.get("df", F.col("set"))
+    vocab = corpus.frequencies.join(splits, on="setting").where(df >= F.col("threshold")).select("split", "term", df.alias("df"), "use_idf", _idf(df).alias("idf"))
+    training = _weighted(corpus.documents, splits, 1)
     if any(cand.k is not None for cands in plan.candidates.values() for cand in cands):
-        scores = FE.chi2_scores(weighted, train_docs, ["split"], "label_id")
+        weighted = _exploded(training)
+        scores = FE.chi2_scores(weighted, training.select("split", "label_id"), ["split"], "label_id")
         ranks = row_number_by(scores, ["split"], [F.col("chi2").desc_nulls_last(), F.col("term").desc()], "rank")
-        weighted = weighted.join(ranks.select("split", "term", "rank"), on=["split", "term"])
+        ranked = weighted.join(ranks.select("split", "term", "rank"), on=["split", "term"])
+        vectors = ranked.groupBy("split", "path").agg(F.collect_list(F.struct("term", "weight", "rank")).alias("entries"))
+        training = training.select("split", "path", "label_id", F.lit(1.0).alias("norm")).join(vectors, on=["split", "path"], how="left")
+        rank = F.coalesce(F.col("entries.rank").cast("array<int>"), F.array().cast("array<int>"))
     else:
-        weighted = weighted.withColumn("rank", F.lit(0))
-
-    tasks_rows = []
-    classifiers = plan.classifiers()
-    weight_rows: dict[tuple[int, bool], int] = {}
-    for split, cands in plan.candidates.items():
-        for cand in cands:
-            wrow = weight_rows.setdefault((split, cand.class_weight == "balanced"), len(weight_rows))
-            for pos, neg in classifiers:
-                tasks_rows.append((len(tasks_rows), split, cand.candidate_id, pos, neg, wrow, cand.c, cand.k))
-    tasks = pd.DataFrame(tasks_rows, columns=["task", "split", "candidate_id", "class_id", "other_id", "wrow", "c", "k"])
-
-    sizes = train_docs.groupBy("split", "label_id").agg(F.count(F.lit(1)).alias("n")).toPandas()
-    class_weight = np.ones((len(weight_rows), plan.n_classes))
-    for (split, balanced), row in weight_rows.items():
-        if balanced:
-            part = sizes[sizes.split == split]
-            total, k = part.n.sum(), len(part)
-            for _, r in part.iterrows():
-                class_weight[row, int(r.label_id)] = total / (k * r.n)
-    fitted_tasks = [
-        SVM.Classifier(
-            int(t.task), int(t.split), int(t.class_id), int(t.other_id), float(t.c), tuple(class_weight[t.wrow]),
-            None if pd.isna(t.k) or t.k < 0 else int(t.k),
-        )
-        for t in tasks.itertuples()
-    ]
-    entry = F.struct("term", "weight", "rank")
-    vectors = weighted.groupBy("split", "path").agg(F.collect_list(entry).alias("entries"))
-    labels = train_docs.select("split", "path", F.col("label_id").cast("int").alias("label"))
+        rank = F.transform("entries", lambda _: F.lit(0))
     part = lambda name, kind: F.coalesce(F.col(f"entries.{name}"), F.array().cast(kind))
-    rows = labels.join(vectors, on=["split", "path"], how="left").select(
-        "split", "label", part("term", "array<string>").alias("terms"), part("weight", "array<double>").alias("weights"),
-        part("rank", "array<int>").cast("array<int>").alias("ranks"),
+    rows = training.select(
+        "split", F.col("label_id").cast("int").alias("label"), "norm", part("term", "array<string>").alias("terms"),
+        part("weight", "array<double>").alias("weights"), rank.alias("ranks"),
     )
-    solved = materialize(SVM.fit_classifiers(materialize(rows), fitted_tasks, "hinge" if plan.scheme == "ovo" else "squared_hinge", max_rows))
-    intercepts = solved.filter("term is null").select("task", F.col("coef").alias("b")).toPandas()
-    return FittedSplits(tasks, solved.filter("term is not null"), intercepts, vocab, terms, plan.rule)
-
 
-def score_held_out(spark: SparkSession, docs: DataFrame, plan: SplitPlan, fitted: FittedSplits) -> DataFrame:
+    classifiers, task_rows = [], []
+    for split, cands in plan.candidates.items():
+        sizes = corpus.sizes[plan.sets[split]]
+        balanced = sizes.sum() / ((sizes > 0).sum() * np.maximum(sizes, 1))
+        for cand in cands:
+            weights = tuple(np.where(sizes > 0, balanced, 1.0) if cand.class_weight == "balanced" else np.ones(plan.n_classes))
+            for positive, negative in plan.classifiers():
+                k = None if cand.k is None or cand.k < 0 else cand.k
+                classifiers.append(SVM.Classifier(len(classifiers), split, positive, negative, cand.c, weights, k))
+                task_rows.append((len(task_rows), split, cand.candidate_id, positive, negative))
+    tasks = pd.DataFrame(task_rows, columns=["task", "split", "candidate_id", "class_id", "other_id"])
+    large = [split for split, number in plan.sets.items() if corpus.sizes[number].sum() > max_rows]
+    solved = materialize(SVM.fit_classifiers(rows, classifiers, "hinge" if plan.scheme == "ovo" else "squared_hinge", large_splits=large))
+    ends = solved.where("term is null").select("task", F.col("coef").alias("b"), "error").collect()
+    intercepts = pd.DataFrame([(row.task, row.b) for row in ends if row.error is None], columns=["task", "b"])
+    failures = {row.task: row.error for row in ends if row.error is not None}
+    return FittedSplits(tasks, solved.where("term is not null").drop("error"), intercepts, vocab, plan.rule, failures)
+
+
+def score_held_out(spark: SparkSession, corpus: TrainingCorpus, plan: SplitPlan, fitted: FittedSplits) -> DataFrame:
     """``(split, candidate_id, path, scores, label_id)`` for every test document of every split.
 
-    Reuses the terms counted for training.  The coefficients of a split's
-    classifiers are joined to the test documents by term; documents without any
-    known term score the intercept.
+    Reuses the terms counted for training.  Documents without any known term
+    score the intercept.  A candidate that failed in a split gives no rows there.
     """
-    names = F.broadcast(
-        spark.createDataFrame(
-            [(int(t.task), int(t.split), int(t.candidate_id), int(t.class_id), None if t.other_id < 0 else int(t.other_id), float(b))
-             for t, b in zip(fitted.tasks.itertuples(), fitted.tasks.task.map(fitted.intercepts.set_index("task").b))],
-            "task int, split int, candidate_id int, class_id int, other_id int, b double",
-        )
-    )
+    failed = set(fitted.tasks[fitted.tasks.task.isin(fitted.failures.keys())][["split", "candidate_id"]].itertuples(index=False, name=None))
+    b = fitted.intercepts.set_index("task").b
+    names = [
+        (int(t.task), int(t.split), int(t.candidate_id), int(t.class_id), None if t.other_id < 0 else int(t.other_id), float(b[t.task]))
+        for t in fitted.tasks.itertuples()
+        if (t.split, t.candidate_id) not in failed
+    ]
+    names = F.broadcast(spark.createDataFrame(names, "task int, split int, candidate_id int, class_id int, other_id int, b double"))
     coefficients = fitted.coefficients.join(names.select("task", "split"), on="task")
-    weighted = _scaled(fitted.terms.filter(F.col("role") == "test"), fitted.vocab).select("split", "path", "term", "weight")
-    sums = weighted.join(coefficients, on=["split", "term"]).groupBy("split", "path", "task").agg(F.sum(F.col("weight") * F.col("coef")).alias("dot"))
-    test_docs = plan.membership.filter(F.col("role") == "test").join(docs.select("path", "label_id"), on="path").select(
-        F.col("split").cast("int").alias("split"), "path", "label_id"
-    )
-    scored = test_docs.join(names, on="split").join(sums, on=["split", "path", "task"], how="left")
+    held_out = _weighted(corpus.documents, _split_table(spark, corpus, plan), 2)
+    sums = _exploded(held_out).join(coefficients, on=["split", "term"]).groupBy("split", "path", "task").agg(F.sum(F.col("weight") * F.col("coef")).alias("dot"))
+    scored = held_out.select("split", "path", "label_id").join(names, on="split").join(sums, on=["split", "path", "task"], how="left")
     score = F.struct("class_id", "other_id", (F.coalesce("dot", F.lit(0.0)) + F.col("b")).alias("score"))
     return scored.groupBy("split", "candidate_id", "path").agg(F.array_sort(F.collect_list(score)).alias("scores"), F.first("label_id").alias("label_id"))
 
 
-def predict_held_out(spark: SparkSession, docs: DataFrame, plan: SplitPlan, fitted: FittedSplits) -> DataFrame:
+def predict_held_out(spark: SparkSession, corpus: TrainingCorpus, plan: SplitPlan, fitted: FittedSplits) -> DataFrame:
     """``(split, path, candidate_id, prediction, label_id)`` for every test document of every split."""
-    return score_held_out(spark, docs, plan, fitted).withColumn("prediction", decide(fitted.rule, F.col("scores")).cast("int")).select(
+    return score_held_out(spark, corpus, plan, fitted).withColumn("prediction", decide(fitted.rule, F.col("scores")).cast("int")).select(
         "split", "path", "candidate_id", "prediction", "label_id"
     )
 
@@ -240,12 +263,14 @@ def predict_held_out(spark: SparkSession, docs: DataFrame, plan: SplitPlan, fitt
 def rank_scores(fold_scores: DataFrame, by: list[str]) -> DataFrame:
     """Mean, population deviation and rank of candidate scores; the lowest id among the best wins.
 
-    ``fold_scores`` hold ``by + (candidate_id, fold, score)``.
+    ``fold_scores`` hold ``by + (candidate_id, fold, score)``.  A candidate with a
+    null score in some fold has a null mean, comes last and is never the best.
     """
+    whole = F.count("score") == F.count("*")
     summary = fold_scores.groupBy(*by, "candidate_id").agg(
-        F.avg("score").alias("mean_score"), F.stddev_pop("score").alias("std_score")
+        F.when(whole, F.avg("score")).alias("mean_score"), F.when(whole, F.stddev_pop("score")).alias("std_score")
     )
-    w = Window.partitionBy(*by).orderBy(F.col("mean_score").desc()) if by else Window.orderBy(F.col("mean_score").desc())
+    w = Window.partitionBy(*by).orderBy(F.col("mean_score").desc_nulls_last()) if by else Window.orderBy(F.col("mean_score").desc_nulls_last())
     ranked = summary.withColumn("rank", F.rank().over(w).cast("int"))
     first = Window.partitionBy(*by).orderBy("rank", "candidate_id") if by else Window.orderBy("rank", "candidate_id")
-    return ranked.withColumn("is_best", F.row_number().over(first) == 1)
+    return ranked.withColumn("is_best", (F.row_number().over(first) == 1) & F.col("mean_score").isNotNull())

@@ -32,12 +32,16 @@ def label_review(spark: SparkSession, data_dir: str, corpus: str = "reviews", k:
     """
     docs, names = corpus_for_training(spark, data_dir, corpus)
     folds = materialize(group_folds(docs.select("path", "text"), F.md5(F.encode("text", "UTF-8")), k).select("path", "fold"))
-    members = folds.select("path", "fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("split")).select(
-        "split", "path", F.when(F.col("fold") == F.col("split"), "test").otherwise("train").alias("role")
+    members = folds.select("path", "fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("set")).select(
+        "set", "path", F.when(F.col("fold") == F.col("set"), "test").otherwise("train").alias("role")
     )
     settings = TR.Candidate(0, None, 1.0, 1, 1, False, True, 1.0, "balanced")
-    plan = TR.SplitPlan(members, {split: [settings] for split in range(k)}, len(names), "ovr")
-    scored = TR.score_held_out(spark, docs, plan, TR.fit_plan(spark, docs, plan, language_resources(spark, data_dir)))
+    counted = TR.count_corpus(docs, members, k, len(names), [settings], language_resources(spark, data_dir))
+    plan = TR.SplitPlan({fold: fold for fold in range(k)}, {fold: [settings] for fold in range(k)}, len(names), "ovr")
+    fitted = TR.fit_plan(spark, counted, plan)
+    if fitted.failures:
+        raise ArithmeticError(f"a fold could not be fitted: {next(iter(fitted.failures.values()))}")
+    scored = TR.score_held_out(spark, counted, plan, fitted)
     entry = lambda class_id, score: F.struct((-score).alias("against"), class_id.cast("int").alias("class_id"))
     if len(names) == 2:
         only = F.element_at("scores", 1)["score"]

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lexiflow.operators import metrics as M
 from lexiflow.operators import training as TR
 from lexiflow.operators.analysis import AnalysisSettings
-from lexiflow.operators.folds import class_index, stratified_folds
+from lexiflow.operators.folds import author_group, class_index, group_folds, stratified_folds
 from lexiflow.plans.corpus_jobs import labelled, language_resources
 from lexiflow.plans.feature_jobs import REPORT_SETTINGS, keyword_table, per_development_set, training_terms
 from lexiflow.session import materialize, new_scratch_dir, read_table
@@ -26,8 +27,9 @@ def corpus_for_training(spark: SparkSession, data_dir: str, corpus: str) -> tupl
     return docs.join(F.broadcast(ids), on="label_name").persist(), [r["label_name"] for r in classes]
 
 
-def _single_split(docs: DataFrame) -> DataFrame:
-    return docs.select(F.lit(0).alias("split"), "path", F.lit("train").alias("role"))
+def _everything(docs: DataFrame, number: int = 0) -> DataFrame:
+    """All documents as one training set."""
+    return docs.select(F.lit(number).alias("set"), "path", F.lit("train").alias("role"))
 
 
 def _fit_single(
@@ -35,8 +37,11 @@ def _fit_single(
 ) -> tuple[TR.FittedSplits, list[str]]:
     docs, names = corpus_for_training(spark, data_dir, corpus)
     cand = TR.Candidate(0, None, 1.0, settings.ngram_lo, settings.ngram_hi, settings.stop_words, use_idf, c, class_weight)
-    plan = TR.SplitPlan(_single_split(docs), {0: [cand]}, len(names), scheme, settings.stemmed)
-    return TR.fit_plan(spark, docs, plan, language_resources(spark, data_dir)), names
+    counted = TR.count_corpus(docs, _everything(docs), 1, len(names), [cand], language_resources(spark, data_dir), settings.stemmed)
+    fitted = TR.fit_plan(spark, counted, TR.SplitPlan({0: 0}, {0: [cand]}, len(names), scheme))
+    if failure := fitted.failure(0):
+        raise ArithmeticError(f"corpus {corpus!r} could not be fitted: {failure}")
+    return fitted, names
 
 
 def _with_every_classifier(vocab: DataFrame, tasks) -> DataFrame:
@@ -100,38 +105,44 @@ def train_svm_ovr(
 class NestedResult:
     """Everything a nested search produces, as DataFrames and small tables."""
 
-    inner_scores: DataFrame  # outer_fold, inner_fold, candidate_id, score
+    inner_scores: DataFrame  # outer_fold, inner_fold, candidate_id, score (null where the candidate could not be fitted)
     ranking: DataFrame  # outer_fold, candidate_id, mean_score, std_score, rank, is_best
     outer_predictions: DataFrame  # outer_fold, path, label_id, prediction
     best: dict[int, TR.Candidate]
-    refit: TR.FittedSplits
+    refit: TR.FittedSplits | None  # its splits are the outer folds
+    failures: dict[int, str]  # outer fold -> why it has no model
     class_names: list[str]
     score_name: str
+    stemmed: bool
 
 
-def _representation(c: TR.Candidate) -> tuple:
-    return (c.ngram_lo, c.ngram_hi, c.stop_words, c.min_df, c.use_idf)
+def _plan(sets: list[int], cands: list[TR.Candidate], n_classes: int, scheme: str) -> TR.SplitPlan:
+    """All candidates on every training set: one split for each set and choice of terms and weights."""
+    by_weights: dict[tuple, list[TR.Candidate]] = {}
+    for c in cands:
+        by_weights.setdefault((c.ngram_lo, c.ngram_hi, c.stop_words, c.min_df, c.use_idf), []).append(c)
+    pairs = dict(enumerate((number, alike) for number in sets for alike in by_weights.values()))
+    return TR.SplitPlan({split: number for split, (number, _) in pairs.items()}, {split: alike for split, (_, alike) in pairs.items()}, n_classes, scheme)
 
 
-def _plan_splits(groups: dict[tuple[int, int], list[TR.Candidate]]):
-    """Give each (fold key, representation) its own split id."""
-    splits, candidates, keys = {}, {}, {}
-    for fold_key, cands in groups.items():
-        by_rep: dict[tuple, list[TR.Candidate]] = {}
-        for c in cands:
-            by_rep.setdefault(_representation(c), []).append(c)
-        for rep, cs in by_rep.items():
-            sid = len(splits)
-            splits[(fold_key, rep)] = sid
-            candidates[sid] = cs
-            keys[sid] = fold_key
-    return splits, candidates, keys
+def _fold_roles(folded: DataFrame, k: int, first_set: Column, by: list[str] | None = None) -> DataFrame:
+    """``set``, ``path`` and ``role`` for k training sets: each fold is held out of one."""
+    rows = folded.select(*(by or []), "path", "fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("held_out"))
+    role = F.when(F.col("fold") == F.col("held_out"), "test").otherwise("train").alias("role")
+    return rows.select((first_set + F.col("held_out")).cast("int").alias("set"), "path", role)
 
 
-def _membership(spark, assignments: DataFrame, split_keys: dict[int, tuple[int, int]]) -> DataFrame:
-    """Replicate ``(outer, inner, path, role)`` rows into every split of their fold key."""
-    table = spark.createDataFrame([(sid, o, i) for sid, (o, i) in split_keys.items()], "split int, outer int, inner int")
-    return assignments.join(F.broadcast(table), on=["outer", "inner"]).select("split", "path", "role")
+def _folded(docs: DataFrame, k: int, seed: str, folds: str, by: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``fold``: ``stratified`` keeps each class's share, ``group`` keeps an author's documents together."""
+    if folds == "stratified":
+        return stratified_folds(docs, k=k, seed=seed, by=by)
+    if folds != "group":
+        raise ValueError(f"unknown kind of folds {folds!r}")
+    author = author_group(F.substring_index("path", "/", -1))
+    if not by:
+        return group_folds(docs, author, k)
+    parts = [group_folds(docs.where(F.col(by[0]) == row[0]), author, k) for row in docs.select(*by).distinct().collect()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _scores(pred: DataFrame, by: list[str], n_classes: int, score_name: str | None = None) -> tuple[DataFrame, str]:
@@ -146,113 +157,116 @@ def _scores(pred: DataFrame, by: list[str], n_classes: int, score_name: str | No
     return sel.select(*by, F.col("value").alias("score")), name
 
 
+def _held_out_scores(
+    spark: SparkSession, counted: TR.TrainingCorpus, plan: TR.SplitPlan, fitted: TR.FittedSplits, score_name: str | None
+) -> tuple[DataFrame, str]:
+    """``set``, ``candidate_id`` and ``score`` of every candidate on every set's held-out documents, and the score's name.
+
+    Sets without held-out documents (more folds than authors) are left out.
+    """
+    used = {split: cands for split, cands in plan.candidates.items() if counted.held_out[plan.sets[split]]}
+    sets = spark.createDataFrame([(split, plan.sets[split], c.candidate_id) for split, cands in used.items() for c in cands], "split int, set int, candidate_id int")
+    pred = TR.predict_held_out(spark, counted, plan, fitted).join(F.broadcast(sets.select("split", "set").distinct()), on="split")
+    scores, name = _scores(pred, ["set", "candidate_id"], plan.n_classes, score_name)
+    return sets.drop("split").join(scores, on=["set", "candidate_id"], how="left"), name
+
+
 def nested_search(
     spark: SparkSession, data_dir: str, corpus: str, grid: str, k_outer: int = 3, k_inner: int = 3,
-    seed: str = "0", scheme: str = "ovo", stemmed: bool = True, score_name: str | None = None,
+    seed: str = "0", scheme: str = "ovo", stemmed: bool = True, score_name: str | None = None, folds: str = "stratified",
 ) -> NestedResult:
-    """Grid search inside each stratified outer fold, then refit the best and predict the held-out fold."""
+    """Grid search inside each outer fold, then refit the best and predict the held-out fold.
+
+    The corpus is analyzed and counted once for all folds.  A candidate that
+    can't be fitted in an inner fold is not chosen; an outer fold without a model
+    is named in ``failures`` and leaves the others as they are.
+    """
     docs, names = corpus_for_training(spark, data_dir, corpus)
     cands = TR.load_grid(read_table(spark, data_dir, "grid_candidates"), grid)
-    resources = language_resources(spark, data_dir)
-    outer = stratified_folds(docs.select("path", "label_name"), k=k_outer, seed=seed).select("path", F.col("fold").alias("outer_fold"))
-    dev = outer.select("path", F.explode(F.sequence(F.lit(0), F.lit(k_outer - 1))).alias("outer"), "outer_fold").filter(
-        F.col("outer") != F.col("outer_fold")
+    outer = materialize(_folded(docs.select("path", "label_name"), k_outer, seed, folds).select("path", "label_name", "fold"))
+    dev = outer.withColumn("outer", F.explode(F.sequence(F.lit(0), F.lit(k_outer - 1)))).where("outer <> fold").drop("fold")
+    inner = _folded(dev, k_inner, seed, folds, by=["outer"])
+    members = _fold_roles(outer, k_outer, F.lit(0)).unionByName(_fold_roles(inner, k_inner, k_outer + F.col("outer") * k_inner, ["outer"]))
+    n_sets = k_outer * (1 + k_inner)
+    counted = TR.count_corpus(docs, members, n_sets, len(names), cands, language_resources(spark, data_dir), stemmed)
+
+    plan = _plan(list(range(k_outer, n_sets)), cands, len(names), scheme)
+    scores, score_name = _held_out_scores(spark, counted, plan, TR.fit_plan(spark, counted, plan), score_name)
+    place = F.col("set") - k_outer
+    inner_scores = materialize(
+        scores.select(F.floor(place / k_inner).cast("int").alias("outer_fold"), (place % k_inner).cast("int").alias("inner_fold"), "candidate_id", "score")
     )
-    dev = dev.join(docs.select("path", "label_name"), on="path")
-    inner = stratified_folds(dev.select("outer", "path", "label_name"), k=k_inner, seed=seed, by=["outer"])
-    inner_rows = inner.select(
-        "outer", "path", F.explode(F.sequence(F.lit(0), F.lit(k_inner - 1))).alias("inner"), F.col("fold").alias("_f")
-    ).select("outer", "inner", "path", F.when(F.col("_f") == F.col("inner"), "test").otherwise("train").alias("role"))
-
-    groups = {(o, i): cands for o in range(k_outer) for i in range(k_inner)}
-    split_ids, split_cands, split_keys = _plan_splits(groups)
-    plan = TR.SplitPlan(_membership(spark, inner_rows, split_keys), split_cands, len(names), scheme, stemmed)
-    fitted = TR.fit_plan(spark, docs, plan, resources)
-    keys = spark.createDataFrame([(s, o, i) for s, (o, i) in split_keys.items()], "split int, outer_fold int, inner_fold int")
-    pred = TR.predict_held_out(spark, docs, plan, fitted).join(F.broadcast(keys), on="split")
-    inner_scores, score_name = _scores(pred, ["outer_fold", "inner_fold", "candidate_id"], len(names), score_name)
-    inner_scores = inner_scores.cache()
     ranking = TR.rank_scores(inner_scores.withColumnRenamed("inner_fold", "fold"), ["outer_fold"])
-    best_rows = ranking.filter("is_best").select("outer_fold", "candidate_id").collect()
     by_id = {c.candidate_id: c for c in cands}
-    best = {int(r["outer_fold"]): by_id[int(r["candidate_id"])] for r in best_rows}
+    best = {row.outer_fold: by_id[row.candidate_id] for row in ranking.where("is_best").select("outer_fold", "candidate_id").collect()}
+    failures = {fold: "no candidate could be fitted" for fold in range(k_outer) if fold not in best}
 
-    outer_rows = outer.select("path", F.explode(F.sequence(F.lit(0), F.lit(k_outer - 1))).alias("outer"), "outer_fold").select(
-        "outer", F.lit(0).alias("inner"), "path",
-        F.when(F.col("outer_fold") == F.col("outer"), "test").otherwise("train").alias("role"),
-    )
-    refit_groups = {(o, 0): [best[o]] for o in range(k_outer)}
-    _, refit_cands, refit_keys = _plan_splits(refit_groups)
-    refit_plan = TR.SplitPlan(_membership(spark, outer_rows, refit_keys), refit_cands, len(names), scheme, stemmed)
-    refit = TR.fit_plan(spark, docs, refit_plan, resources)
-    rkeys = spark.createDataFrame([(s, o) for s, (o, _) in refit_keys.items()], "split int, outer_fold int")
-    outer_pred = TR.predict_held_out(spark, docs, refit_plan, refit).join(F.broadcast(rkeys), on="split")
-    return NestedResult(inner_scores, ranking, outer_pred.select("outer_fold", "path", "label_id", "prediction"), best, refit, names, score_name)
+    refit = None
+    predictions = spark.createDataFrame([], "outer_fold int, path string, label_id int, prediction int")
+    if best:
+        refit_plan = TR.SplitPlan({fold: fold for fold in best}, {fold: [c] for fold, c in best.items()}, len(names), scheme)
+        refit = TR.fit_plan(spark, counted, refit_plan)
+        failures |= {fold: failure for fold in best if (failure := refit.failure(fold))}
+        predictions = TR.predict_held_out(spark, counted, refit_plan, refit).select(F.col("split").alias("outer_fold"), "path", "label_id", "prediction")
+    return NestedResult(inner_scores, ranking, materialize(predictions), best, refit, failures, names, score_name, stemmed)
 
 
-def _outer_summary(result: NestedResult) -> DataFrame:
+def _outer_summary(result: NestedResult, report_scores: tuple[str, ...] = ("accuracy",)) -> DataFrame:
+    """One row per outer fold, then mean and deviation over the folds that have a model."""
     pred = result.outer_predictions
-    n = len(result.class_names)
-    scores, _ = _scores(pred, ["outer_fold"], n, result.score_name)
-    acc = M.accuracy(pred, ["outer_fold"]).select("outer_fold", "accuracy")
-    best = pred.sparkSession.createDataFrame(
-        [(o, c.candidate_id) for o, c in result.best.items()], "outer_fold int, candidate_id int"
-    )
+    spark, n = pred.sparkSession, len(result.class_names)
+    rows = [(fold, c.candidate_id if (c := result.best.get(fold)) else None, result.failures.get(fold, "fitted")) for fold in sorted({*result.best, *result.failures})]
+    folds = spark.createDataFrame(rows, "outer_fold int, candidate_id int, status string")
     inner = result.ranking.filter("is_best").select("outer_fold", F.col("mean_score").alias("inner_mean_score"))
-    folds = best.join(inner, on="outer_fold").join(scores.withColumnRenamed("score", "test_score"), on="outer_fold").join(acc, on="outer_fold")
-    folds = folds.select(F.col("outer_fold").cast("int"), F.lit("fold").alias("stat"), "candidate_id", "inner_mean_score", "test_score", "accuracy")
-    summary = folds.agg(
-        F.avg("test_score").alias("mt"), F.stddev_pop("test_score").alias("st"),
-        F.avg("accuracy").alias("ma"), F.stddev_pop("accuracy").alias("sa"),
-    )
-    stats = summary.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(None).cast("int").alias("outer_fold"), F.lit("mean").alias("stat"), F.lit(None).cast("int").alias("candidate_id"),
-                         F.lit(None).cast("double").alias("inner_mean_score"), F.col("mt").alias("test_score"), F.col("ma").alias("accuracy")),
-                F.struct(F.lit(None).cast("int").alias("outer_fold"), F.lit("std").alias("stat"), F.lit(None).cast("int").alias("candidate_id"),
-                         F.lit(None).cast("double").alias("inner_mean_score"), F.col("st").alias("test_score"), F.col("sa").alias("accuracy")),
-            )
-        )
-    )
-    return folds.unionByName(stats).withColumn("score_name", F.lit(result.score_name))
+    folds = folds.join(F.broadcast(inner), on="outer_fold", how="left")
+    columns = {"test_score": result.score_name} | {name: name for name in report_scores}
+    for column, name in columns.items():
+        scores, _ = _scores(pred, ["outer_fold"], n, name)
+        folds = folds.join(F.broadcast(scores.withColumnRenamed("score", column)), on="outer_fold", how="left")
+    folds = materialize(folds.select("outer_fold", F.lit("fold").alias("stat"), "candidate_id", "inner_mean_score", *columns, "status"))
+    stats = [folds.agg(*[of(name).alias(name) for name in columns]).withColumn("stat", F.lit(stat)) for stat, of in (("mean", F.avg), ("std", F.stddev_pop))]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [folds, *stats]).withColumn("score_name", F.lit(result.score_name))
 
 
 def nested_cv(
     spark: SparkSession, data_dir: str, corpus: str = "reviews", grid: str = "small", k: int = 3, seed: str = "0",
-    scheme: str = "ovo", stemmed: bool = True, score_name: str | None = None,
+    scheme: str = "ovo", stemmed: bool = True, score_name: str | None = None, folds: str = "stratified", report_scores: tuple[str, ...] = ("accuracy",),
 ) -> DataFrame:
-    """Held-out score of the best inner candidate in every outer fold, with mean and deviation."""
-    return _outer_summary(nested_search(spark, data_dir, corpus, grid, k, k, seed, scheme, stemmed, score_name))
+    """Held-out score of the best inner candidate in every outer fold, with mean and deviation.
+
+    ``folds`` is ``stratified`` or ``group`` (an author's documents stay
+    together).  ``report_scores`` of the selection menu are reported beside the
+    selection score.  ``status`` says why a fold has no model; it has null scores.
+    """
+    return _outer_summary(nested_search(spark, data_dir, corpus, grid, k, k, seed, scheme, stemmed, score_name, folds), report_scores)
 
 
 def grid_search(
     spark: SparkSession, data_dir: str, corpus: str = "reviews", grid: str = "small", k: int = 3, seed: str = "0",
-    scheme: str = "ovo", stemmed: bool = True, score_name: str | None = None, out_dir: str | None = None, model_id: int = 1,
+    scheme: str = "ovo", stemmed: bool = True, score_name: str | None = None, out_dir: str | None = None, model_id: int = 1, folds: str = "stratified",
 ) -> DataFrame:
-    """Rank every grid candidate on stratified folds of the labelled corpus, and refit the best on all of it.
+    """Rank every grid candidate on folds of the labelled corpus, and refit the best on all of it.
 
     ``score_name`` is one of the selection menu (default: ``f1`` for two
     classes, else ``f1_weighted``).  The refitted model is saved as model tables
-    in ``out_dir``.
+    in ``out_dir``.  A candidate that can't be fitted in some fold has null scores
+    and comes last.
     """
     docs, names = corpus_for_training(spark, data_dir, corpus)
     cands = TR.load_grid(read_table(spark, data_dir, "grid_candidates"), grid)
-    resources = language_resources(spark, data_dir)
-    folds = stratified_folds(docs.select("path", "label_name"), k=k, seed=seed)
-    rows = folds.select("path", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("inner"), "fold").select(
-        F.lit(0).alias("outer"), "inner", "path", F.when(F.col("fold") == F.col("inner"), "test").otherwise("train").alias("role")
-    )
-    _, split_cands, split_keys = _plan_splits({(0, i): cands for i in range(k)})
-    plan = TR.SplitPlan(_membership(spark, rows, split_keys), split_cands, len(names), scheme, stemmed)
-    fitted = TR.fit_plan(spark, docs, plan, resources)
-    keys = spark.createDataFrame([(s, i) for s, (_, i) in split_keys.items()], "split int, fold int")
-    pred = TR.predict_held_out(spark, docs, plan, fitted).join(F.broadcast(keys), on="split")
-    scores, name = _scores(pred, ["fold", "candidate_id"], len(names), score_name)
-    ranked = materialize(TR.rank_scores(scores, []))
-    best_id = ranked.where("is_best").first()["candidate_id"]
-    best = next(c for c in cands if c.candidate_id == best_id)
-    refit = TR.fit_plan(spark, docs, TR.SplitPlan(_single_split(docs), {0: [best]}, len(names), scheme, stemmed), resources)
+    folded = _folded(docs.select("path", "label_name"), k, seed, folds)
+    members = _fold_roles(folded, k, F.lit(0)).unionByName(_everything(docs, k))
+    counted = TR.count_corpus(docs, members, k + 1, len(names), cands, language_resources(spark, data_dir), stemmed)
+    plan = _plan(list(range(k)), cands, len(names), scheme)
+    scores, name = _held_out_scores(spark, counted, plan, TR.fit_plan(spark, counted, plan), score_name)
+    ranked = materialize(TR.rank_scores(scores.withColumnRenamed("set", "fold"), []))
+    winner = ranked.where("is_best").first()
+    if winner is None:
+        raise ArithmeticError(f"no candidate of grid {grid!r} could be fitted on corpus {corpus!r}")
+    best = next(c for c in cands if c.candidate_id == winner.candidate_id)
+    refit = TR.fit_plan(spark, counted, TR.SplitPlan({0: k}, {0: [best]}, len(names), scheme))
+    if failure := refit.failure(0):
+        raise ArithmeticError(f"the best candidate could not be fitted on all of corpus {corpus!r}: {failure}")
     tables = model_tables_of(spark, refit, 0, model_id, corpus, _corpus_lang(spark, data_dir, corpus), best, stemmed, names)
     _write_model(out_dir or new_scratch_dir(spark, "best-model"), tables)
     docs.unpersist()
@@ -310,8 +324,9 @@ def _write_model(out_dir: str, tables: tuple[DataFrame, DataFrame, DataFrame]) -
 
 
 def _corpus_lang(spark: SparkSession, data_dir: str, corpus: str) -> str:
-    row = labelled(spark, data_dir, corpus).select("lang").limit(1).collect()
-    return row[0]["lang"] if row else "en"
+    """The language of most documents of a corpus; the first in name order among equals."""
+    row = labelled(spark, data_dir, corpus).groupBy("lang").count().orderBy(F.desc("count"), "lang").first()
+    return row["lang"] if row else "en"
 
 
 def final_model_fit(spark: SparkSession, data_dir: str, corpus: str = "reviews", grid: str = "small", k: int = 3,
@@ -323,9 +338,12 @@ def final_model_fit(spark: SparkSession, data_dir: str, corpus: str = "reviews",
 
 
 def write_experiment(spark: SparkSession, data_dir: str, corpus: str = "reviews", grid: str = "small", k: int = 3,
-                     seed: str = "0", out_dir: str | None = None, result: NestedResult | None = None) -> DataFrame:
-    """Write per outer fold: grid, best parameters, inner scores, report, keywords and confusion."""
-    result = result or nested_search(spark, data_dir, corpus, grid, k, k, seed)
+                     seed: str = "0", out_dir: str | None = None, result: NestedResult | None = None, **search) -> DataFrame:
+    """Write per outer fold: grid, best parameters, inner scores, report, keywords and confusion.
+
+    ``search`` holds further settings of :func:`nested_search`: scheme, stemming, score and kind of folds.
+    """
+    result = result or nested_search(spark, data_dir, corpus, grid, k, k, seed, **search)
     out_dir = out_dir or new_scratch_dir(spark, "experiment")
     cands = TR.load_grid(read_table(spark, data_dir, "grid_candidates"), grid)
     grid_rows = [(o, c.candidate_id, c.k, c.min_df, c.ngram_lo, c.ngram_hi, c.stop_words, c.use_idf, c.c, c.class_weight)
@@ -352,18 +370,20 @@ def write_experiment(spark: SparkSession, data_dir: str, corpus: str = "reviews"
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, corpus: str = "reviews", grid: str = "live", k: int = 3,
-                       seed: str = "0", out_dir: str | None = None) -> DataFrame:
-    """The whole training job: nested search, held-out evaluation, reports and one saved model per outer fold."""
-    result = nested_search(spark, data_dir, corpus, grid, k, k, seed)
+                       seed: str = "0", out_dir: str | None = None, report_scores: tuple[str, ...] = ("accuracy",), **search) -> DataFrame:
+    """The whole training job: nested search, held-out evaluation, reports and one saved model per outer fold.
+
+    ``search`` holds further settings of :func:`nested_search`: scheme, stemming, score and kind of folds.
+    """
+    result = nested_search(spark, data_dir, corpus, grid, k, k, seed, **search)
     out_dir = out_dir or new_scratch_dir(spark, "training")
     write_experiment(spark, data_dir, corpus, grid, k, seed, os.path.join(out_dir, "experiment"), result)
     lang = _corpus_lang(spark, data_dir, corpus)
-    tasks = result.refit.tasks
-    for split in sorted(tasks.split.unique()):
-        outer = int(split)
-        tables = model_tables_of(spark, result.refit, int(split), outer + 1, corpus, lang, result.best[outer], True, result.class_names)
-        _write_model(os.path.join(out_dir, "models", f"outer_fold={outer}"), tables)
-    return _outer_summary(result)
+    for outer, best in result.best.items():
+        if outer not in result.failures:
+            tables = model_tables_of(spark, result.refit, outer, outer + 1, corpus, lang, best, result.stemmed, result.class_names)
+            _write_model(os.path.join(out_dir, "models", f"outer_fold={outer}"), tables)
+    return _outer_summary(result, report_scores)
 
 
 # --- reference SQL ---------------------------------------------------------------

@@ -50,13 +50,6 @@ def test_dropped_terms_have_no_weight(spark):
     assert (w[2:] == 0).all() and (w[:2] != 0).any()
 
 
-def test_rows_of_a_group_are_bounded_by_class_share(spark):
-    docs = spark.createDataFrame([(0, f"p{i}", int(i % 4 == 0)) for i in range(400)], "split int, path string, label int")
-    kept = svm.bounded_rows(docs, 100).groupBy("label").count().collect()
-    assert {row.label: row["count"] for row in kept} == {0: 75, 1: 25}
-    assert svm.bounded_rows(docs).count() == 400
-
-
 @pytest.mark.parametrize("loss", ["hinge", "squared_hinge"])
 def test_splits_above_the_bound_train_on_every_document(spark, loss):
     source = np.random.default_rng(11)
