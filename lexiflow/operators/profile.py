@@ -5,20 +5,24 @@ broadcast anti-join against the easy-word list for difficult words.  Lexicon
 tagging is two broadcast equi-joins on the exploded tokens.  The weighted
 (perceptron) tagger is sequential within a sentence, each tag feeding the
 next token's features, so it runs as an Arrow-batched pandas UDF per
-sentence with the fixed-size weight and lexicon tables shipped once per
-executor as broadcast variables.
+sentence with the weight and lexicon tables shipped once per executor as
+sorted arrays.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
+from collections.abc import Iterator
+from functools import lru_cache, partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from lexiflow.functions import readability as R
-from lexiflow.session import BROADCAST_MAX_ROWS, broadcast_if_small, is_small
+from lexiflow.session import broadcast_if_small
 
 # Words that end with a period without ending a sentence (compared in any case).
 ABBREVIATIONS = ("dr.", "mr.", "mrs.", "e.g.", "i.e.", "vs.", "u.s.")
@@ -250,34 +254,67 @@ def tag_sentence(tokens: list[str], lexicon: dict[str, str], weights: dict[str,
     return tags
 
 
-def weighted_tagger(spark, lexicon: DataFrame, weights: DataFrame):
-    """A Column function ``(lang, tokens) -> tags`` backed by broadcast model tables.
+def _row_key(*parts: str) -> int:
+    """64 bits of a digest, as :class:`TagTable` sorts its rows by."""
+    return int.from_bytes(hashlib.md5("\0".join(parts).encode()).digest()[:8], "big")
+
+
+class TagTable:
+    """Tags and weights by language and name (a token or a feature), as sorted arrays of about 20 bytes a row.
 
-    Both tables are fixed-size language resources; their row counts are
-    checked before they are collected and broadcast.
+    Names are kept as 64-bit digests; looked-up rows are remembered in a bounded cache.
     """
-    for table in (lexicon, weights):
-        if not is_small(table, BROADCAST_MAX_ROWS):
-            raise ValueError("tagger tables exceed the broadcast bound")
-    lex: dict[str, dict[str, str]] = defaultdict(dict)
-    for r in lexicon.select("lang", "token", "tag").collect():
-        lex[r["lang"]].setdefault(r["token"], r["tag"])
-    wts: dict[str, dict[str, dict[str, float]]] = defaultdict(lambda: defaultdict(dict))
-    for r in weights.select("lang", "feature", "tag", "weight").collect():
-        wts[r["lang"]][r["feature"]][r["tag"]] = float(r["weight"])
-    shipped = spark.sparkContext.broadcast(
-        ({k: dict(v) for k, v in lex.items()}, {k: {f: dict(t) for f, t in v.items()} for k, v in wts.items()})
-    )
+
+    def __init__(self, table: DataFrame, name: str) -> None:
+        """``table`` has ``lang``, the column ``name``, ``tag`` and, for features, ``weight``."""
+        digest = F.unhex(F.substring(F.md5(F.concat_ws("\0", "lang", name)), 1, 16))
+        weight = F.col("weight").cast("double") if "weight" in table.columns else F.lit(0.0)
+        rows = table.select(digest.alias("key"), "tag", weight.alias("weight")).toArrow().combine_chunks()
+        keys = np.frombuffer(b"".join(rows["key"].to_pylist()), ">u8").astype(np.uint64)
+        tags = rows["tag"].combine_chunks().dictionary_encode()
+        order = np.lexsort((tags.indices.to_numpy(), keys))
+        self.keys, self.tags, self.weights = keys[order], tags.indices.to_numpy()[order].astype(np.int16), rows["weight"].to_numpy()[order]
+        self.names = tags.dictionary.to_pylist()
+
+    def rows(self, lang: str, name: str) -> dict[str, float]:
+        """Weight of each tag."""
+        key = np.uint64(_row_key(lang, name))
+        span = slice(np.searchsorted(self.keys, key), np.searchsorted(self.keys, key, side="right"))
+        return dict(zip([self.names[tag] for tag in self.tags[span]], self.weights[span].tolist()))
+
+
+_REMEMBERED = 1 << 17
+
+
+class _Weights:
+    """The features of one language."""
+
+    def __init__(self, table: TagTable, lang: str) -> None:
+        self.rows = lru_cache(_REMEMBERED)(partial(table.rows, lang))
+
+    def get(self, name: str, default: dict[str, float]) -> dict[str, float]:
+        return self.rows(name) or default
+
+
+class _Lexicon:
+    """The tokens of one language."""
+
+    def __init__(self, table: TagTable, lang: str) -> None:
+        self.get = lru_cache(_REMEMBERED)(lambda token: next(iter(table.rows(lang, token)), None))
+
+
+def weighted_tagger(spark, lexicon: DataFrame, weights: DataFrame):
+    """A Column function ``(lang, tokens) -> tags`` backed by broadcast model tables (see :class:`TagTable`)."""
+    shipped = spark.sparkContext.broadcast((TagTable(lexicon, "token"), TagTable(weights, "feature")))
 
     @F.pandas_udf(ArrayType(StringType()))
-    def _tag(langs: pd.Series, sentences_: pd.Series) -> pd.Series:
-        lexicons, weight_tables = shipped.value
-        return pd.Series(
-            [
-                tag_sentence(list(toks), lexicons.get(lang, {}), weight_tables.get(lang, {}))
-                for lang, toks in zip(langs, sentences_)
-            ]
-        )
+    def _tag(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        tokens_of, features_of = shipped.value
+        models: dict[str, tuple[_Lexicon, _Weights]] = {}
+        for langs, sentences_ in batches:
+            for lang in langs.unique():
+                models.setdefault(lang, (_Lexicon(tokens_of, lang), _Weights(features_of, lang)))
+            yield pd.Series([tag_sentence(list(tokens), *models[lang]) for lang, tokens in zip(langs, sentences_)])
 
     return _tag
 

@@ -17,8 +17,9 @@ or pairwise vote) runs as higher-order functions on that short list.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Row, Window, functions as F
 
 from lexiflow.operators.analysis import AnalysisSettings, LanguageResources, analyze
 from lexiflow.operators.features import l2_normalize, nine_digits, term_counts
@@ -79,6 +80,18 @@ class SavedModel:
             )
         )
 
+    def intercepts(self) -> list[Row]:
+        """``(class_id, other_id, coef)`` of the intercept of every classifier, in their order."""
+        rows = self.weights.filter(F.col("term").isNull()).select("class_id", "other_id", "coef").collect()
+        return sorted(rows, key=lambda row: (row.class_id, row.other_id is not None, row.other_id))
+
+    def coefficient_arrays(self, classifiers: list[tuple]) -> DataFrame:
+        """``(model_id, term, idf, coefs)``: one row per vocabulary term, with a coefficient for each of ``classifiers``."""
+        same = lambda class_id, other_id: (F.col("class_id") == class_id) & F.col("other_id").eqNullSafe(F.lit(other_id))
+        coefs = F.array(*[F.max(F.when(same(class_id, other_id), F.col("coef"))) for class_id, other_id, _ in classifiers])
+        idf = F.coalesce(F.max("idf"), F.lit(1.0)) if self.use_idf else F.lit(1.0)
+        return self.weights.filter(F.col("term").isNotNull()).groupBy("model_id", "term").agg(idf.alias("idf"), coefs.alias("coefs"))
+
     def class_ids(self) -> DataFrame:
         """Every class id named by a classifier, with its label (the id as text without names)."""
         ids = self.weights.select("model_id", F.col("class_id").alias("id")).unionByName(
@@ -108,19 +121,49 @@ def decide(rule: str, scores: Column) -> Column:
     return F.array_min(tallies)["c"]
 
 
-def score_documents(
-    docs: DataFrame, model: SavedModel, resources: LanguageResources, keys: list[str] | None = None
-) -> DataFrame:
-    """Add ``scores`` (per classifier) and ``class_id`` (the decision) to every document.
+def score_documents(docs: DataFrame, model: SavedModel, resources: LanguageResources, keys: list[str] | None = None) -> DataFrame:
+    """``scores`` (per classifier) and ``class_id`` (the decision) of one model for every document.
 
     ``docs`` need ``path`` and ``text``; ``keys`` are the columns kept (default:
     all but text).
     """
     keys = keys or [c for c in docs.columns if c != "text"]
-    if "path" not in keys:
-        keys = ["path", *keys]
-    analyzed = analyze(docs.select(*keys, "text"), model.settings, resources, keys=keys, lang=model.lang)
-    return score_analyzed(analyzed, known_terms(analyzed, model), model)
+    of_corpus = docs.select(*keys, "text", F.lit(model.corpus).alias("_corpus"))
+    return score_with_models(of_corpus, [model], resources, keys, "_corpus")
+
+
+def score_with_models(docs: DataFrame, models: list[SavedModel], resources: LanguageResources, keys: list[str], corpus: str = "corpus") -> DataFrame:
+    """``model_id``, ``keys``, ``scores`` and ``class_id`` of every document under every model of its corpus.
+
+    Texts are analyzed once for all models that share a language and analysis
+    settings, and each analyzed text is read once: its terms meet the models'
+    vocabularies and are summed up per document in a single chain.
+    """
+    alike: dict[tuple, list[SavedModel]] = {}
+    for model in models:
+        alike.setdefault((model.settings, model.lang), []).append(model)
+    return reduce(DataFrame.unionByName, [_score_alike(docs, group, resources, keys, corpus) for group in alike.values()])
+
+
+def _score_alike(docs: DataFrame, models: list[SavedModel], resources: LanguageResources, keys: list[str], corpus: str) -> DataFrame:
+    ends = {model.model_id: [tuple(row) for row in model.intercepts()] for model in models}
+    about = docs.sparkSession.createDataFrame(
+        [(model.model_id, model.corpus, model.rule, ends[model.model_id]) for model in models],
+        "model_id bigint, _of string, rule string, classifiers array<struct<class_id:int,other_id:int,b:double>>",
+    )
+    vocabulary = reduce(DataFrame.unionByName, [model.coefficient_arrays(ends[model.model_id]) for model in models])
+    mine = docs.where(F.col(corpus).isin(sorted({model.corpus for model in models}))).select(*keys, F.col(corpus).alias("_of"), "text")
+    analyzed = analyze(mine, models[0].settings, resources, keys=[*keys, "_of"], lang=models[0].lang)
+    counts = analyzed.select("_of", *keys, F.explode_outer("terms").alias("term")).groupBy("_of", *keys, "term").agg(F.count(F.lit(1)).alias("tf"))
+    known = counts.join(F.broadcast(about.select("_of", "model_id")), on="_of").join(broadcast_if_small(vocabulary), on=["model_id", "term"], how="left")
+    weight = F.col("tf") * F.col("idf")
+    dots = [F.sum(weight * F.get("coefs", F.lit(place))) for place in range(max(map(len, ends.values())))]
+    summed = known.groupBy("model_id", *keys).agg(F.sqrt(F.sum(weight * weight)).alias("norm"), F.array(*dots).alias("dots"))
+    score = lambda end, place: end["b"] + F.coalesce(F.try_divide(F.get("dots", place), F.col("norm")), F.lit(0.0))
+    scores = F.transform("classifiers", lambda end, place: F.struct(end["class_id"].alias("class_id"), end["other_id"].alias("other_id"), score(end, place).alias("score")))
+    scored = summed.join(F.broadcast(about.drop("_of")), on="model_id").withColumn("scores", scores)
+    decision = F.coalesce(*[F.when(F.col("rule") == rule, decide(rule, F.col("scores"))) for rule in sorted({model.rule for model in models})])
+    return scored.select("model_id", *keys, "scores", decision.cast("int").alias("class_id"))
 
 
 def known_terms(analyzed: DataFrame, model: SavedModel) -> DataFrame:

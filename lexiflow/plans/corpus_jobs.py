@@ -182,8 +182,8 @@ def custom_tokenizer(spark: SparkSession, data_dir: str, corpus: str = "reviews"
 # --- corpus statistics ---------------------------------------------------
 
 
-def _labelled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = labelled(spark, data_dir, None)
+def _labelled_tokens(spark: SparkSession, data_dir: str, with_class: bool = True) -> DataFrame:
+    docs = labelled(spark, data_dir, None, with_class)
     return docs.select("path", "corpus", "label_name", T.clean_tokens(F.col("text")).alias("tokens"))
 
 
@@ -199,7 +199,7 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct unigrams, bigrams and trigrams per corpus."""
-    return CS.vocabulary_size_estimate(_labelled_tokens(spark, data_dir)).select("corpus", "n", "n_distinct")
+    return CS.vocabulary_size_estimate(_labelled_tokens(spark, data_dir, with_class=False)).select("corpus", "n", "n_distinct")
 
 
 def document_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from lexiflow.operators import metrics as M
 from lexiflow.operators.analysis import AnalysisSettings, analyze
 from lexiflow.operators.features import l2_normalize, term_counts, tfidf, vocabulary
 from lexiflow.operators.folds import class_index, stratified_folds
-from lexiflow.operators.scoring import SavedModel, decode_ids, score_documents
+from lexiflow.operators.scoring import SavedModel, decode_ids, score_with_models
 from lexiflow.plans.corpus_jobs import corpus_files, labelled, language_resources
 from lexiflow.session import new_scratch_dir, read_table
 from lexiflow.sources import corpus as C
@@ -48,20 +48,22 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # --- labelling --------------------------------------------------------------
 
 
-def model_predictions(spark: SparkSession, data_dir: str, model_id: int) -> DataFrame:
-    """``(model_id, path, label_id, prediction, scores)`` for the labelled documents of the model's corpus."""
-    model = load_model(spark, data_dir, model_id)
-    docs = labelled(spark, data_dir, model.corpus).select("path", "label_name", "text")
-    ids = class_index(docs.select("label_name")).select("label_name", F.col("class_id").alias("label_id"))
-    scored = score_documents(docs, model, language_resources(spark, data_dir), keys=["path", "label_name"])
-    return scored.join(F.broadcast(ids), on="label_name").select(
-        "model_id", "path", "label_id", F.col("class_id").alias("prediction"), "scores"
-    )
+def _models_and_files(spark: SparkSession, data_dir: str, model_id: int | None, files: DataFrame | None = None) -> tuple[list[SavedModel], DataFrame]:
+    """The requested model, or every saved one, and the files of their corpora."""
+    models = [load_model(spark, data_dir, number) for number in model_ids(spark, data_dir, model_id)]
+    files = files if files is not None else corpus_files(spark, data_dir)
+    return models, files.where(F.col("corpus").isin(sorted({model.corpus for model in models})))
 
 
 def all_predictions(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
-    """Predictions of every saved model (or one) on its own labelled corpus."""
-    return _union([model_predictions(spark, data_dir, m) for m in model_ids(spark, data_dir, model_id)])
+    """``(model_id, path, label_id, prediction, scores)`` of every saved model (or one) on its own labelled corpus."""
+    models, files = _models_and_files(spark, data_dir, model_id)
+    docs = C.read_labelled_corpus(files).where("label_name is not null").select("corpus", "path", "label_name", "text")
+    ids = class_index(docs.select("corpus", "label_name"), by=["corpus"]).select("corpus", "label_name", F.col("class_id").alias("label_id"))
+    scored = score_with_models(docs, models, language_resources(spark, data_dir), ["corpus", "path", "label_name"])
+    return scored.join(F.broadcast(ids), on=["corpus", "label_name"]).select(
+        "model_id", "path", "label_id", F.col("class_id").alias("prediction"), "scores"
+    )
 
 
 def predict(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
@@ -72,14 +74,13 @@ def predict(spark: SparkSession, data_dir: str, model_id: int | None = None) ->
     return all_predictions(spark, data_dir, model_id).select("path", "label_id", "prediction")
 
 
-def label_incoming(spark: SparkSession, data_dir: str, model_id: int, files: DataFrame | None = None) -> DataFrame:
-    """``(path, file_name, class_id, label)`` for current incoming files of the model's corpus."""
-    model = load_model(spark, data_dir, model_id)
-    files = files if files is not None else corpus_files(spark, data_dir)
-    docs = C.read_documents(files, model.corpus).select("path", "file_name", "text")
-    scored = score_documents(docs, model, language_resources(spark, data_dir), keys=["path", "file_name"])
-    labels = model.class_ids().select(F.col("id").alias("class_id"), "label")
-    return scored.join(F.broadcast(labels), on="class_id", how="left").select(
+def label_incoming(spark: SparkSession, data_dir: str, model_id: int | None = None, files: DataFrame | None = None) -> DataFrame:
+    """``(path, file_name, class_id, label)`` for current incoming files of each model's corpus (or one model's)."""
+    models, files = _models_and_files(spark, data_dir, model_id, files)
+    docs = C.read_documents(files).select("corpus", "path", "file_name", "text")
+    scored = score_with_models(docs, models, language_resources(spark, data_dir), ["path", "file_name"])
+    labels = _union([model.class_ids() for model in models]).select("model_id", F.col("id").alias("class_id"), "label")
+    return scored.join(F.broadcast(labels), on=["model_id", "class_id"], how="left").select(
         "path", "file_name", "class_id", F.coalesce("label", F.col("class_id").cast("string")).alias("label")
     )
 
@@ -108,7 +109,7 @@ def apply_saved_model(
 
     Writes a predictions table and a fixed-width text report below ``out_dir``.
     """
-    labels = _union([label_incoming(spark, data_dir, m) for m in model_ids(spark, data_dir, model_id)])
+    labels = label_incoming(spark, data_dir, model_id)
     out_dir = out_dir or new_scratch_dir(spark, "predictions")
     return write_prediction_outputs(spark, labels, out_dir)
 
@@ -244,7 +245,7 @@ def ranking_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for m in _two_class_models(spark, data_dir):
         model = load_model(spark, data_dir, m)
-        pred = model_predictions(spark, data_dir, m)
+        pred = all_predictions(spark, data_dir, m)
         score = F.element_at(F.col("scores"), 1)["score"]
         margin = -score if model.rule == "vote" else score
         frames.append(pred.select("model_id", margin.alias("margin"), (F.col("label_id") == 1).alias("positive")))
@@ -259,7 +260,7 @@ def fold_score_summary(
     model = load_model(spark, data_dir, m)
     docs = labelled(spark, data_dir, model.corpus).select("path", "label_name")
     folds = stratified_folds(docs, k=k, seed=seed).select("path", "fold")
-    pred = model_predictions(spark, data_dir, m).join(folds, on="path")
+    pred = all_predictions(spark, data_dir, m).join(folds, on="path")
     classes = _corpus_classes(spark, data_dir, m).select("model_id", "class_id")
     fold_classes = classes.select("class_id").withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
     conf = M.confusion_matrix(pred, fold_classes, ["fold"])

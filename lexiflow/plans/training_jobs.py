@@ -6,6 +6,7 @@ import os
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lexiflow.operators import metrics as M
@@ -405,15 +406,19 @@ FROM ranked
 
 # --- model selection with caller-supplied stages ----------------------------------
 
-SCORE_METRICS = {
-    "accuracy": ("accuracy", None),
-    "f1_weighted": ("f1", None),
-    "precision_weighted": ("weightedPrecision", None),
-    "recall_weighted": ("weightedRecall", None),
-    "f1": ("fMeasureByLabel", 1.0),
-    "precision": ("precisionByLabel", 1.0),
-    "recall": ("recallByLabel", 1.0),
-}
+class SelectionScore(Evaluator):
+    """Any score of the selection menu as an evaluator of ``label`` and ``prediction`` columns."""
+
+    def __init__(self, name: str, n_classes: int) -> None:
+        super().__init__()
+        if name not in M.SELECTION_SCORES or n_classes != 2 and name in M.BINARY_SCORES:
+            raise ValueError(f"unknown score {name!r} for {n_classes} classes")
+        self.name, self.n_classes = name, n_classes
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        pred = dataset.select(F.lit(0).alias("fold"), F.col("label").cast("int").alias("label_id"), F.col("prediction").cast("int").alias("prediction"))
+        score = _scores(pred, ["fold"], self.n_classes, self.name)[0].first()
+        return score.score if score else 0.0
 
 
 def default_stages():
@@ -436,32 +441,27 @@ def custom_model_selection(
     """Select among a caller's pipeline settings by stratified k-fold cross-validation.
 
     ``stages`` are ``pyspark.ml`` stages reading ``text`` and ``label``;
-    ``param_maps`` a list of parameter maps (default: the grid's costs as
-    regularization of the last stage, ``1 / (C * N)``).  ``score_name`` is one
+    ``param_maps`` a list of parameter maps (default, for the built-in stages: the
+    grid's costs, as regularization ``1 / (C * N)``, with its ``min_df``).  ``score_name`` is one
     of the selection menu (default ``f1`` for two classes, else
     ``f1_weighted``).  Returns one row per parameter map with its mean fold
     score and the flag of the chosen one.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.tuning import CrossValidator
 
     docs, names = corpus_for_training(spark, data_dir, corpus)
     folds = stratified_folds(docs.select("path", "label_name"), k=k, seed=seed).select("path", "fold")
     data = docs.join(folds, on="path").select("text", F.col("label_id").cast("double").alias("label"), F.col("fold").cast("int"))
+    if stages is not None and param_maps is None:
+        raise ValueError("own stages need param_maps")
     stages = stages or default_stages()
-    estimator = stages[-1]
     if param_maps is None:
         n = data.count()
-        costs = sorted({c.c for c in TR.load_grid(read_table(spark, data_dir, "grid_candidates"), grid)})
-        param_maps = [{estimator.regParam: 1.0 / (c * n)} for c in costs]
+        settings = sorted({(c.min_df, c.c) for c in TR.load_grid(read_table(spark, data_dir, "grid_candidates"), grid)})
+        param_maps = [{stages[1].minDF: min_df, stages[-1].regParam: 1.0 / (c * n)} for min_df, c in settings]
     score_name = score_name or ("f1" if len(names) == 2 else "f1_weighted")
-    if score_name not in SCORE_METRICS:
-        raise ValueError(f"unknown score {score_name!r}; choose one of {sorted(SCORE_METRICS)}")
-    metric, label = SCORE_METRICS[score_name]
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric)
-    if label is not None:
-        evaluator = evaluator.setMetricLabel(label)
+    evaluator = SelectionScore(score_name, len(names))
     cv = CrossValidator(estimator=Pipeline(stages=stages), estimatorParamMaps=param_maps, evaluator=evaluator,
                         foldCol="fold", numFolds=k, parallelism=2, seed=0)
     model = cv.fit(data)

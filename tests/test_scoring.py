@@ -4,10 +4,13 @@ import math
 import re
 import sys
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexiflow.functions.text import ASCII_PUNCTUATION, fold_text
+from lexiflow.operators.scoring import score_with_models
 from lexiflow.plans import model_jobs
 from lexiflow.session import read_table
 
@@ -70,3 +73,19 @@ def _score_all(spark, data_dir, model_id):
 def test_labels_match_plain_python(spark, sf0001, model_id):
     got = {r["path"]: r["class_id"] for r in model_jobs.label_incoming(spark, sf0001, model_id).collect()}
     assert got == _score_all(spark, sf0001, model_id)
+
+
+def test_all_models_label_their_corpora_in_one_pass_each(spark, sf0001):
+    """Together they give the labels that they give one by one; models with equal settings share the analyzed texts."""
+    ids = [row.model_id for row in read_table(spark, sf0001, "models").collect()]
+    alone = {row.path: row.class_id for model_id in ids for row in model_jobs.label_incoming(spark, sf0001, model_id).collect()}
+    assert {row.path: row.class_id for row in model_jobs.label_incoming(spark, sf0001).collect()} == alone
+
+    one = model_jobs.load_model(spark, sf0001, ids[0])
+    twin = replace(one, model_id=5, weights=one.weights.withColumn("model_id", F.lit(5).cast("long")))
+    docs = model_jobs.C.read_documents(model_jobs.corpus_files(spark, sf0001)).select("corpus", "path", "text")
+    scored = lambda models: score_with_models(docs, models, model_jobs.language_resources(spark, sf0001), ["path"])
+    analyses = lambda models: scored(models)._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython")
+    assert analyses([one, twin]) == analyses([one])
+    labels = [{(row.path, row.class_id) for row in scored([one, twin]).where(F.col("model_id") == model_id).collect()} for model_id in (ids[0], 5)]
+    assert labels[0] == labels[1] and labels[0]

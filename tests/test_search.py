@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lexiflow.operators import svm
 from lexiflow.operators import training as TR
 from lexiflow.operators.analysis import LanguageResources
+from lexiflow.operators.metrics import SELECTION_SCORES
 from lexiflow.operators.scoring import SavedModel, score_documents
 from lexiflow.plans import training_jobs
 
@@ -124,3 +125,22 @@ def test_final_model_labels_its_corpus(spark, corpus, tmp_path):
     assert weights.where("term is null").count() == 1 and names == ["left", "right"] and model.lang == "en"
     assert scored.where("class_id = label_id").count() > 60
 
+
+
+def test_every_selection_score_judges_a_callers_pipeline(spark, corpus):
+    """Each score of the menu equals its plain definition, and picks the setting that learns something."""
+    cells = {(0, 0): 5, (0, 1): 2, (1, 0): 1, (1, 1): 3}
+    pred = spark.createDataFrame([(float(label), float(guess)) for (label, guess), n in cells.items() for _ in range(n)], "label double, prediction double")
+    precision, recall, f1 = [5 / 6, 3 / 5], [5 / 7, 3 / 4], [10 / 13, 6 / 9]
+    weighted = lambda values: (7 * values[0] + 4 * values[1]) / 11
+    wanted = {
+        "accuracy": 8 / 11, "f1": f1[1], "precision": precision[1], "recall": recall[1], "f1_weighted": weighted(f1), "precision_weighted": weighted(precision),
+        "recall_weighted": weighted(recall), "f1_macro": sum(f1) / 2, "f1_micro": 8 / 11, "balanced_accuracy": sum(recall) / 2, "jaccard_weighted": weighted([5 / 8, 3 / 6]),
+    }
+    assert {name: training_jobs.SelectionScore(name, 2).evaluate(pred) for name in SELECTION_SCORES} == pytest.approx(wanted)
+    stages = training_jobs.default_stages()
+    maps = [{stages[-1].regParam: value} for value in (1e6, 0.01)]
+    rows = training_jobs.custom_model_selection(spark, corpus, "made", stages, maps, "jaccard_weighted").collect()
+    assert [row.is_best for row in rows] == [False, True] and rows[1].mean_score > rows[0].mean_score
+    with pytest.raises(ValueError, match="unknown score"):
+        training_jobs.SelectionScore("f1", 3)
