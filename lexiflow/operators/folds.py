@@ -33,14 +33,14 @@ def class_index(docs: DataFrame, by: list[str] | None = None, label: str = "labe
 
 
 def stratified_folds(
-    docs: DataFrame, k: int = 3, seed: str = "0", label: str = "label_name", key: str = "path", by: list[str] | None = None
+    docs: DataFrame, k: int = 3, seed: str = "0", label: str = "label_name", key: str = "path", by: list[str] | None = None, position: str | None = None
 ) -> DataFrame:
     """Add ``fold``: k disjoint folds keeping each class's share.
 
     Classes are taken in class id order; within a class documents are ordered
     by ``md5(seed + ':' + key)``, then ``key``; with ``r`` the 0-based position,
     ``fold = (documents in earlier classes + r) mod k``.  Per class and overall
-    fold sizes then differ by at most one.
+    fold sizes then differ by at most one.  ``position`` names a column for that sum.
     """
     if not 2 <= k:
         raise ValueError(f"k must be at least 2, got {k}")
@@ -56,9 +56,9 @@ def stratified_folds(
         before = Window.orderBy(label, "_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     joined = hashed.join(F.broadcast(offsets), on=[*by, label, "_b"])
-    return joined.withColumn("fold", F.pmod(F.col("_off") + F.col("_r"), F.lit(k)).cast("int")).drop(
-        "_h", "_b", "_r", "_off"
-    )
+    place = F.col("_off") + F.col("_r")
+    folded = joined.withColumns({"fold": F.pmod(place, F.lit(k)).cast("int")} | ({position: place} if position else {}))
+    return folded.drop("_h", "_b", "_r", "_off")
 
 
 def author_group(file_name: F.Column) -> F.Column:

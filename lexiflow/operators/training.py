@@ -231,8 +231,8 @@ def fit_plan(spark: SparkSession, corpus: TrainingCorpus, plan: SplitPlan, max_r
     return FittedSplits(tasks, solved.where("term is not null").drop("error"), intercepts, vocab, plan.rule, failures)
 
 
-def score_held_out(spark: SparkSession, corpus: TrainingCorpus, plan: SplitPlan, fitted: FittedSplits) -> DataFrame:
-    """``(split, candidate_id, path, scores, label_id)`` for every test document of every split.
+def score_held_out(spark: SparkSession, corpus: TrainingCorpus, plan: SplitPlan, fitted: FittedSplits, role: int = 2) -> DataFrame:
+    """``(split, candidate_id, path, scores, label_id)`` for every test document of every split (``role`` 1: training documents).
 
     Reuses the terms counted for training.  Documents without any known term
     score the intercept.  A candidate that failed in a split gives no rows there.
@@ -246,16 +246,16 @@ def score_held_out(spark: SparkSession, corpus: TrainingCorpus, plan: SplitPlan,
     ]
     names = F.broadcast(spark.createDataFrame(names, "task int, split int, candidate_id int, class_id int, other_id int, b double"))
     coefficients = fitted.coefficients.join(names.select("task", "split"), on="task")
-    held_out = _weighted(corpus.documents, _split_table(spark, corpus, plan), 2)
+    held_out = _weighted(corpus.documents, _split_table(spark, corpus, plan), role)
     sums = _exploded(held_out).join(coefficients, on=["split", "term"]).groupBy("split", "path", "task").agg(F.sum(F.col("weight") * F.col("coef")).alias("dot"))
     scored = held_out.select("split", "path", "label_id").join(names, on="split").join(sums, on=["split", "path", "task"], how="left")
     score = F.struct("class_id", "other_id", (F.coalesce("dot", F.lit(0.0)) + F.col("b")).alias("score"))
     return scored.groupBy("split", "candidate_id", "path").agg(F.array_sort(F.collect_list(score)).alias("scores"), F.first("label_id").alias("label_id"))
 
 
-def predict_held_out(spark: SparkSession, corpus: TrainingCorpus, plan: SplitPlan, fitted: FittedSplits) -> DataFrame:
-    """``(split, path, candidate_id, prediction, label_id)`` for every test document of every split."""
-    return score_held_out(spark, corpus, plan, fitted).withColumn("prediction", decide(fitted.rule, F.col("scores")).cast("int")).select(
+def predict_held_out(spark: SparkSession, corpus: TrainingCorpus, plan: SplitPlan, fitted: FittedSplits, role: int = 2) -> DataFrame:
+    """``(split, path, candidate_id, prediction, label_id)`` for every test document of every split (``role`` 1: training documents)."""
+    return score_held_out(spark, corpus, plan, fitted, role).withColumn("prediction", decide(fitted.rule, F.col("scores")).cast("int")).select(
         "split", "path", "candidate_id", "prediction", "label_id"
     )
 

@@ -48,7 +48,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # --- labelling --------------------------------------------------------------
 
 
-def _models_and_files(spark: SparkSession, data_dir: str, model_id: int | None, files: DataFrame | None = None) -> tuple[list[SavedModel], DataFrame]:
+def models_and_files(spark: SparkSession, data_dir: str, model_id: int | None, files: DataFrame | None = None) -> tuple[list[SavedModel], DataFrame]:
     """The requested model, or every saved one, and the files of their corpora."""
     models = [load_model(spark, data_dir, number) for number in model_ids(spark, data_dir, model_id)]
     files = files if files is not None else corpus_files(spark, data_dir)
@@ -57,7 +57,7 @@ def _models_and_files(spark: SparkSession, data_dir: str, model_id: int | None,
 
 def all_predictions(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
     """``(model_id, path, label_id, prediction, scores)`` of every saved model (or one) on its own labelled corpus."""
-    models, files = _models_and_files(spark, data_dir, model_id)
+    models, files = models_and_files(spark, data_dir, model_id)
     docs = C.read_labelled_corpus(files).where("label_name is not null").select("corpus", "path", "label_name", "text")
     ids = class_index(docs.select("corpus", "label_name"), by=["corpus"]).select("corpus", "label_name", F.col("class_id").alias("label_id"))
     scored = score_with_models(docs, models, language_resources(spark, data_dir), ["corpus", "path", "label_name"])
@@ -76,7 +76,7 @@ def predict(spark: SparkSession, data_dir: str, model_id: int | None = None) ->
 
 def label_incoming(spark: SparkSession, data_dir: str, model_id: int | None = None, files: DataFrame | None = None) -> DataFrame:
     """``(path, file_name, class_id, label)`` for current incoming files of each model's corpus (or one model's)."""
-    models, files = _models_and_files(spark, data_dir, model_id, files)
+    models, files = models_and_files(spark, data_dir, model_id, files)
     docs = C.read_documents(files).select("corpus", "path", "file_name", "text")
     scored = score_with_models(docs, models, language_resources(spark, data_dir), ["path", "file_name"])
     labels = _union([model.class_ids() for model in models]).select("model_id", F.col("id").alias("class_id"), "label")

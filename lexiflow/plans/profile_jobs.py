@@ -200,6 +200,34 @@ def merge_feature_tables(spark: SparkSession, data_dir: str, corpus: str = "spee
     return merged.select(*first, *[c for c in merged.columns if c not in first and c != "path"])
 
 
+def text_to_feature_sheet(spark: SparkSession, data_dir: str, corpus: str = "speech", out_dir: str | None = None) -> DataFrame:
+    """Derived linguistic features of every labelled file straight from its text, written as one sheet per class.
+
+    Readability measures, token and type counts and the weighted tagger's counts
+    go through the same rules as ready-made sheets; tags that the rules name but
+    the language lacks count 0.
+    """
+    docs = materialize(labelled(spark, data_dir, corpus).select("path", "file_name", "label_name", "lang", "text"))
+    lexicon, weights = read_table(spark, data_dir, "tag_lexicon"), read_table(spark, data_dir, "tag_weights")
+    known = lexicon.select("lang", "tag").union(weights.select("lang", "tag"))
+    tags = _pivot_counts(P.tag_counts(docs, P.tag_weighted(docs, ["path"], P.weighted_tagger(spark, lexicon, weights)), known), _tags_of(docs, known), "POS_")
+    measures = _readability(spark, data_dir, docs, ["path", "file_name", "label_name"])
+    number = lambda name, kind: F.col(name) if kind == "string" else F.col(name).cast("double")
+    stats = measures.select(
+        "path", "label_name", F.col("file_name").alias("Filename"),
+        *[number(name, kind).alias(f"Stat_{name}") for name, kind in measures.dtypes if name in P.READABILITY_COLUMNS],
+    )
+    types = token_type_counts_of(docs).select("path", *[F.col(name).cast("double").alias(f"Stat_N_{name[2:]}") for name in ("n_tokens", "n_types")])
+    rows = stats.join(types, on="path").join(tags.select("path", *[F.col(name).cast("double").alias(name) for name in tags.columns[1:]]), on="path")
+    rows = rows.withColumns({name: F.lit(0.0) for name in SH.RATE_COLUMNS if name.startswith("POS_") and name not in rows.columns})
+    # A document takes the place of a sheet with a single line.
+    derived = SH.derive_features(rows.withColumnRenamed("path", "sheet").withColumns({"line_no": F.lit(1), "LIWC_WC": F.col("Stat_lexicon_count")}))
+    derived = derived.withColumn("Stat_Brunet", F.when(F.col("Stat_N_tokens") > 0, F.col("Stat_Brunet"))).drop("line_no").withColumnRenamed("sheet", "path")
+    derived = materialize(derived)
+    SH.write_sheets(derived.drop("path"), out_dir or new_scratch_dir(spark, "text-features"), "label_name")
+    return derived
+
+
 # --- feature sheets ------------------------------------------------------------
 
 

@@ -11,8 +11,9 @@ from lexiflow.operators import training as TR
 from lexiflow.operators.analysis import analyze
 from lexiflow.operators.features import chi2_p_values, nine_digits
 from lexiflow.operators.folds import group_folds
+from lexiflow.operators.ranking import row_number_by
 from lexiflow.plans.corpus_jobs import corpus_files, labelled, language_resources
-from lexiflow.plans.model_jobs import load_model, model_ids
+from lexiflow.plans.model_jobs import load_model, model_ids, models_and_files
 from lexiflow.plans.training_jobs import corpus_for_training
 from lexiflow.session import materialize, new_scratch_dir, read_table
 from lexiflow.sources import corpus as C
@@ -74,6 +75,32 @@ def explain_predictions(spark: SparkSession, data_dir: str, model_id: int | None
     return reduce(DataFrame.unionByName, parts).select("model_id", "path", "label", "rank", "term", "contribution")
 
 
+def labelling_queue(spark: SparkSession, data_dir: str, model_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """New documents of each saved model's corpus, those first whose label it is least sure of.
+
+    Equal texts are listed once, under their first path.  ``margin`` says how
+    clearly the label won: over the runner-up, or over the closest class in a vote.
+    """
+    models, files = models_and_files(spark, data_dir, model_id)
+    docs = C.read_documents(files).select("corpus", "path", "text")
+    copies = docs.groupBy("corpus", F.sha2("text", 256)).agg(F.min("path").alias("path"), F.count("*").alias("n_copies")).select("path", "n_copies")
+    scored = S.score_with_models(docs.join(copies, on="path"), models, language_resources(spark, data_dir), ["path", "n_copies"])
+    ordered = F.sort_array(F.transform("scores", lambda s: s["score"]), asc=False)
+    about = lambda s: (s["class_id"] == F.col("class_id")) | (s["other_id"] == F.col("class_id"))
+    margins = {
+        "sign": F.abs(F.get("scores", F.lit(0))["score"]),
+        "max": F.get(ordered, F.lit(0)) - F.get(ordered, F.lit(1)),
+        "vote": F.array_min(F.transform(F.filter("scores", about), lambda s: F.abs(s["score"]))),
+    }
+    rules = spark.createDataFrame([(model.model_id, model.rule) for model in models], "model_id bigint, rule string")
+    margin = F.coalesce(*[F.when(F.col("rule") == rule, value) for rule, value in margins.items()])
+    labels = reduce(DataFrame.unionByName, [model.class_ids() for model in models]).withColumnRenamed("id", "class_id")
+    judged = scored.join(F.broadcast(rules), on="model_id").withColumn("margin", margin).join(F.broadcast(labels), on=["model_id", "class_id"])
+    ranked = row_number_by(judged.select("model_id", "path", "label", "margin", "n_copies"), ["model_id"], [nine_digits(F.col("margin")), "path"], "rank")
+    queue = ranked.select("model_id", (F.col("rank") + 1).alias("rank"), "path", "label", "margin", "n_copies")
+    return _written(spark, queue, out_dir or new_scratch_dir(spark, "labelling-queue"))
+
+
 def saved_model_drift(spark: SparkSession, data_dir: str, model_id: int | None = None) -> DataFrame:
     """Predicted class shares and known vocabulary of new documents beside those of the labelled corpus."""
     resources = language_resources(spark, data_dir)

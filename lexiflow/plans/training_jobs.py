@@ -126,7 +126,7 @@ def _plan(sets: list[int], cands: list[TR.Candidate], n_classes: int, scheme: st
     return TR.SplitPlan({split: number for split, (number, _) in pairs.items()}, {split: alike for split, (_, alike) in pairs.items()}, n_classes, scheme)
 
 
-def _fold_roles(folded: DataFrame, k: int, first_set: Column, by: list[str] | None = None) -> DataFrame:
+def fold_roles(folded: DataFrame, k: int, first_set: Column, by: list[str] | None = None) -> DataFrame:
     """``set``, ``path`` and ``role`` for k training sets: each fold is held out of one."""
     rows = folded.select(*(by or []), "path", "fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("held_out"))
     role = F.when(F.col("fold") == F.col("held_out"), "test").otherwise("train").alias("role")
@@ -187,7 +187,7 @@ def nested_search(
     outer = materialize(_folded(docs.select("path", "label_name"), k_outer, seed, folds).select("path", "label_name", "fold"))
     dev = outer.withColumn("outer", F.explode(F.sequence(F.lit(0), F.lit(k_outer - 1)))).where("outer <> fold").drop("fold")
     inner = _folded(dev, k_inner, seed, folds, by=["outer"])
-    members = _fold_roles(outer, k_outer, F.lit(0)).unionByName(_fold_roles(inner, k_inner, k_outer + F.col("outer") * k_inner, ["outer"]))
+    members = fold_roles(outer, k_outer, F.lit(0)).unionByName(fold_roles(inner, k_inner, k_outer + F.col("outer") * k_inner, ["outer"]))
     n_sets = k_outer * (1 + k_inner)
     counted = TR.count_corpus(docs, members, n_sets, len(names), cands, language_resources(spark, data_dir), stemmed)
 
@@ -256,7 +256,7 @@ def grid_search(
     docs, names = corpus_for_training(spark, data_dir, corpus)
     cands = TR.load_grid(read_table(spark, data_dir, "grid_candidates"), grid)
     folded = _folded(docs.select("path", "label_name"), k, seed, folds)
-    members = _fold_roles(folded, k, F.lit(0)).unionByName(_everything(docs, k))
+    members = fold_roles(folded, k, F.lit(0)).unionByName(_everything(docs, k))
     counted = TR.count_corpus(docs, members, k + 1, len(names), cands, language_resources(spark, data_dir), stemmed)
     plan = _plan(list(range(k)), cands, len(names), scheme)
     scores, name = _held_out_scores(spark, counted, plan, TR.fit_plan(spark, counted, plan), score_name)
@@ -406,6 +406,12 @@ FROM ranked
 
 # --- model selection with caller-supplied stages ----------------------------------
 
+def selection_score(pred: DataFrame, n_classes: int, name: str | None = None) -> float | None:
+    """One score of the selection menu over all rows of ``label_id`` and ``prediction``; null without rows."""
+    score = _scores(pred.select(F.lit(0).alias("fold"), "label_id", "prediction"), ["fold"], n_classes, name)[0].first()
+    return score.score if score else None
+
+
 class SelectionScore(Evaluator):
     """Any score of the selection menu as an evaluator of ``label`` and ``prediction`` columns."""
 
@@ -416,9 +422,8 @@ class SelectionScore(Evaluator):
         self.name, self.n_classes = name, n_classes
 
     def _evaluate(self, dataset: DataFrame) -> float:
-        pred = dataset.select(F.lit(0).alias("fold"), F.col("label").cast("int").alias("label_id"), F.col("prediction").cast("int").alias("prediction"))
-        score = _scores(pred, ["fold"], self.n_classes, self.name)[0].first()
-        return score.score if score else 0.0
+        pred = dataset.select(F.col("label").cast("int").alias("label_id"), F.col("prediction").cast("int").alias("prediction"))
+        return selection_score(pred, self.n_classes, self.name) or 0.0
 
 
 def default_stages():
