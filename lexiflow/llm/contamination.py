@@ -135,7 +135,9 @@ class ItemIndex:
         width = self.budgets[item] + 1
         band = (np.repeat(at, sizes) - self.offsets[entry] + self.reach) // width
         span = np.int64((len(codes) + 2 * self.reach) + 2)
-        keys, counts = np.unique(item * span + band, return_counts=True)
+        # each of an item's q-grams counts once in a band, however often the text repeats it
+        once = np.unique((item * span + band) * (self.reach + 1) + self.offsets[entry])
+        keys, counts = np.unique(once // (self.reach + 1), return_counts=True)
         both = counts.copy()
         neighbours = np.flatnonzero(np.diff(keys) == 1)
         both[neighbours] += counts[neighbours + 1]
