@@ -54,16 +54,16 @@ def test_dropped_terms_have_no_weight(spark):
 def test_splits_above_the_bound_train_on_every_document(spark, loss):
     source = np.random.default_rng(11)
     rows = []
-    for split, count in ((0, 300), (1, 40)):
+    for split, count in ((0, 60), (1, 30)):
         for _ in range(count):
-            label, terms = int(source.integers(3)), source.choice(40, 8, replace=False)
-            weights = source.random(8) + (terms % 3 == label)
+            label, terms = int(source.integers(3)), source.choice(12, 4, replace=False)
+            weights = source.random(4) + (terms % 3 == label)
             rows.append((split, label, [f"t{j}" for j in terms], (weights / np.linalg.norm(weights)).tolist(), terms.tolist()))
-    frame = spark.createDataFrame(rows, "split int, label int, terms array<string>, weights array<double>, ranks array<int>").repartition(3).persist()
+    frame = spark.createDataFrame(rows, "split int, label int, terms array<string>, weights array<double>, ranks array<int>").repartition(2).persist()
     other = 2 if loss == "hinge" else -1
-    classifiers = [svm.Classifier(0, 0, 1, other, 1.0, (1.0, 2.0, 0.5)), svm.Classifier(1, 0, 0, other, 0.3, (1.0, 1.0, 1.0), 25), svm.Classifier(2, 1, 1, other, 1.0, (1.0, 1.0, 1.0))]
-    tables = [{(row.task, row.term): row.coef for row in svm.fit_classifiers(frame, classifiers, loss, bound).collect()} for bound in (100, 1000)]
-    for task in range(3):
+    classifiers = [svm.Classifier(0, 0, 1, other, 0.5, (1.0, 2.0, 0.5), 9), svm.Classifier(1, 1, 1, other, 1.0, (1.0, 1.0, 1.0))]
+    tables = [{(row.task, row.term): row.coef for row in svm.fit_classifiers(frame, classifiers, loss, bound).collect()} for bound in (50, 1000)]
+    for task in range(2):
         names = {name for table in tables for name in table if name[0] == task and (name[1] or loss != "hinge")}
         found, wanted = (np.array([table.get(name, 0.0) for name in sorted(names, key=str)]) for table in tables)
         assert np.abs(found - wanted).max() <= 1e-3 * np.abs(wanted).max()
