@@ -82,19 +82,30 @@ def segment_counts(bits: Column) -> Column:
     return any_bit.bitwiseOR(F.shiftleft(both_bits, 1))
 
 
-def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+def shared_groups(count: int, max_bits: int) -> int:
+    """Groups of segments in which close fingerprints must agree, so that about one in a cell of ``count`` is there by chance.
+
+    Counts of random bits hold 1.5 bits of information a segment.  More groups make cells smaller, but more of them.
+    """
+    groups = 3
+    while groups + max_bits < _SEGMENTS and count > 2 ** (1.5 * _SEGMENTS * groups / (groups + max_bits)):
+        groups += 1
+    return groups
+
+
+def close_fingerprints(prints: DataFrame, max_bits: int, shared: int = 3) -> DataFrame:
     """Pairs of distinct fingerprints that differ in at most ``max_bits`` bits.
 
     ``prints`` has one row per ``fingerprint`` with its representative ``rep``.
-    The segments form ``max_bits + 3`` groups.  Vectors within ``max_bits`` of
-    each other differ in at most that many groups, so they fall into the same
-    grid cell over some three groups.  Each row is sent to the cells of every
-    three groups; pairs in a cell are bounded by Manhattan distance, then
+    The segments form ``max_bits + shared`` groups.  Vectors within ``max_bits``
+    of each other differ in at most that many groups, so they fall into the same
+    grid cell over some ``shared`` groups.  Each row is sent to the cells of every
+    ``shared`` groups; pairs in a cell are bounded by Manhattan distance, then
     compared exactly.  Returns ``left`` and ``right`` representatives.
     """
-    groups = max_bits + 3
+    groups = max_bits + shared
     group_masks = [sum(0b11 << 2 * segment for segment in range(group, _SEGMENTS, groups)) for group in range(groups)]
-    masks = [_signed(reduce(int.__or__, chosen)) for chosen in combinations(group_masks, 3)]
+    masks = [_signed(reduce(int.__or__, chosen)) for chosen in combinations(group_masks, shared)]
     counts = prints.withColumn("counts", segment_counts(F.col("fingerprint")))
     cells = counts.select(
         "rep",
@@ -133,7 +144,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("rep"))
     same_id = prints.groupBy("doc_id").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low <> high")
     repeated = same_id.join(prints, "doc_id").join(classes, "fingerprint").select("doc_id", "rep")
-    links = close_fingerprints(classes.where("rep is not null"), max_bits).union(repeated)
+    links = close_fingerprints(classes.where("rep is not null"), max_bits, shared_groups(classes.count(), max_bits)).union(repeated)
     components = connected_components(links)
     groups = classes.join(components, F.col("rep") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "rep").alias("component_id")

@@ -117,6 +117,17 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert len(set(smallest.values())) < 60
 
 
+def test_close_fingerprints_do_not_depend_on_the_groups(spark):
+    assert [simhash.shared_groups(count, 3) for count in (0, 10**6, 10**8, 10**9)] == [3, 3, 4, 5]
+    chooser = random.Random(13)
+    prints = [chooser.getrandbits(64) for _ in range(40)]
+    prints += [number ^ sum(1 << bit for bit in chooser.sample(range(64), chooser.randint(1, 5))) for number in prints]
+    frame = spark.createDataFrame([(i, number - (number >> 63 << 64)) for i, number in enumerate(prints)], "rep bigint, fingerprint bigint")
+    wanted = {frozenset((i, j)) for i in range(80) for j in range(i) if (prints[i] ^ prints[j]).bit_count() <= 3}
+    for shared in (3, 4, 5):
+        assert {frozenset(row) for row in simhash.close_fingerprints(frame, 3, shared).collect()} == wanted
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes(spark):
     shingles = ["a b c", "b c d", "c d a"]
     hashes = [row[0] % (1 << 64) for row in spark.createDataFrame([(s,) for s in shingles], "s string").select(F.xxhash64("s")).collect()]
