@@ -25,7 +25,7 @@ def corpus_for_training(spark: SparkSession, data_dir: str, corpus: str) -> tupl
     if len(classes) < 2:
         raise ValueError(f"corpus {corpus!r} has fewer than two classes")
     ids = docs.sparkSession.createDataFrame([(r["label_name"], int(r["class_id"])) for r in classes], "label_name string, label_id int")
-    return docs.join(F.broadcast(ids), on="label_name").persist(), [r["label_name"] for r in classes]
+    return materialize(docs.join(F.broadcast(ids), on="label_name")), [r["label_name"] for r in classes]
 
 
 def _everything(docs: DataFrame, number: int = 0) -> DataFrame:
@@ -270,7 +270,6 @@ def grid_search(
         raise ArithmeticError(f"the best candidate could not be fitted on all of corpus {corpus!r}: {failure}")
     tables = model_tables_of(spark, refit, 0, model_id, corpus, _corpus_lang(spark, data_dir, corpus), best, stemmed, names)
     _write_model(out_dir or new_scratch_dir(spark, "best-model"), tables)
-    docs.unpersist()
     params = spark.createDataFrame(
         [(c.candidate_id, c.k, c.min_df, c.ngram_lo, c.ngram_hi, c.stop_words, c.use_idf, c.c, c.class_weight) for c in cands],
         "candidate_id int, k int, min_df double, ngram_lo int, ngram_hi int, stop_words boolean, use_idf boolean, c double, class_weight string",

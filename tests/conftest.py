@@ -11,6 +11,8 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("lexiflow-tests")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from lexiflow.plans import corpus_jobs, feature_jobs, fold_jobs, model_jobs, profile_jobs
+from lexiflow.session import read_table
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +123,29 @@ def test_class_means_of_readability(spark, sf0001):
     for row in profile_jobs.readability_by_class(spark, sf0001).collect():
         assert row.n_docs == (profile.label_name == row.label_name).sum()
         assert row.mean_gunning_fog == pytest.approx(means[row.label_name])
+
+
+def test_merged_features_equal_their_parts(spark, sf0001):
+    merged = profile_jobs.merge_feature_tables(spark, sf0001).collect()
+    name = lambda path: tuple(path.split("/")[-2:])
+    profile = {name(row.path): row for row in profile_jobs.readability_profile(spark, sf0001, "speech").collect()}
+    types = {name(row.path): row for row in corpus_jobs.token_type_counts(spark, sf0001).collect() if "labelled/speech" in row.path}
+    tags = {}
+    for row in profile_jobs.pos_tag_counts(spark, sf0001).collect():
+        if "labelled/speech" in row.path:
+            tags.setdefault(name(row.path), {})["POS_" + row.tag] = row.n
+    assert sorted((row.label_name, row.Filename) for row in merged) == sorted(profile)
+    for row in merged:
+        key = row.label_name, row.Filename
+        assert (row.Stat_N_tokens, row.Stat_N_types) == (types[key].n_tokens, types[key].n_types)
+        assert all(row[f"Stat_{column}"] == profile[key][column] for column in profile[key].__fields__[3:])
+        assert {column: row[column] for column in tags[key]} == tags[key]
+
+
+def test_saved_models_come_back_unchanged(spark, sf0001, tmp_path):
+    columns = ["model_id", "class_id", "other_id", "term", "idf", "coef"]
+    saved = model_jobs.save_load_model(spark, sf0001, out_dir=str(tmp_path / "models")).select(*columns)
+    weights = read_table(spark, sf0001, "model_weights").select(*columns)
+    assert saved.exceptAll(weights).isEmpty() and weights.exceptAll(saved).isEmpty()
+    classes = spark.read.parquet(str(tmp_path / "models" / "*" / "model_classes"))
+    assert classes.exceptAll(read_table(spark, sf0001, "model_classes").select(*classes.columns)).isEmpty() and not classes.isEmpty()
