@@ -1,9 +1,11 @@
 """Classifiers against an independent optimum: the primal conditions on the data itself."""
 
+import itertools
+
 import numpy as np
 import pytest
 
-from lexiflow.operators import svm
+from lexiflow.operators import svm, svm_tasks
 from lexiflow.plans import training_jobs
 
 
@@ -62,13 +64,35 @@ def test_splits_above_the_bound_train_on_every_document(spark, loss):
     frame = spark.createDataFrame(rows, "split int, label int, terms array<string>, weights array<double>, ranks array<int>").repartition(2).persist()
     other = 2 if loss == "hinge" else -1
     classifiers = [svm.Classifier(0, 0, 1, other, 0.5, (1.0, 2.0, 0.5), 9), svm.Classifier(1, 1, 1, other, 1.0, (1.0, 1.0, 1.0))]
-    tables = [{(row.task, row.term): row.coef for row in svm.fit_classifiers(frame, classifiers, loss, bound).collect()} for bound in (50, 1000)]
-    for task in range(2):
-        names = {name for table in tables for name in table if name[0] == task and (name[1] or loss != "hinge")}
-        found, wanted = (np.array([table.get(name, 0.0) for name in sorted(names, key=str)]) for table in tables)
+    bounds = {"dot products": (1000, 1000), "in a task": (50, 1000), "over partitions": (50, 100)}
+    fitted = {way: svm.fit_classifiers(frame, classifiers, loss, *bound).collect() for way, bound in bounds.items()}
+    wanted_table, *tables = ({(row.task, row.term): row.coef for row in rows} for rows in fitted.values())
+    for table, task in itertools.product(tables, range(2)):
+        names = sorted({name for name in {*table, *wanted_table} if name[0] == task and (name[1] or loss != "hinge")}, key=str)
+        found, wanted = (np.array([one.get(name, 0.0) for name in names]) for one in (table, wanted_table))
         assert np.abs(found - wanted).max() <= 1e-3 * np.abs(wanted).max()
 
 
+@pytest.mark.parametrize("loss", ["hinge", "squared_hinge"])
+def test_thousands_of_documents_take_few_passes(loss, monkeypatch):
+    source = np.random.default_rng(5)
+    n, length = 6_000, 20
+    labels = source.integers(2, size=n)
+    columns = (source.zipf(1.3, size=(n, length)) + 7 * labels[:, None] * source.integers(2, size=(n, length))) % 3_000
+    matrix = svm_tasks.Matrix(columns.ravel().astype(np.int32), np.full(n * length, length**-0.5, np.float32), np.arange(1, n + 1) * length, 3_000)
+    passes, by_row = [], svm_tasks.Matrix.by_row
+    monkeypatch.setattr(svm_tasks.Matrix, "by_row", lambda self, vector: passes.append(self.n_rows / n) or by_row(self, vector))
+    signs = 2.0 * labels - 1
+    point = svm_tasks.optimum(matrix, signs, np.ones(n), loss)
+    assert sum(passes) < 600
+
+    def cost(at):
+        short = np.maximum(0, 1 - signs * (by_row(matrix, at[:-1]) + at[-1]))
+        return 0.5 * at[:-1] @ at[:-1] + (short.sum() if loss == "hinge" else 0.5 * at[-1] ** 2 + (short**2).sum())
+
+    assert all(cost(point + size * source.normal(size=len(point))) >= cost(point) - 1e-6 for size in (1e-2, 1e-3, 1e-4) for _ in range(50))
+
+
 def test_trained_model_is_optimal_for_its_corpus(spark, sf001):
     """The coefficients follow from the documents outside the margin: w is a sum of their vectors."""
     coefs = {row.term: row.coef for row in training_jobs.train_svm(spark, sf001).collect()}
