@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from lexiflow.functions import text as T
 from lexiflow.functions.text import clean_tokens, fold_text, ngrams
 from lexiflow.operators.corpus_stats import strip_message_markup
 from lexiflow.operators.profile import split_sentences
@@ -61,3 +62,15 @@ def test_split_sentences_keeps_abbreviations(spark):
     assert sentences[1] == ["Then", "e", ".", "g", ".", "this", ".", ".", "."]
     assert sentences[2] == ["ok", "?"]
     assert sentences[3] == ["New", "one"]
+
+
+def test_only_texts_beyond_ascii_go_through_python(spark, monkeypatch):
+    monkeypatch.setattr(T, "_fold_array", lambda column: F.concat(F.lit("python: "), column))
+    texts = spark.createDataFrame([(1, "ABC 1"), (2, "É"), (3, None), (4, "")], "id int, text string")
+    assert {row.id: row.out for row in texts.select("id", T.normalize_text(F.col("text")).alias("out")).collect()} == {1: "abc 1", 2: "python: É", 3: None, 4: ""}
+
+
+def test_stripping_deletes_marks_and_every_kind_of_digit(spark):
+    every = "".join(chr(point) for point in range(1, 0x3300))
+    [row] = spark.createDataFrame([(every,)], "text string").select(T.strip_punctuation_digits(F.col("text")).alias("out")).collect()
+    assert row.out == "".join(one for one in every if one not in T.ASCII_PUNCTUATION and not one.isdigit())
