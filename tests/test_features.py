@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lexiflow.functions.text import clean_tokens
 from lexiflow.operators import features as FE
 from lexiflow.operators.analysis import AnalysisSettings, analyze
 
@@ -86,3 +87,11 @@ def test_class_term_counts_zero_filled(fixture):
     got = {(r["term"], r["label_name"]): r["n"] for r in out.collect()}
     assert got[("bad", "0")] == 3 and got[("bad", "1")] == 0 and got[("film", "0")] == 2 and got[("good", "1")] == 3
     assert len(got) == 10
+
+
+def test_counting_terms_analyzes_each_text_once(spark):
+    docs = spark.createDataFrame([("a", "one two one"), ("b", ""), ("c", None)], "path string, text string")
+    counts = FE.term_counts(docs.select("path", clean_tokens(F.col("text")).alias("terms")), ["path"])
+    assert {tuple(row) for row in counts.collect()} == {("a", "one", 2), ("a", "two", 1)}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1
