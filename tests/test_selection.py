@@ -24,3 +24,17 @@ def test_best_candidate_is_saved_and_labels_its_own_corpus(spark, sf0001, tmp_pa
 def test_unknown_score_is_refused(spark, sf0001):
     with pytest.raises(ValueError, match="unknown score"):
         training_jobs._scores(spark.range(1).selectExpr("0 fold", "0 label_id", "0 prediction"), ["fold"], 3, "f1")
+
+
+def test_a_score_takes_few_tasks(spark):
+    """A cross-validation asks for a score per fold and setting, so its fixed cost counts."""
+    pred = spark.range(12).selectExpr("cast(id % 2 as int) label_id", "cast(id % 3 = 1 as int) prediction").repartition(3)
+    context = spark.sparkContext
+    context.setJobGroup("one-score", "one score")
+    try:
+        assert training_jobs.selection_score(pred, 2, "accuracy") == 0.5
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("one-score") for stage in tracker.getJobInfo(job).stageIds}
+    assert sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info) <= 20
