@@ -1,9 +1,8 @@
 """Corpus cleaning and corpus-level statistics.
 
 Everything here is a projection or a grouped aggregate.  Distinct counts over
-a whole class use Spark's two-phase distinct aggregation (first on the
-distinct key, then on the class), so a class holding a third of the corpus
-still spreads over many tasks; size estimates use HyperLogLog++ and
+a whole class group by the distinct key first and then by the class, so a class
+holding a third of the corpus still spreads over many tasks; size estimates use HyperLogLog++ and
 percentiles the Greenwald-Khanna sketch, both merged map-side.
 """
 
@@ -52,26 +51,21 @@ def token_type_counts(tokens: Column) -> tuple[Column, Column]:
 
 
 def corpus_statistics(tokenized: DataFrame, label: str = "label_name") -> DataFrame:
-    """Per corpus and class: documents, empty documents, tokens, distinct tokens, mean length."""
-    per_doc = tokenized.select("corpus", label, "tokens", F.size("tokens").alias("_n"))
-    docs = per_doc.groupBy("corpus", label).agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.count_if(F.col("_n") == 0).alias("n_empty"),
-        F.sum("_n").cast("long").alias("n_tokens"),
-    )
-    terms = (
-        per_doc.select("corpus", label, F.explode("tokens").alias("token"))
-        .groupBy("corpus", label)
-        .agg(F.count_distinct("token").alias("n_terms"))
+    """Per corpus and class: documents, empty documents, tokens, distinct tokens, mean length.
+
+    All follow from the occurrences of each token, so every text is tokenized
+    once.  A document counts at its first token; an empty one has a null token.
+    """
+    tokens = tokenized.select("corpus", label, F.posexplode_outer("tokens").alias("_place", "token"))
+    per_token = tokens.groupBy("corpus", label, "token").agg(
+        F.count("_place").alias("_n"), F.count_if(F.coalesce("_place", F.lit(0)) == 0).alias("_docs")
     )
-    return docs.join(terms, on=["corpus", label], how="left").select(
-        "corpus",
-        label,
-        "n_docs",
-        "n_empty",
-        "n_tokens",
-        F.coalesce("n_terms", F.lit(0)).cast("long").alias("n_terms"),
-        (F.col("n_tokens") / F.col("n_docs")).alias("mean_tokens"),
+    return per_token.groupBy("corpus", label).agg(
+        F.sum("_docs").alias("n_docs"),
+        F.coalesce(F.sum(F.when(F.col("token").isNull(), F.col("_docs"))), F.lit(0)).alias("n_empty"),
+        F.sum("_n").alias("n_tokens"),
+        F.count("token").alias("n_terms"),
+        (F.sum("_n") / F.sum("_docs")).alias("mean_tokens"),
     )
 
 

@@ -34,6 +34,11 @@ def test_corpus_statistics(spark, sf0001, classes):
         assert got[key] == (len(docs), sum(not doc for doc in docs), total, len({t for doc in docs for t in doc}), pytest.approx(total / len(docs)))
 
 
+def test_corpus_statistics_tokenize_each_text_once(spark, sf0001):
+    plan = corpus_jobs.corpus_statistics(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_length_quantiles_are_within_one_percent_of_rank(spark, sf0001, classes):
     rows = corpus_jobs.document_length_quantiles(spark, sf0001).collect()
     assert len(rows) == 3 * len(classes)
