@@ -1,3 +1,4 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lexiflow.functions import text as T
@@ -70,6 +71,11 @@ def test_only_texts_beyond_ascii_go_through_python(spark, monkeypatch):
     assert {row.id: row.out for row in texts.select("id", T.normalize_text(F.col("text")).alias("out")).collect()} == {1: "abc 1", 2: "python: É", 3: None, 4: ""}
 
 
+def test_texts_are_normalized_and_handed_on_a_few_at_a_time():
+    parts = list(T._fold_array.func(iter([pa.array(["É"] * (T.FOLDED_AT_ONCE + 1)), pa.array([None, "Ö"])])))
+    assert [part.to_pylist() for part in parts] == [["e"] * T.FOLDED_AT_ONCE, ["e"], [None, "o"]]
+
+
 def test_stripping_deletes_marks_and_every_kind_of_digit(spark):
     every = "".join(chr(point) for point in range(1, 0x3300))
     [row] = spark.createDataFrame([(every,)], "text string").select(T.strip_punctuation_digits(F.col("text")).alias("out")).collect()
