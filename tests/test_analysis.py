@@ -1,6 +1,10 @@
 """Stemming and stop-word rules on small made-up resource tables."""
 
-from lexiflow.operators.analysis import AnalysisSettings, LanguageResources, analyze
+from collections import Counter
+
+import pytest
+
+from lexiflow.operators.analysis import AnalysisSettings, LanguageResources, analyze, count_analyzed
 
 
 def _resources(spark):
@@ -35,3 +39,16 @@ def test_stop_words_without_stemming_and_bigrams(spark):
 
 def test_language_without_resources_is_unchanged(spark):
     assert _terms(spark, AnalysisSettings(stemmed=True), "Running cats", "fr") == ["running", "cats"]
+
+
+@pytest.mark.parametrize("stop_words", [False, True])
+@pytest.mark.parametrize("ngram_hi", [1, 2])
+def test_counts_are_those_of_the_analyzed_terms(spark, stop_words, ngram_hi):
+    settings = AnalysisSettings(stemmed=True, stop_words=stop_words, ngram_hi=ngram_hi)
+    text = "The running cats thes katten running the don't"
+    docs = spark.createDataFrame([("p", "en", text), ("empty", "en", "")], "path string, lang string, text string")
+    counted = count_analyzed(docs, settings, _resources(spark), ["path"])
+    rows = counted.collect()
+    assert {row.term: row.tf for row in rows if row.path == "p" and row.term is not None} == Counter(_terms(spark, settings, text))
+    assert [row.term for row in rows if row.path == "empty"] == [None]
+    assert ("collect_list" in counted._jdf.queryExecution().optimizedPlan().toString()) == (ngram_hi > 1)
