@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexiflow.operators import svm, svm_tasks
 from lexiflow.plans import training_jobs
@@ -73,6 +74,16 @@ def test_splits_above_the_bound_train_on_every_document(spark, loss):
         assert np.abs(found - wanted).max() <= 1e-3 * np.abs(wanted).max()
 
 
+def test_classifiers_of_one_split_run_side_by_side(spark):
+    rows = [(0, number % 3, [f"t{number % 3}", f"t{number % 5}x"], [0.8, 0.6], [0, 0]) for number in range(30)]
+    frame = spark.createDataFrame(rows, "split int, label int, terms array<string>, weights array<double>, ranks array<int>")
+    classifiers = [svm.Classifier(number, 0, number, -1, 1.0, (1.0, 1.0, 1.0)) for number in range(3)]
+    together = svm_tasks.fit_in_tasks(frame, {0: classifiers}, "squared_hinge").withColumn("place", F.spark_partition_id()).collect()
+    assert {row.task for row in together} == {0, 1, 2} and len({row.place for row in together}) == 3
+    coefs = {(row.task, row.term): row.coef for row in together}
+    assert all(coefs[number, f"t{number}"] > 0 for number in range(3))
+
+
 @pytest.mark.parametrize("loss", ["hinge", "squared_hinge"])
 def test_thousands_of_documents_take_few_passes(loss, monkeypatch):
     source = np.random.default_rng(5)
