@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import threading
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -142,3 +143,17 @@ def test_feature_sheet_from_texts_follows_its_parts(spark, sf0001, tmp_path):
         assert "LIWC_WC" not in row.asDict() and (row.Stat_Brunet is None) == (row.Stat_N_tokens == 0)
     header = spark.read.text(str(tmp_path / "sheets")).where("value like 'Filename%'").select("value").distinct().collect()
     assert len(header) == 1 and header[0].value.split("\t")[:3] == ["Filename", "Stat_Brunet", "Stat_PNR"]
+
+
+def test_saved_models_are_retrained_side_by_side(spark, monkeypatch, tmp_path):
+    both = threading.Barrier(2, timeout=30)
+
+    def retrained(_, __, number, k):
+        both.wait()
+        return (number, 1, 0, None, None, False), ()
+
+    saved = spark.createDataFrame([(1,), (2,)], "model_id bigint")
+    monkeypatch.setattr(study_jobs, "model_ids", lambda *_: [1, 2])
+    monkeypatch.setattr(study_jobs, "model_tables", lambda *_: (saved, saved, saved))
+    monkeypatch.setattr(study_jobs, "_retrained", retrained)
+    assert [row.model_id for row in study_jobs.retrain_saved_models(spark, "", out_dir=str(tmp_path / "out")).collect()] == [1, 2]
