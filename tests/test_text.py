@@ -66,9 +66,17 @@ def test_split_sentences_keeps_abbreviations(spark):
 
 
 def test_only_texts_beyond_ascii_go_through_python(spark, monkeypatch):
+    """Of these, only texts with a character that becomes several do."""
     monkeypatch.setattr(T, "_fold_array", lambda column: F.concat(F.lit("python: "), column))
-    texts = spark.createDataFrame([(1, "ABC 1"), (2, "É"), (3, None), (4, "")], "id int, text string")
-    assert {row.id: row.out for row in texts.select("id", T.normalize_text(F.col("text")).alias("out")).collect()} == {1: "abc 1", 2: "python: É", 3: None, 4: ""}
+    texts = spark.createDataFrame([(1, "ABC 1"), (2, "É ½"), (3, None), (4, ""), (5, "É")], "id int, text string")
+    assert {row.id: row.out for row in texts.select("id", T.normalize_text(F.col("text")).alias("out")).collect()} == {1: "abc 1", 2: "python: É ½", 3: None, 4: "", 5: "e"}
+
+
+def test_characters_are_replaced_one_by_one_as_in_python(spark, monkeypatch):
+    monkeypatch.setattr(T, "_fold_array", lambda column: F.when(column.isNotNull(), F.lit("python")))
+    points = [point for point in range(1, T.FOLDED_BELOW) if not 0xD800 <= point < 0xE000]
+    every = "".join(one for one in map(chr, points) if len(fold_text(one)) < 2 and one != "Σ")
+    assert _one(spark, T.normalize_text(F.col("t")), every) == fold_text(every)
 
 
 def test_texts_are_normalized_and_handed_on_a_few_at_a_time():
