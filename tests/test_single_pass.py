@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lexiflow.operators import metrics as M
 from lexiflow.plans import model_jobs
 
 
@@ -28,3 +29,9 @@ def test_scores_of_a_confusion_matrix(spark, monkeypatch, labels):
     monkeypatch.setattr(model_jobs, "_corpus_classes", lambda *_: classes)
     [row] = model_jobs.binary_metrics(spark, "").collect()
     assert (row.precision, row.recall, reads.value) == (2 / 3, 2 / 3, 6)
+
+
+def test_ranking_scores(labels):
+    pred, reads = labels
+    M.ranking_scores(pred.select("model_id", "margin", (F.col("label_id") == 1).alias("positive")), ["model_id"]).collect()
+    assert reads.value == 6
