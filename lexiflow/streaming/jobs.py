@@ -1,8 +1,7 @@
 """Streaming jobs over corpus deliveries: ingest, labelling, readability, document frequency.
 
-Deliveries are read as a file stream with a declared schema, one landed file
-per trigger (so files are taken in landing order), and processed with
-``foreachBatch``.  Each job keeps its progress in a checkpoint folder and its
+Deliveries are read as a file stream with a declared schema, in landing order
+and up to a number of bytes per trigger, and processed with ``foreachBatch``.  Each job keeps its progress in a checkpoint folder and its
 results in change logs (:mod:`lexiflow.streaming.changelog`); after all input
 the reduced change log equals the batch job's output on the whole table.
 Late and out-of-order deliveries need no watermark: the current version of a
@@ -26,11 +25,15 @@ from lexiflow.sources.corpus import CORPUS_FILE_SCHEMA, DOCUMENT_COLUMNS, curren
 from lexiflow.streaming.changelog import ChangeLog
 
 
-def delivery_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Corpus deliveries landing in ``source_dir`` (Parquet files of ``corpus_files`` rows)."""
+#: Size of the landed files that a micro-batch takes; each batch has fixed costs, so many small files share one.
+BYTES_PER_TRIGGER = 1 << 30
+
+
+def delivery_stream(spark: SparkSession, source_dir: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """Corpus deliveries landing in ``source_dir`` (Parquet files of ``corpus_files`` rows); at least one file per trigger."""
     return (
         spark.readStream.schema(CORPUS_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(source_dir)
     )
 
