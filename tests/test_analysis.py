@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from lexiflow.operators import analysis
 from lexiflow.operators.analysis import AnalysisSettings, LanguageResources, analyze, count_analyzed
 
 
@@ -52,3 +53,12 @@ def test_counts_are_those_of_the_analyzed_terms(spark, stop_words, ngram_hi):
     assert {row.term: row.tf for row in rows if row.path == "p" and row.term is not None} == Counter(_terms(spark, settings, text))
     assert [row.term for row in rows if row.path == "empty"] == [None]
     assert ("collect_list" in counted._jdf.queryExecution().optimizedPlan().toString()) == (ngram_hi > 1)
+
+
+def test_tables_are_counted_and_not_the_rules_made_of_them(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(analysis, "is_small", lambda table, most: counted.append(table.columns) or True)
+    stems = spark.createDataFrame([("en", "apples", "apple")], "lang string, token string, stem string")
+    stops = spark.createDataFrame([("en", "the")], "lang string, word string")
+    rules = analysis.LanguageResources(stems, stops).token_rules(analysis.AnalysisSettings(stemmed=True))
+    assert counted == [stems.columns, stops.columns] and [tuple(row) for row in rules.collect()] == [("en", "apples", "apple")]
